@@ -1,0 +1,64 @@
+"""Stored tables that are updated by key, batch after batch.
+
+A version holds only the rows that changed, so a batch writes in proportion to its own size.
+Every `SNAPSHOT_INTERVAL`-th version holds all rows, which bounds what a reader must combine.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coursecast.sources.store import VERSION, Draft, Store, Version
+
+# Part of the layout: existing folders can be read only with the value that wrote them.
+SNAPSHOT_INTERVAL = 8
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key. Every version of its store must update it once."""
+
+    name: str
+    keys: tuple[str, ...]
+
+    def read(self, store: Store) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(store.read_versions(self.name, _since_snapshot(store.versions())))
+
+    def upsert(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows. Returns the rows written, which include all changed ones."""
+        if draft.earlier and len(draft.earlier) % SNAPSHOT_INTERVAL == 0:
+            latest = changes.withColumn(VERSION, F.lit(draft.number))
+            changes = self._newest(self._history(draft, changes).unionByName(latest))
+        return draft.write(self.name, changes)
+
+    def add(self, draft: Draft, amounts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """Add `amounts` to the stored numbers of the same keys, and return the rows written.
+
+        These include every row that agrees with one of `amounts` in the `scope` columns, by
+        default all keys. Scope columns must not be null. `amounts` is read twice.
+        """
+        if not draft.earlier:
+            return self.upsert(draft, amounts)
+        scope = list(scope or self.keys)
+        touched = self._history(draft, amounts).join(amounts.select(scope), scope, "left_semi")
+        sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
+        merged = self._newest(touched).unionByName(amounts).groupBy(*self.keys).agg(*sums)
+        return self.upsert(draft, merged)
+
+    def _history(self, draft: Draft, like: DataFrame) -> DataFrame:
+        return draft.store.read_versions(self.name, _since_snapshot(draft.earlier), like.schema)
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        values = (name for name in history.columns if name not in (*self.keys, VERSION))
+        return history.groupBy(*self.keys).agg(
+            *(F.max_by(name, VERSION).alias(name) for name in values)
+        )
+
+
+def _since_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
+    return versions[(len(versions) - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL :]
