@@ -5,8 +5,8 @@ from coursecast.plans.inputs_sql import CLEAN_TABLES, COURSE_TABLES
 SELECTED_COURSES = f"""{COURSE_TABLES},
 selections AS (
     SELECT * REPLACE (
-        if(isnan(price_min), NULL, price_min) AS price_min,
-        if(isnan(price_max), NULL, price_max) AS price_max)
+        if(isfinite(price_min), price_min, NULL) AS price_min,
+        if(isfinite(price_max), price_max, NULL) AS price_max)
     FROM dashboard_filters
 ),
 selected AS (

@@ -3,11 +3,12 @@
 from coursecast.plans.inputs_sql import COURSE_TABLES
 from coursecast.plans.reports_sql import CATEGORY_RANKING_SQL, shape_sql
 
+MEASURE_NAMES = """['course_price', 'course_duration', 'course_rating', 'years_of_experience',
+    'teacher_rating', 'enrollment_count', 'total_revenue']"""
+
 MEASURE_TABLES = f"""{COURSE_TABLES},
 measures AS (
-    SELECT course_id,
-        unnest(['course_price', 'course_duration', 'course_rating', 'years_of_experience',
-            'teacher_rating', 'enrollment_count', 'total_revenue']) AS measure,
+    SELECT course_id, unnest({MEASURE_NAMES}) AS measure,
         unnest([course_price, course_duration, course_rating, years_of_experience,
             teacher_rating, enrollment_count, total_revenue]::DOUBLE[]) AS x
     FROM summary
@@ -104,7 +105,10 @@ pairs AS (
 )
 SELECT measure_a, measure_b, count(x) AS pair_count,
     if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
-FROM pairs GROUP BY ALL
+FROM (
+    SELECT *, unnest({MEASURE_NAMES}) AS measure_b
+    FROM (SELECT unnest({MEASURE_NAMES}) AS measure_a)
+) LEFT JOIN pairs USING (measure_a, measure_b) GROUP BY ALL
 """
 
 COURSE_Z_SCORES_SQL = f"WITH {MEASURE_TABLES} SELECT * FROM scores"

@@ -1,20 +1,21 @@
 """DuckDB common table expressions, on which the SQL forms of the queries build."""
 
+# DuckDB answers `isnan` from Parquet statistics, which leave NaN out; `isfinite` reads the rows.
 CLEAN_TABLES = """
 clean_courses AS (
     SELECT * REPLACE (
-        if(isnan(course_price), NULL, course_price) AS course_price,
-        if(isnan(course_duration), NULL, course_duration) AS course_duration,
-        if(isnan(course_rating), NULL, course_rating) AS course_rating)
+        if(isfinite(course_price), course_price, NULL) AS course_price,
+        if(isfinite(course_duration), course_duration, NULL) AS course_duration,
+        if(isfinite(course_rating), course_rating, NULL) AS course_rating)
     FROM courses
 ),
 clean_teachers AS (
-    SELECT * REPLACE (if(isnan(teacher_rating), NULL, teacher_rating) AS teacher_rating)
+    SELECT * REPLACE (if(isfinite(teacher_rating), teacher_rating, NULL) AS teacher_rating)
     FROM teachers
 ),
 clean_users AS (SELECT * FROM users),
 clean_course_transactions AS (
-    SELECT * REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM course_transactions
+    SELECT * REPLACE (if(isfinite(amount), amount, NULL) AS amount) FROM course_transactions
 )"""
 
 COURSE_TABLES = f"""{CLEAN_TABLES},

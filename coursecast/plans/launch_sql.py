@@ -7,10 +7,10 @@ from coursecast.plans.preparation_sql import AS_DOUBLES, TEXTS, TRAINING_TABLES,
 PROPOSAL_TABLES = f"""
 benchmarked AS (
     SELECT p.* REPLACE (
-            if(isnan(course_price), NULL, course_price) AS course_price,
-            if(isnan(course_duration), NULL, course_duration) AS course_duration,
-            if(isnan(course_rating), NULL, course_rating) AS course_rating,
-            if(isnan(teacher_rating), NULL, teacher_rating) AS teacher_rating),
+            if(isfinite(course_price), course_price, NULL) AS course_price,
+            if(isfinite(course_duration), course_duration, NULL) AS course_duration,
+            if(isfinite(course_rating), course_rating, NULL) AS course_rating,
+            if(isfinite(teacher_rating), teacher_rating, NULL) AS teacher_rating),
         b.course_category IS NOT NULL AS known_category,
         if(known_category, b.category_avg_revenue, 35000) AS category_avg_revenue,
         if(known_category, b.category_avg_enrollment, 165) AS category_avg_enrollment,

@@ -28,9 +28,12 @@ split AS (
     FROM inputs WHERE is_complete
 ),
 scaler AS (
-    SELECT feature, count(*) AS train_rows, avg(x) AS train_mean,
+    SELECT feature, count(x) AS train_rows, avg(x) AS train_mean,
         if(min(x) = max(x), 1, stddev_pop(x)) AS train_scale
-    FROM split UNPIVOT (x FOR feature IN ({SCALED})) WHERE split_name = 'train' GROUP BY feature
+    FROM (SELECT unnest(regexp_extract_all('{SCALED}', '[a-z_]+')) AS feature)
+    LEFT JOIN (FROM split UNPIVOT (x FOR feature IN ({SCALED})) WHERE split_name = 'train')
+        USING (feature)
+    GROUP BY feature
 )"""
 
 
