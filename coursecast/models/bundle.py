@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.models import diagnostics, evaluation
+from coursecast.models import diagnostics, encoding, evaluation
 from coursecast.models.dataset import Dataset
 from coursecast.models.encoding import FeatureEncoder
 from coursecast.models.inputs import DEMAND, REVENUE
@@ -27,7 +27,7 @@ from coursecast.models.regressors import (
 from coursecast.models.split import TEST, TRAIN
 from coursecast.operators.categories import BENCHMARKS
 from coursecast.operators.joins import union_all
-from coursecast.session import concurrently
+from coursecast.session import concurrently, together
 from coursecast.sources import files
 from coursecast.sources.store import Store
 
@@ -43,8 +43,8 @@ LEADERBOARD = "metadata/leaderboard"
 IMPORTANCES = "metadata/importances"
 FEATURES = "metadata/features"
 TABLE_SCHEMAS = {
-    SCALER: "feature string, train_rows bigint, train_mean double, train_scale double",
-    FEATURES: "position int, feature string, is_scaled boolean",
+    SCALER: encoding.SCALER_SCHEMA,
+    FEATURES: encoding.FEATURES_SCHEMA,
     VOCABULARY: "column_name string, column_value string, feature string, is_dropped boolean,"
     " course_count bigint",
     CATEGORY_BENCHMARKS: "course_category string, category_avg_revenue double,"
@@ -83,7 +83,7 @@ def train_bundle(
         models={target: model(target, regressor) for target, regressor in selected.items()},
         encoder=dataset.encoder,
         tables={
-            SCALER: dataset.scaler,
+            SCALER: dataset.scaler_table(),
             FEATURES: dataset.feature_table(),
             VOCABULARY: dataset.vocabulary,
             CATEGORY_BENCHMARKS: dataset.benchmarks,
@@ -130,13 +130,13 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
     """Load the newest bundle. All of its parts stay as they are if another is saved later."""
     path_of = _newest_paths(spark, folder)
     tables = _read_tables(spark, path_of)
-    loads = {
-        target: partial(PipelineModel.load, path_of(name)) for target, name in MODEL_FOLDERS.items()
-    }
-    loads["encoder"] = partial(FeatureEncoder.from_tables, tables[VOCABULARY], tables[SCALER])
-    loaded = concurrently(spark, loads)
-    encoder = loaded.pop("encoder")
-    return Bundle(loaded, encoder, tables)
+    scaling, indicators, *models = together(
+        spark,
+        partial(encoding.fetch_scaling, tables[SCALER]),
+        partial(encoding.fetch_indicators, tables[VOCABULARY]),
+        *(partial(PipelineModel.load, path_of(name)) for name in MODEL_FOLDERS.values()),
+    )
+    return Bundle(dict(zip(MODEL_FOLDERS, models)), FeatureEncoder(scaling, indicators), tables)
 
 
 def load_bundle_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

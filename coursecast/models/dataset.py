@@ -8,13 +8,21 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.models.encoding import FeatureEncoder, feature_vocabulary, scaler_statistics
+from coursecast.models.encoding import (
+    FEATURES_SCHEMA,
+    SCALER_SCHEMA,
+    FeatureEncoder,
+    feature_vocabulary,
+    fetch_indicators,
+    fetch_scaling,
+    scaler_statistics,
+)
 from coursecast.models.inputs import TARGETS, model_inputs
 from coursecast.models.split import TEST, TRAIN, exact_split
 from coursecast.operators.categories import BENCHMARKS, category_benchmarks, lookup_benchmarks
 from coursecast.operators.features import course_features
 from coursecast.operators.sizing import stage
-from coursecast.session import concurrently
+from coursecast.session import together
 from coursecast.sources.tables import local_table
 
 
@@ -29,7 +37,6 @@ class Dataset:
     matrix: DataFrame
     encoder: FeatureEncoder
     vocabulary: DataFrame
-    scaler: DataFrame
     benchmarks: DataFrame
     train_rows: int
     test_rows: int
@@ -42,12 +49,14 @@ class Dataset:
 
     def feature_table(self) -> DataFrame:
         """The name of the feature at each position of `features`, and whether it is scaled."""
-        names = self.encoder.feature_names
-        return local_table(
-            self.matrix.sparkSession,
-            ((position, name, name in self.encoder.scaling) for position, name in enumerate(names)),
-            "position int, feature string, is_scaled boolean",
-        )
+        names = enumerate(self.encoder.feature_names)
+        rows = ((position, name, name in self.encoder.scaling) for position, name in names)
+        return local_table(self.matrix.sparkSession, rows, FEATURES_SCHEMA)
+
+    def scaler_table(self) -> DataFrame:
+        """The statistics with which the matrix was scaled."""
+        rows = ((name, self.train_rows, *pair) for name, pair in self.encoder.scaling.items())
+        return local_table(self.matrix.sparkSession, rows, SCALER_SCHEMA)
 
     def with_counts(self, report: DataFrame, *counts: str) -> DataFrame:
         """Append some of the four row counts to a report."""
@@ -75,8 +84,14 @@ def prepare(taught: DataFrame, benchmarks_from: Literal["all", "train"] = "all")
     By default the category benchmarks average all courses, so a little of each test course's
     own sales reaches its features. `benchmarks_from="train"` gives a clean holdout.
     """
-    inputs = staged_inputs(taught)
-    courses = split_complete(inputs)
+    spark, inputs = taught.sparkSession, staged_inputs(taught)
+    vocabulary = feature_vocabulary(inputs)
+    courses, indicators, dropped_rows = together(
+        spark,
+        lambda: split_complete(inputs),
+        lambda: fetch_indicators(vocabulary),
+        inputs.where("NOT is_complete").count,
+    )
     if benchmarks_from == "train":
         benchmarks = stage(category_benchmarks(on_side(courses, TRAIN)))
         courses = lookup_benchmarks(courses.drop(*BENCHMARKS), benchmarks)
@@ -85,28 +100,21 @@ def prepare(taught: DataFrame, benchmarks_from: Literal["all", "train"] = "all")
         benchmarks = categorized.select("course_category", *BENCHMARKS).distinct()
         courses = courses.withColumn("known_category", F.lit(True))
 
-    vocabulary = feature_vocabulary(inputs)
-    scaler = stage(scaler_statistics(on_side(courses, TRAIN)))
-    sizes = courses.selectExpr(
+    counts = courses.selectExpr(
         f"count_if(split_name = '{TRAIN}') AS train_rows",
         f"count_if(split_name = '{TEST}') AS test_rows",
         "count_if(NOT known_category) AS default_rows",
     )
-    learned = concurrently(
-        taught.sparkSession,
-        {
-            "encoder": lambda: FeatureEncoder.from_tables(vocabulary, scaler),
-            "sizes": sizes.first,
-            "dropped_rows": inputs.where("NOT is_complete").count,
-        },
+    scaling, sizes = together(
+        spark, lambda: fetch_scaling(scaler_statistics(on_side(courses, TRAIN))), counts.first
     )
-    encoded = learned["encoder"].encode(courses)
+    encoder = FeatureEncoder(scaling, indicators)
+    encoded = encoder.encode(courses)
     return Dataset(
         matrix=encoded.select("course_id", "split_name", "features", *TARGETS.values()),
-        encoder=learned["encoder"],
+        encoder=encoder,
         vocabulary=vocabulary,
-        scaler=scaler,
         benchmarks=benchmarks,
-        dropped_rows=learned["dropped_rows"],
-        **learned["sizes"].asDict(),
+        dropped_rows=dropped_rows,
+        **sizes.asDict(),
     )

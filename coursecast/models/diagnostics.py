@@ -1,13 +1,12 @@
-"""Looking inside fitted models: which features matter, and what the hyperparameters do.
+"""Looking inside fitted models: which features matter, and how many trees are worth having.
 
-These tables have one row per feature, penalty or tree, and are built from model parameters.
+These tables have one row per feature or tree, and are built from model parameters.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -16,29 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.models.dataset import Dataset
-from coursecast.models.evaluation import regression_metrics
-from coursecast.models.inputs import DEMAND, REVENUE, TARGETS
-from coursecast.models.regressors import (
-    DEFAULT_SETTINGS,
-    LASSO,
-    ModelSpec,
-    as_vectors,
-    fit_models,
-    predict,
-)
+from coursecast.models.inputs import DEMAND, REVENUE
+from coursecast.models.regressors import as_vectors
 from coursecast.models.split import TEST, TRAIN
 from coursecast.session import concurrently
 from coursecast.sources.tables import local_table
 
-LASSO_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
-SMALLEST_ACTIVE_WEIGHT = 1e-6
-
 
 def linear_weights(model: PipelineModel, feature_count: int) -> np.ndarray:
     """A linear model's weight on every feature, 0 for those it left out as constant."""
-    slicer, regression = model.stages
+    *slicers, regression = model.stages
     weights = np.zeros(feature_count)
-    weights[slicer.getIndices()] = regression.coefficients.toArray()
+    used = slicers[0].getIndices() if slicers else range(feature_count)
+    weights[used] = regression.coefficients.toArray()
     return weights
 
 
@@ -71,48 +60,6 @@ def strongest_features(demand: DataFrame, revenue: DataFrame, count: int = 10) -
     return weights.where(F.col("driver_rank") <= count).withColumn("strength", F.abs("weight"))
 
 
-def lasso_path(
-    dataset: Dataset, target: str = DEMAND, penalties: Sequence[float] = LASSO_PENALTIES
-) -> DataFrame:
-    """Objective, errors and number of features in use of the Lasso, for each penalty."""
-    specs = {
-        step: ModelSpec(target, LASSO, replace(DEFAULT_SETTINGS, lasso_penalty=penalty))
-        for step, penalty in enumerate(penalties, 1)
-    }
-    models = fit_models(dataset.side(TRAIN), specs.values())
-    steps = []
-    for step, spec in specs.items():
-        sizes = np.abs(models[spec].stages[-1].coefficients.toArray())
-        active = int(np.sum(sizes > SMALLEST_ACTIVE_WEIGHT))
-        steps.append((step, spec.settings.lasso_penalty, float(sizes.sum()), active))
-    path = local_table(
-        dataset.matrix.sparkSession,
-        steps,
-        "step_no int, penalty double, weight_sum double, active_features int",
-    )
-
-    by_column = {str(step): models[spec] for step, spec in specs.items()}
-    predicted = (
-        predict(dataset.matrix, by_column)
-        .withColumnRenamed(TARGETS[target], "actual")
-        .unpivot(["split_name", "actual"], list(by_column), "step_no", "prediction")
-    )
-    errors = (
-        regression_metrics(predicted, "step_no", "split_name")
-        .groupBy(F.col("step_no").cast("int").alias("step_no"))
-        .pivot("split_name", [TRAIN, TEST])
-        .agg(F.first("rmse"))
-    )
-    return path.join(errors, "step_no").selectExpr(
-        "step_no",
-        "penalty",
-        f"pow({TRAIN}, 2) / 2 + penalty * weight_sum AS objective",
-        f"{TRAIN} AS train_rmse",
-        f"{TEST} AS test_rmse",
-        "active_features",
-    )
-
-
 def boosting_curve(dataset: Dataset, model: PipelineModel) -> DataFrame:
     """Train and test error of a boosted model cut off after each tree, and the best cut."""
     spark, boosted = dataset.matrix.sparkSession, model.stages[-1]

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.functions.numeric import varies
 from coursecast.models.inputs import NUMBERS, PLAIN_NUMBERS, SCALED_NUMBERS, TEXTS
-from coursecast.session import concurrently
+from coursecast.operators.ordering import with_rank
 
 # Every indicator is a model weight that all tasks hold, so there can be only so many.
 MAX_VOCABULARY = 65_536
 
+SCALER_SCHEMA = "feature string, train_rows bigint, train_mean double, train_scale double"
+FEATURES_SCHEMA = "position int, feature string, is_scaled boolean"
+
 
 def feature_vocabulary(inputs: DataFrame) -> DataFrame:
     """Every value of the text inputs, with the name of its indicator.
@@ -31,29 +33,40 @@ def feature_vocabulary(inputs: DataFrame) -> DataFrame:
         .groupBy("column_name", "column_value")
         .agg(F.count("*").alias("course_count"))
     )
-    one_per_column = values.groupBy("column_name").agg(F.min("column_value").alias("first_value"))
-    return values.join(F.broadcast(one_per_column), "column_name").selectExpr(
+    placed = with_rank(values, "place", ["column_value"], within=["column_name"])
+    return placed.selectExpr(
         "column_name",
         "column_value",
         "concat(column_name, '_', column_value) AS feature",
-        "column_value = first_value AS is_dropped",
+        "place = 1 AS is_dropped",
         "course_count",
     )
 
 
 def scaler_statistics(train: DataFrame) -> DataFrame:
     """Mean and population deviation of each scaled number; a constant one has the scale 1."""
-    statistics = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("train_rows"),
-            # Averaging equal values can be off in the last bit, which would scale to noise.
-            F.when(varies(name), F.avg(name)).otherwise(F.min(name)).alias("train_mean"),
-            F.when(varies(name), F.stddev_pop(name)).when(~varies(name), 1.0).alias("train_scale"),
-        )
+    # The average of equal values can be off in the last bit, so a constant is its own mean.
+    statistics = ", ".join(
+        f"""struct('{name}' AS feature, count(*) AS train_rows,
+            if(min({name}) = max({name}), min({name}), avg({name})) AS train_mean,
+            if(min({name}) = max({name}), 1D, stddev_pop({name})) AS train_scale)"""
         for name in SCALED_NUMBERS
-    ]
-    return train.agg(F.array(statistics).alias("statistics")).select(F.inline("statistics"))
+    )
+    return train.selectExpr(f"inline(array({statistics}))")
+
+
+def fetch_indicators(vocabulary: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The values of each text input that have an indicator, in order."""
+    kept = vocabulary.where("NOT is_dropped").orderBy("column_name", "column_value")
+    rows = kept.take(MAX_VOCABULARY + 1)
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError(f"Cannot one-hot encode more than {MAX_VOCABULARY} distinct texts.")
+    return {name: tuple(r.column_value for r in rows if r.column_name == name) for name in TEXTS}
+
+
+def fetch_scaling(scaler: DataFrame) -> dict[str, tuple[float, float]]:
+    """The mean and scale of each scaled number."""
+    return {row.feature: (row.train_mean, row.train_scale) for row in scaler.collect()}
 
 
 @dataclass(frozen=True)
@@ -63,24 +76,6 @@ class FeatureEncoder:
     scaling: Mapping[str, tuple[float, float]]
     indicators: Mapping[str, Sequence[str]]
 
-    @classmethod
-    def from_tables(cls, vocabulary: DataFrame, scaler: DataFrame) -> FeatureEncoder:
-        """The encoder of a `feature_vocabulary` and its `scaler_statistics`."""
-        kept = vocabulary.where("NOT is_dropped").orderBy("column_name", "column_value")
-        fetched = concurrently(
-            scaler.sparkSession,
-            {"scaler": scaler.collect, "kept": lambda: kept.take(MAX_VOCABULARY + 1)},
-        )
-        if len(fetched["kept"]) > MAX_VOCABULARY:
-            raise ValueError(f"Cannot one-hot encode more than {MAX_VOCABULARY} distinct texts.")
-        return cls(
-            scaling={row.feature: (row.train_mean, row.train_scale) for row in fetched["scaler"]},
-            indicators={
-                name: tuple(row.column_value for row in fetched["kept"] if row.column_name == name)
-                for name in TEXTS
-            },
-        )
-
     @property
     def feature_names(self) -> list[str]:
         """The features, in the order in which `encode` lists them."""
@@ -92,17 +87,22 @@ class FeatureEncoder:
 
         A missing number stays null. A null, dropped or unseen text sets no indicator.
         """
-        scaled = [
-            (F.col(name) - self.scaling[name][0]) / self.scaling[name][1] for name in SCALED_NUMBERS
-        ]
+        means, scales = (
+            F.lit(list(values)).cast("array<double>")
+            for values in zip(*(self.scaling[name] for name in SCALED_NUMBERS))
+        )
+        # A lambda also keeps this step out of whole-stage code generation, which would merge
+        # it with its neighbours into one method too large for the JVM to compile.
+        scaled = F.transform(F.array(*SCALED_NUMBERS), lambda x, i: (x - means[i]) / scales[i])
         one_hot = [_one_hot(name, self.indicators[name]) for name in TEXTS if self.indicators[name]]
-        return inputs.withColumn("features", F.concat(F.array(*scaled, *PLAIN_NUMBERS), *one_hot))
+        return inputs.withColumn("features", F.concat(scaled, F.array(*PLAIN_NUMBERS), *one_hot))
 
     def itemize(self, encoded: DataFrame) -> DataFrame:
         """Replace `features` by one row per `feature` with its `feature_value`."""
-        cells = encoded.select("*", F.posexplode("features").alias("position", "feature_value"))
+        # No array is empty, and the outer form spares Spark from building each twice to see.
+        cells = F.posexplode_outer("features").alias("position", "feature_value")
         name = F.lit(self.feature_names)[F.col("position")]
-        return cells.withColumn("feature", name).drop("features", "position")
+        return encoded.select("*", cells).withColumn("feature", name).drop("features", "position")
 
 
 def _one_hot(column: str, values: Sequence[str]) -> Column:

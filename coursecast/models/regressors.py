@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.models.inputs import TARGETS
-from coursecast.session import concurrently, work_folder
+from coursecast.operators.sizing import checkpoint
+from coursecast.session import concurrently
 
 LINEAR, RIDGE, LASSO = "Linear Regression", "Ridge", "Lasso"
 FOREST, BOOSTING = "Random Forest", "Gradient Boosting"
@@ -34,7 +35,7 @@ BOOSTING_BINS = 256
 FOREST_TASK_MEGABYTES = 64
 
 # A task is not worth starting for fewer rows than the first number, nor safe beyond the second.
-TASK_ROWS = (2_000, 500_000)
+TASK_ROWS = (8_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -116,8 +117,7 @@ class _Examples:
         tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
         # A forest draws its resamples by position, so a fixed layout makes it repeatable.
         ordered = train.repartition(tasks, "course_id").sortWithinPartitions("course_id")
-        work_folder(spark)
-        rows = as_vectors(ordered).select("vector", *TARGETS.values()).checkpoint()
+        rows = checkpoint(as_vectors(ordered).select("vector", *TARGETS.values()))
         statistics = rows.agg(
             Summarizer.metrics("min", "max").summary(F.col("vector")).alias("bounds"),
             *(F.stddev_pop(column).alias(target) for target, column in TARGETS.items()),
@@ -140,18 +140,19 @@ def _linear_stages(spec: ModelSpec, examples: _Examples) -> list:
         RIDGE: spec.settings.ridge_penalty * deviation / examples.count,
         LASSO: spec.settings.lasso_penalty,
     }
-    # A constant feature has no weight to learn, and would push MLlib off its exact solver.
-    varying = VectorSlicer(inputCol="vector", outputCol="varying", indices=examples.varying_features)
     regression = LinearRegression(
-        featuresCol="varying",
+        featuresCol="vector",
         labelCol=TARGETS[spec.target],
         regParam=penalties[spec.regressor],
-        elasticNetParam=1.0 if spec.regressor == LASSO else 0.0,
         standardization=False,
         maxIter=SOLVER_ITERATIONS,
         tol=0.0,
     )
-    return [varying, regression]
+    if spec.regressor == LASSO:
+        return [regression.setElasticNetParam(1.0)]
+    # A constant feature has no weight to learn, and would push MLlib off its exact solver.
+    slicer = VectorSlicer(inputCol="vector", outputCol="varying", indices=examples.varying_features)
+    return [slicer, regression.setFeaturesCol("varying")]
 
 
 def _ensemble(spec: ModelSpec) -> RandomForestRegressor | GBTRegressor:

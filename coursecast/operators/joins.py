@@ -48,8 +48,13 @@ def lookup(
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that are not in `seen`, where null equals null.
 
-    One aggregation does both, so copies collapse before the only shuffle.
+    One aggregation does both, so copies collapse before the only shuffle. For a small batch of
+    `rows`, a large `seen` is first sifted by their hashes, and so is scanned but not shuffled.
     """
+    if is_small(rows) and not is_small(seen):
+        row_hash = F.xxhash64(*rows.columns)
+        wanted = F.broadcast(rows.select(row_hash.alias("wanted_hash")))
+        seen = seen.join(wanted, row_hash == F.col("wanted_hash"), "left_semi")
     marked = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
     merged = marked.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
     return merged.where("NOT seen").drop("seen")

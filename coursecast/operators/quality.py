@@ -5,14 +5,15 @@ Most functions take tables by name and report on all of them in one result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.functions.numeric import null_cells, round_even, total
 from coursecast.operators.joins import union_all
 from coursecast.operators.ordering import cumulative_distribution, quartiles, with_rank
+from coursecast.sources.tables import local_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -54,9 +55,8 @@ def preview(table: DataFrame, rows: int = 3) -> DataFrame:
 
 def column_profile(tables: Tables) -> DataFrame:
     """Type, missing values and exact number of distinct values of every column."""
-    counts = _per_column(tables, lambda name, kind: [])
     share = F.try_divide("null_count", "row_count")
-    return counts.select(
+    return _column_totals(tables).select(
         "table_name",
         "column_name",
         "data_type",
@@ -68,44 +68,38 @@ def column_profile(tables: Tables) -> DataFrame:
 
 def control_totals(tables: Tables) -> DataFrame:
     """Counts and sums of every column, by which to reconcile a load with its origin."""
+    return _column_totals(tables).drop("data_type")
 
-    def sums(name: str, kind: str) -> list[Column]:
-        length = total(F.length(name)) if kind == "string" else F.lit(None)
-        number = total(name) if kind == "double" else F.lit(None)
-        return [length.cast("bigint").alias("text_length"), number.cast("double").alias("number_sum")]
 
-    return _per_column(tables, sums).drop("data_type")
+def stacked_cells(tables: Tables, value: str, only_type: str | None = None) -> DataFrame:
+    """The cells of all columns, or of one type, as rows of `column_no` and `value`.
 
-
-def numeric_values(tables: Tables) -> DataFrame:
-    """The cells of all-numeric tables, as rows of `table_name`, `column_name` and `value`."""
+    `value` is a SQL expression in which {0} stands for the cell.
+    """
     return union_all(
-        table.unpivot([], table.columns, "column_name", "value").select(
-            F.lit(name).alias("table_name"), "column_name", F.col("value").cast("double")
-        )
-        for name, table in tables.items()
+        tables[table].selectExpr(f"{number} AS column_no", f"{value.format(f'`{name}`')} AS value")
+        for number, (table, name, kind) in enumerate(_columns(tables))
+        if only_type in (None, kind)
     )
 
 
-def for_every_column(statistics: DataFrame, tables: Tables) -> DataFrame:
-    """Give the columns that have no values, and so no statistics, a row with `value_count` 0."""
-    names = [
-        F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"))
-        for name, table in tables.items()
-        for column in table.columns
-    ]
-    columns = statistics.sparkSession.tvf.inline(F.array(names))
-    return columns.join(statistics, columns.columns, "left").fillna({"value_count": 0})
+def for_every_column(statistics: DataFrame, tables: Tables, *counts: str) -> DataFrame:
+    """Replace `column_no` by table, name and type. A column without a row gets `counts` of 0."""
+    columns = local_table(
+        statistics.sparkSession,
+        ((number, *column) for number, column in enumerate(_columns(tables))),
+        "column_no int, table_name string, column_name string, data_type string",
+    )
+    return columns.join(statistics, "column_no", "left").drop("column_no").fillna(0, list(counts))
 
 
 def describe_numeric(tables: Tables) -> DataFrame:
     """Count, mean, sample standard deviation, range and exact quartiles of every column."""
-    keys = ["table_name", "column_name"]
     mean = F.col("total_sum") / F.col("total_copies")
     squares = F.sum(F.col("copies") * F.pow(F.col("value") - mean, 2))
     statistics = (
-        cumulative_distribution(numeric_values(tables), keys)
-        .groupBy(keys)
+        cumulative_distribution(stacked_cells(tables, "double({0})"), ["column_no"])
+        .groupBy("column_no")
         .agg(
             F.sum("copies").alias("value_count"),
             F.max(mean).alias("mean_value"),
@@ -115,7 +109,7 @@ def describe_numeric(tables: Tables) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return for_every_column(statistics, tables)
+    return for_every_column(statistics, tables, "value_count").drop("data_type")
 
 
 def value_counts(*tables: DataFrame) -> DataFrame:
@@ -135,22 +129,40 @@ def value_counts(*tables: DataFrame) -> DataFrame:
     return with_rank(counts, "frequency_rank", order, within=["column_name"])
 
 
-def _per_column(tables: Tables, more: Callable[[str, str], list[Column]]) -> DataFrame:
-    """One row of counts per column, with `more` aggregates for a column's name and type."""
-
-    def measures(name: str, kind: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count(`{name}`) AS null_count"),
-            F.expr(f"count(DISTINCT `{name}`) AS distinct_count"),
-            *more(name, kind),
-        )
-
-    return union_all(
-        table.agg(F.array([measures(*column) for column in table.dtypes]).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
+def _column_totals(tables: Tables) -> DataFrame:
+    """Rows, nulls, distinct values and, by type, the summed length or value of every column.
+
+    Columns of one type are stacked and counted together. That keeps the shuffled rows narrow,
+    where several `count_distinct` in one aggregate would pad each with all other columns.
+    """
+    distinct_values = union_all(
+        stacked_cells(tables, "{0}", kind)
+        .groupBy("column_no", "value")
+        .count()
+        .selectExpr(
+            "column_no",
+            "count",
+            "value IS NULL AS is_null",
+            f"{'length(value)' if kind == 'string' else 0} * count AS length",
+            f"{'value' if kind == 'double' else '0D'} * count AS amount",
         )
-        for name, table in tables.items()
+        for kind in sorted({kind for _, _, kind in _columns(tables)})
+    )
+    totals = distinct_values.groupBy("column_no").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
+        F.sum("length").alias("text_length"),
+        F.sum("amount").alias("number_sum"),
     )
+    return for_every_column(totals, tables, *totals.columns[1:]).withColumns(
+        {
+            "text_length": F.expr("if(data_type = 'string', text_length, NULL)"),
+            "number_sum": F.expr("if(data_type = 'double', number_sum, NULL)"),
+        }
+    )
+
+
+def _columns(tables: Tables) -> list[tuple[str, str, str]]:
+    """Table, name and type of every column. Its place in this list is its `column_no`."""
+    return [(name, *column) for name, table in tables.items() for column in table.dtypes]

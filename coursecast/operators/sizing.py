@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coursecast.session import new_folder
+from coursecast.session import ensure_checkpoint_dir, new_folder
 
 
 def is_small(table: DataFrame) -> bool:
@@ -40,6 +40,12 @@ def stage_if_large(table: DataFrame) -> DataFrame:
     return table if is_small(table) else stage(table)
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Like `stage`, but with the partitions and the order of their rows kept as they are."""
+    ensure_checkpoint_dir(table.sparkSession)
+    return table.checkpoint()
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out to all shuffle partitions, ahead of work that multiplies them.
 

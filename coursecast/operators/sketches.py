@@ -6,13 +6,14 @@ task receives one from every input partition.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.functions.numeric import total
 from coursecast.operators.joins import union_all
 from coursecast.operators.ordering import QUARTILES
-from coursecast.operators.quality import Tables, for_every_column, numeric_values
+from coursecast.operators.quality import Tables, for_every_column, stacked_cells
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -23,16 +24,22 @@ MERGE_GROUPS = 256
 
 def approx_column_profile(tables: Tables) -> DataFrame:
     """Exact row and missing counts of every column, with estimated distinct values."""
-    return union_all(_profile(name, table) for name, table in tables.items())
+    first_numbers = accumulate((len(table.columns) for table in tables.values()), initial=0)
+    sketches = union_all(map(_column_sketches, tables.values(), first_numbers))
+    profile = sketches.groupBy("column_no").agg(
+        F.sum("cells").alias("row_count"),
+        (F.sum("cells") - F.sum("filled")).alias("missing_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )
+    return for_every_column(profile, tables, *profile.columns[1:]).drop("data_type")
 
 
 def approx_quartiles(tables: Tables) -> DataFrame:
     """Exact count and range of every column of all-numeric tables, with estimated quartiles."""
-    keys = ["table_name", "column_name"]
     sketches = (
-        numeric_values(tables)
+        stacked_cells(tables, "double({0})")
         .where("value IS NOT NULL")
-        .groupBy(*keys, _merge_group())
+        .groupBy("column_no", _merge_group())
         .agg(
             F.count("*").alias("values"),
             F.min("value").alias("low"),
@@ -41,7 +48,7 @@ def approx_quartiles(tables: Tables) -> DataFrame:
         )
     )
     merged = F.call_function("kll_merge_agg_double", F.col("sketch"), F.lit(QUANTILE_SKETCH_SIZE))
-    statistics = sketches.groupBy(keys).agg(
+    statistics = sketches.groupBy("column_no").agg(
         F.sum("values").alias("value_count"),
         F.min("low").alias("min_value"),
         *(
@@ -50,7 +57,7 @@ def approx_quartiles(tables: Tables) -> DataFrame:
         ),
         F.max("high").alias("max_value"),
     )
-    return for_every_column(statistics, tables)
+    return for_every_column(statistics, tables, "value_count").drop("data_type")
 
 
 def approx_unique_users(courses: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -61,7 +68,10 @@ def approx_unique_users(courses: DataFrame, transactions: DataFrame) -> DataFram
     per_course = (
         transactions.where("user_id IS NOT NULL")
         .groupBy("course_id")
-        .agg(F.count("*").alias("row_count"), _distinct_sketch("user_id").alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(F.xxhash64("user_id"), DISTINCT_SKETCH_BITS).alias("sketch"),
+        )
         .join(courses.select("course_id", "course_category"), "course_id")
     )
     merge = [F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")]
@@ -81,31 +91,17 @@ def approx_unique_users(courses: DataFrame, transactions: DataFrame) -> DataFram
     return finest.unionByName(coarser).select("grain", "member", "row_count", estimate)
 
 
-def _profile(name: str, table: DataFrame) -> DataFrame:
-    sketches = table.groupBy(_merge_group()).agg(
-        F.count("*").alias("rows"),
-        *(
-            F.struct(F.count(c).alias("values"), _distinct_sketch(c).alias("sketch")).alias(c)
-            for c in table.columns
-        ),
+def _column_sketches(table: DataFrame, first_number: int) -> DataFrame:
+    """Partial counts and sketches of a table's columns, numbered on from `first_number`."""
+    # Cells are hashed first, because the sketch takes no dates or doubles and skips empty text.
+    hashes = (f"if(`{c}` IS NULL, NULL, xxhash64(`{c}`)) AS `{c}`" for c in table.columns)
+    columns = ", ".join(
+        f"""struct({number} AS column_no, count(*) AS cells, count(`{name}`) AS filled,
+            hll_sketch_agg(`{name}`, {DISTINCT_SKETCH_BITS}) AS sketch)"""
+        for number, name in enumerate(table.columns, first_number)
     )
-    rows = total("rows")
-    columns = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            rows.alias("row_count"),
-            (rows - total(f"{c}.values")).alias("missing_count"),
-            F.hll_sketch_estimate(F.hll_union_agg(f"{c}.sketch")).alias("approx_distinct"),
-        )
-        for c in table.columns
-    ]
-    merged = sketches.agg(F.array(columns).alias("columns"))
-    return merged.select(F.lit(name).alias("table_name"), F.inline("columns"))
-
-
-def _distinct_sketch(column: str) -> Column:
-    """Values are hashed first, because the sketch takes no dates or doubles and skips ''."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_SKETCH_BITS)
+    groups = table.selectExpr(*hashes).groupBy(_merge_group())
+    return groups.agg(F.expr(f"array({columns}) AS columns")).select(F.inline("columns"))
 
 
 def _merge_group() -> Column:

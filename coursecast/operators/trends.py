@@ -73,7 +73,7 @@ def bootstrap_trend(
 
 
 def _observations(rows: DataFrame, x: str, y: str, *keep: str) -> DataFrame:
-    pairs = rows.select(*keep, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    pairs = rows.selectExpr(*keep, f"double(`{x}`) AS x", f"double(`{y}`) AS y")
     return pairs.where("x IS NOT NULL AND y IS NOT NULL")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.operators import catalog, categories, distributions, quality, trends
+from coursecast.operators import catalog, categories, dashboard, distributions, quality, trends
 from coursecast.operators.sizing import stage
 from coursecast.plans.inputs import load_sold_courses, load_taught_courses
 from coursecast.session import concurrently
@@ -65,7 +65,7 @@ def exploration_report(
 ) -> DataFrame:
     """Write the tables of all charts, from one pass over the log; return their sizes."""
     charted = load_taught_courses(spark, data_dir).select(
-        "course_id", "course_category", "course_type", "course_level", *distributions.COURSE_MEASURES
+        "course_id", *dashboard.FACETS, *distributions.COURSE_MEASURES
     )
     written = publish(spark, output_dir, exploration_tables(stage(charted)))
     shapes = quality.table_shapes(written)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.models import diagnostics, evaluation
+from coursecast.models import diagnostics, evaluation, penalty_path
 from coursecast.models.dataset import Dataset, prepare
 from coursecast.models.inputs import DEMAND, REVENUE
 from coursecast.models.regressors import (
@@ -79,7 +79,7 @@ def revenue_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a growing penalty trades the demand model's accuracy for fewer features."""
-    return diagnostics.lasso_path(_dataset(spark, data_dir))
+    return penalty_path.lasso_path(_dataset(spark, data_dir))
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,21 +37,24 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def work_folder(spark: SparkSession) -> str:
-    """This application's own folder under `spark.checkpoint.dir`, which all executors reach.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names, which all executors reach.
 
     Only a single-machine session may leave that setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="coursecast-"))
-        shared = context.getCheckpointDir()
-    elif context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/coursecast-{context.applicationId}"
+    if shared is None and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="coursecast-"))
+    return shared or context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession) -> str:
+    """This application's own folder in the shared checkpoint folder."""
+    shared = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{shared}/coursecast-{spark.sparkContext.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,3 +75,8 @@ def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> d
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in futures.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run actions `concurrently`, and return their results in order."""
+    return list(concurrently(spark, dict(enumerate(actions))).values())

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coursecast.sources.files import list_names
 from coursecast.sources.schemas import Table
 from coursecast.sources.store import Draft, Store
 from coursecast.sources.workbooks import as_workbooks
@@ -39,8 +40,13 @@ class Inbox:
         return table.with_text_ids() if self.text_ids else table
 
     def rows(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The arriving Parquet files, as a stream with a table's declared schema."""
+        """The arriving Parquet files, as a stream with a table's declared schema.
+
+        It is an error if the files that are already there lack one of the table's columns.
+        """
         table = self.declared(table)
+        if any(name.endswith(".parquet") for name in list_names(spark, self.folder)):
+            table.require_columns(spark.read.parquet(self.folder).columns)
         return table.conform(self._load(spark, "parquet", table.ddl))
 
     def xlsx_files(self, spark: SparkSession) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coursecast.operators import catalog, sales
 from coursecast.operators.joins import lookup, unseen_rows
 from coursecast.operators.sizing import stage_if_large
-from coursecast.session import concurrently
+from coursecast.session import together
 from coursecast.sources.keyed import KeyedTable
 from coursecast.sources.store import Draft
 
@@ -27,14 +27,12 @@ BUYERS = "buyers"
 
 def merge_course_metrics(draft: Draft, transactions: DataFrame) -> None:
     """Update `COURSE_METRICS`: sales, distinct buyers and main teacher per course id."""
-    merged = concurrently(
+    sold, buyers = together(
         transactions.sparkSession,
-        {
-            "sales": lambda: _merged_sales(draft, transactions),
-            "buyers": lambda: _merged_buyer_counts(draft, transactions),
-        },
+        lambda: _merged_sales(draft, transactions),
+        lambda: _merged_buyer_counts(draft, transactions),
     )
-    changed = merged["sales"].join(merged["buyers"], "course_id")
+    changed = sold.join(buyers, "course_id")
     COURSE_METRICS.upsert(
         draft,
         changed.select(

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from coursecast.models import bundle, diagnostics, scoring
 from coursecast.models.dataset import prepare
@@ -57,7 +56,9 @@ def test_saved_metadata_comes_from_the_files_alone(spark, data_dir, empty_dir, b
     sizes = dict(rows_of(metadata.where("section != 'benchmark'").groupBy("section").count()))
     assert sizes == {"Demand": 15, "Revenue": 15, "importance": 24, "scaler": 18}
     expected = f"""
-        UNPIVOT (SELECT * RENAME (course_category AS item) FROM ({reports_sql.CATEGORY_BENCHMARKS_SQL}))
+        UNPIVOT (
+            SELECT * RENAME (course_category AS item) FROM ({reports_sql.CATEGORY_BENCHMARKS_SQL})
+        )
         ON COLUMNS(* EXCLUDE item) INTO NAME measure VALUE stored_value
     """
     assert_matches_sql(metadata.where("section = 'benchmark'").drop("section"), expected, data_dir)
@@ -85,7 +86,8 @@ def test_training_happens_only_when_a_part_is_missing(spark, odd_bundle, tmp_pat
     assert not start(whole)
     assert files(whole) == saved
     for part in ("demand_model", "revenue_model", "metadata", bundle.FINISHED, "scaler"):
-        damaged = shutil.copytree(whole, tmp_path / f"no {part}", ignore=shutil.ignore_patterns(part))
+        left_out = shutil.ignore_patterns(part)
+        damaged = shutil.copytree(whole, tmp_path / f"no {part}", ignore=left_out)
         with pytest.raises(FileNotFoundError):
             bundle.load_bundle(spark, str(damaged))
     assert start(damaged)
@@ -132,7 +134,8 @@ def test_scores_carry_the_checks_and_the_advice(data_dir, scored):
 
 
 def test_odd_proposals_keep_their_rows(spark, data_dir, odd_dir, bundle_dir, tmp_path):
-    launch.score_proposals(spark, data_dir, str(tmp_path), bundle_dir, f"{odd_dir}/proposals.parquet")
+    proposals = f"{odd_dir}/proposals.parquet"
+    launch.score_proposals(spark, data_dir, str(tmp_path), bundle_dir, proposals)
     written = Store(spark, str(tmp_path)).read("scored_proposals")
     rows = {row.proposal_id: row for row in written.collect()}
     assert len(rows) == len(ODD_CATALOG["proposals"])
@@ -174,7 +177,9 @@ def test_the_shortlist_is_the_best_ten_of_each_category(spark, data_dir, bundle_
 def test_the_best_price_is_the_best_of_all_tried_one_by_one(spark, request, source, bundle_dir):
     folder, saved = request.getfixturevalue(source), bundle.load_bundle(spark, bundle_dir)
     trials = [
-        (row, price) for row in read_rows(folder, PROPOSALS) for price in (row[3], *range(0, 1001, 10))
+        (row, price)
+        for row in read_rows(folder, PROPOSALS)
+        for price in (row[3], *range(0, 1001, 10))
     ]
     repriced = [(n, *row[1:3], price, *row[4:]) for n, (row, price) in enumerate(trials)]
     table = PROPOSALS.conform(local_table(spark, repriced, PROPOSALS.ddl))

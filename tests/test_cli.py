@@ -36,7 +36,8 @@ def test_a_stream_ends_once_it_has_caught_up(spark, odd_dir, tmp_path):
     write_table(tmp_path / "in" / "a.parquet", TRANSACTIONS, [("X", 1, 1, MARCH, 5.0, "Card", 1)])
     folders = ["--input", odd_dir, "--inbox", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
     cli.main(["follow-revenue", *folders])
-    assert_rows(sales.DAILY_REVENUE.read(Store(spark, f"{tmp_path}/out")), [(MARCH, "Data", 1, 5.0)])
+    stored = sales.DAILY_REVENUE.read(Store(spark, f"{tmp_path}/out"))
+    assert_rows(stored, [(MARCH, "Data", 1, 5.0)])
 
 
 def test_the_study_publishes_all_its_parts_together(spark, tiny_dir, tmp_path):
@@ -55,9 +56,10 @@ def test_the_study_publishes_all_its_parts_together(spark, tiny_dir, tmp_path):
     assert len(errors) == 10
     assert store.read("train_matrix").count() == errors[0].train_rows
 
+    demand, revenue = store.read("demand_coefficients"), store.read("revenue_feature_importance")
     weights = {
-        "Demand": store.read("demand_coefficients").select("feature", "coefficient"),
-        "Revenue": store.read("revenue_feature_importance").select("feature", "boosting_importance"),
+        "Demand": demand.select("feature", "coefficient"),
+        "Revenue": revenue.select("feature", "boosting_importance"),
     }
     strongest = [
         (target, rank, feature, weight, abs(weight))

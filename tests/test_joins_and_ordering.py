@@ -56,7 +56,8 @@ def test_lookup_spreads_hot_and_null_keys(spark):
 
 
 def test_unseen_rows_are_distinct_and_match_nulls(spark):
-    rows = local_table(spark, [(1, None), (1, None), (2, None), (2, "a"), (2, "a")], "a int, b string")
+    arrived = [(1, None), (1, None), (2, None), (2, "a"), (2, "a")]
+    rows = local_table(spark, arrived, "a int, b string")
     seen = local_table(spark, [(2, None), (3, "c")], "a int, b string")
     assert_rows(unseen_rows(rows, seen), [(1, None), (2, "a")])
 
@@ -99,3 +100,10 @@ def test_size_comes_from_the_data_and_not_from_the_plan(spark):
     assert not is_small(many)
     assert not is_small(few_groups)
     assert is_small(stage(few_groups))
+
+
+def test_a_small_batch_is_compared_with_all_of_a_large_history(spark):
+    rows = local_table(spark, [(5, None), (5, 5), (None, 5), (-1, None)], "a bigint, b bigint")
+    seen = spark.range(2_000_000).selectExpr("id AS a", "if(id < 9, NULL, id) AS b")
+    assert is_small(rows) and not is_small(seen)
+    assert_rows(unseen_rows(rows, seen), [(5, 5), (None, 5), (-1, None)])

@@ -69,10 +69,11 @@ def test_more_features_than_rows_do_no_harm(odd, few_trees):
         x, y = arrays.x[arrays.train], arrays.y[target][arrays.train]
         assert np.isfinite(found).all()
         if regressor in EXACT:
-            assert found[arrays.train] == pytest.approx(EXACT[regressor](x, y)(x), abs=1e-4 * y.std())
+            exact = EXACT[regressor](x, y)(x)
+            assert found[arrays.train] == pytest.approx(exact, abs=1e-4 * y.std())
 
 
-def test_a_single_row_predicts_itself(odd, few_trees):
+def test_a_single_row_predicts_itself(odd):
     row = odd.side(TRAIN).orderBy("course_id").limit(1)
     predictions = evaluation.predictions(row, fit_models(row, specs_for(list(EXACT))))
     metrics = evaluation.regression_metrics(predictions, "target", "model")
@@ -87,7 +88,7 @@ def test_training_without_rows_is_an_error(spark, empty_dir):
 def test_an_endless_vocabulary_is_an_error(odd, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_VOCABULARY", 5)
     with pytest.raises(ValueError, match="distinct texts"):
-        encoding.FeatureEncoder.from_tables(odd.vocabulary, odd.scaler)
+        encoding.fetch_indicators(odd.vocabulary)
 
 
 @pytest.mark.parametrize("regressor", [FOREST, BOOSTING])
@@ -111,10 +112,11 @@ def test_the_overfit_report_measures_both_sides(prepared, arrays, models, predic
     assert len(report) == 10
     for row in report:
         y, guess = arrays.y[row.target], predicted[row.target, row.model]
-        train, test = (solvers.errors(y[side], guess[side]) for side in (arrays.train, ~arrays.train))
+        sides = (arrays.train, ~arrays.train)
+        train, test = (solvers.errors(y[side], guess[side]) for side in sides)
         assert row[2:5] == pytest.approx(np.round([train[0], test[0], test[1]], 2))
         assert row[5:7] == pytest.approx(np.round([train[2], test[2]], 4))
-        rivals = sorted((-other.test_r2, other.model) for other in report if other.target == row.target)
+        rivals = sorted((-r.test_r2, r.model) for r in report if r.target == row.target)
         assert rivals[row.model_rank - 1][1] == row.model
 
 
@@ -130,7 +132,8 @@ def test_price_leads_the_importances(prepared, models):
 
 
 def test_the_boosting_curve_ends_at_the_full_model(prepared, arrays, models, predicted):
-    curve = sorted(rows_of(diagnostics.boosting_curve(prepared, models[ModelSpec(REVENUE, BOOSTING)])))
+    boosted = models[ModelSpec(REVENUE, BOOSTING)]
+    curve = sorted(rows_of(diagnostics.boosting_curve(prepared, boosted)))
     trees, train, test, is_best = map(np.array, zip(*curve))
     y, guess = arrays.y[REVENUE], predicted[REVENUE, BOOSTING]
     assert list(trees) == list(range(1, 101))
@@ -149,9 +152,12 @@ def test_coefficients_belong_to_their_features(spark, data_dir, prepared, arrays
     assert solvers.through_the_means(x, y, weights)(x) == pytest.approx(solvers.lasso(x, y)(x))
 
 
-def test_the_penalty_path_converges_at_every_step(spark, data_dir, arrays):
+@pytest.mark.parametrize("source", ["data_dir", "tiny_dir"])
+def test_the_penalty_path_converges_at_every_step(spark, request, source):
+    folder = request.getfixturevalue(source)
+    arrays = Arrays.of(prepare(load_taught_courses(spark, folder)).matrix)
     x, y = arrays.x[arrays.train], arrays.y[DEMAND][arrays.train]
-    path = modeling.lasso_penalty_path(spark, data_dir).orderBy("step_no").collect()
+    path = modeling.lasso_penalty_path(spark, folder).orderBy("step_no").collect()
     assert [step.penalty for step in path] == [0.01, 0.1, 1, 10, 100]
     assert path[0].active_features > path[2].active_features > path[4].active_features == 0
     for step in path:
@@ -180,7 +186,8 @@ def test_each_fold_is_measured_with_models_that_never_saw_it(prepared, arrays):
 def test_clean_benchmarks_never_see_test_sales(spark, data_dir, arrays):
     taught = load_taught_courses(spark, data_dir)
     is_test = F.col("course_id").isin(arrays.ids[~arrays.train].tolist())
-    inflated = taught.withColumn("total_revenue", F.when(is_test, 1e9).otherwise(taught.total_revenue))
+    revenue = F.when(is_test, 1e9).otherwise(F.col("total_revenue"))
+    inflated = taught.withColumn("total_revenue", revenue)
     before, after = (Arrays.of(prepare(courses, "train").matrix) for courses in (taught, inflated))
     assert after.x == pytest.approx(before.x)
     assert (after.train == arrays.train).all()
@@ -188,7 +195,8 @@ def test_clean_benchmarks_never_see_test_sales(spark, data_dir, arrays):
 
 
 def test_a_category_without_train_courses_gets_the_defaults(spark, odd_dir, odd):
-    alone = load_taught_courses(spark, odd_dir).withColumn("course_category", F.expr("string(course_id)"))
+    taught = load_taught_courses(spark, odd_dir)
+    alone = taught.withColumn("course_category", F.expr("string(course_id)"))
     dataset = prepare(alone, "train")
     assert dataset.default_rows == dataset.test_rows > 0
     mean, scale = dataset.encoder.scaling["category_avg_enrollment"]

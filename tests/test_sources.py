@@ -48,7 +48,8 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
 
 def test_columns_are_ordered_typed_and_narrowed(spark, tmp_path):
     stored = {"email": ["e"], "extra": [0], "gender": ["g"], "user_id": [1]}
-    pq.write_table(pa.table({**stored, "age": pa.array([7], pa.int8())}), tmp_path / "users.parquet")
+    stored["age"] = pa.array([7], pa.int8())
+    pq.write_table(pa.table(stored), tmp_path / "users.parquet")
     (tmp_path / "users.csv").write_text("email,extra,gender,user_id,age\r\ne,0,g,1,7\r\n")
     for load in (load_table, load_csv_table):
         users = load(spark, str(tmp_path), USERS)
@@ -68,7 +69,7 @@ def test_a_malformed_csv_value_is_an_error(spark, tmp_path):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = ("".join(chars) for size in (1, 2, 3) for chars in product(AWKWARD_CHARACTERS, repeat=size))
+    texts = ("".join(text) for n in (1, 2, 3) for text in product(AWKWARD_CHARACTERS, repeat=n))
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
     write_csv(local_table(spark, rows, NOTES.ddl), f"{tmp_path}/notes")
     assert_rows(load_csv_table(spark, str(tmp_path), NOTES), rows)

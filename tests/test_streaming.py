@@ -82,7 +82,8 @@ def test_merged_batches_equal_one_pass(spark, odd_dir, tmp_path):
         merge(2)
     for number in (3, 2, 3, 0):
         stored = merge(number)
-    whole = reports.course_metrics(spark, odd_dir).join(reports.primary_teacher(spark, odd_dir), "course_id")
+    teachers = reports.primary_teacher(spark, odd_dir)
+    whole = reports.course_metrics(spark, odd_dir).join(teachers, "course_id")
     assert_rows(stored, whole.select(stored.columns))
     applied = [version.label for version in Store(spark, f"{tmp_path}/out").versions()]
     assert applied == ["day 0", "day 1", "day 3", "day 2"]
