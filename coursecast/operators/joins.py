@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.operators.sizing import is_small, shuffle_partitions, stage
+from coursecast.operators.sizing import can_broadcast, is_small, shuffle_partitions, stage
 
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 PIECE_SHARE = 0.25
@@ -23,13 +23,13 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed or null, to a `table` with few rows per key.
 
-    A small table is broadcast. Otherwise the rows of each frequent key are spread over several
-    tasks, and only that key's part of the table is copied to them. `how` is left or inner.
+    `how` is left or inner. A table that fits in memory is broadcast. Otherwise the rows of each
+    frequent key are spread over several tasks, and that key's part of the table is copied to them.
 
     Frequent keys are counted in `key_source`, a stored table with the same keys as `rows`.
     Without one, `rows` is staged so that it is computed only once.
     """
-    if is_small(table):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if key_source is None:
         rows = key_source = stage(rows)

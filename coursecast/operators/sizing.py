@@ -1,27 +1,36 @@
 """Telling small tables from large ones, and computing a table once for several uses.
 
 Nothing is assumed to be small because of what it holds: even the number of categories is
-checked. The limit is the session's `spark.sql.autoBroadcastJoinThreshold`.
+checked. With `spark.sql.autoBroadcastJoinThreshold` at -1, every table counts as large.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.session import ensure_checkpoint_dir, new_folder
 
+# An uncompressed table may be broadcast up to this share of the smallest heap, and this size.
+BROADCAST_HEAP_SHARE = 1 / 32
+MAX_BROADCAST_BYTES = 512 * 2**20
+
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table may be broadcast, or sorted by one task. This runs no Spark job.
+    """Whether a table is within Spark's own broadcast threshold. This runs no job."""
+    limit = _broadcast_threshold(table.sparkSession)
+    return _is_estimated_within(table, limit)
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether every executor can hold a stored table.
 
-    Spark estimates a join as the product of its sides. The joins of this library follow keys
-    and do not multiply rows, so the bytes that a plan reads are a bound as well.
+    Sparing the transaction log a shuffle is worth more memory than Spark's threshold grants,
+    but not on the word of an estimate: a table that might fit is measured.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    execution = table._jdf.queryExecution()
-    inputs = execution.analyzed().collectLeaves()
-    input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
-    return input_bytes <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+    if is_small(table):
+        return True
+    budget = _broadcast_budget(table.sparkSession)
+    return _is_estimated_within(table, budget) and _uncompressed_bytes(table) <= budget
 
 
 def stage(table: DataFrame) -> DataFrame:
@@ -57,3 +66,40 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
 def shuffle_partitions(table: DataFrame) -> int:
     """The number of tasks over which the table's session spreads a shuffle."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_estimated_within(table: DataFrame, limit: float) -> bool:
+    """Compare Spark's estimate of a table, or the bytes that its plan reads, with a limit.
+
+    Spark estimates a join as the product of its sides. The joins of this library follow keys,
+    so their results are no larger than their inputs by more than a small factor.
+    """
+    execution = table._jdf.queryExecution()
+    inputs = execution.analyzed().collectLeaves()
+    input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+    return input_bytes <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _uncompressed_bytes(table: DataFrame) -> int:
+    """Sixteen bytes for each cell, and the length of whatever has no fixed width."""
+    lengths = (
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, kind in table.dtypes
+        if kind not in ("bigint", "int", "double", "date", "boolean")
+    )
+    row_bytes = " + ".join([f"{16 * len(table.columns)}L", *lengths])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _broadcast_budget(spark: SparkSession) -> float:
+    if _broadcast_threshold(spark) < 0:
+        return -1
+    context = spark.sparkContext._jsc.sc()
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() * 2**20)
+    return min(heap * BROADCAST_HEAP_SHARE, MAX_BROADCAST_BYTES)

@@ -99,9 +99,9 @@ class Draft:
             return like.where("false")
         return self.store.read_versions(table, self.earlier, like.schema).drop(VERSION)
 
-    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table, and return it as read back."""
-        rows.write.parquet(self.path(table), partitionBy=partition_by)
+        rows.write.parquet(self.path(table))
         return self.store.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursecast.operators.sizing import stage
 from coursecast.sources.store import VERSION, Draft, Store, Version
 
 # Part of the layout: existing folders can be read only with the value that wrote them.
@@ -40,11 +41,11 @@ class KeyedTable:
         """Add `amounts` to the stored numbers of the same keys, and return the rows written.
 
         These include every row that agrees with one of `amounts` in the `scope` columns, by
-        default all keys. Scope columns must not be null. `amounts` is read twice.
+        default all keys. Scope columns must not be null.
         """
         if not draft.earlier:
             return self.upsert(draft, amounts)
-        scope = list(scope or self.keys)
+        amounts, scope = stage(amounts), list(scope or self.keys)
         touched = self._history(draft, amounts).join(amounts.select(scope), scope, "left_semi")
         sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
         merged = self._newest(touched).unionByName(amounts).groupBy(*self.keys).agg(*sums)

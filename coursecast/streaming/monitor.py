@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.numeric import null_cells, total
 from coursecast.operators.joins import unseen_rows
-from coursecast.operators.sizing import stage, stage_if_large
-from coursecast.sources.keyed import KeyedTable
+from coursecast.operators.sizing import stage
 from coursecast.sources.store import Draft
+from coursecast.streaming.keyed import KeyedTable
 
 MONTHLY_QUALITY = KeyedTable("monthly_quality", ("month_label",))
 DISTINCT_ROWS = "distinct_rows"
@@ -28,7 +28,9 @@ def merge_quality_counts(draft: Draft, transactions: DataFrame, courses: DataFra
 
     months = counts.agg(F.collect_list("month_label")).first()[0]
     seen = draft.appended_so_far(DISTINCT_ROWS, rows).where(F.col("month_label").isin(months))
-    originals = draft.write(DISTINCT_ROWS, unseen_rows(rows, seen), partition_by="month_label")
+    # Sorted files let Parquet skip the other months, without a folder of small files for each.
+    by_month = unseen_rows(rows, seen).sortWithinPartitions("month_label")
+    originals = draft.write(DISTINCT_ROWS, by_month)
 
     firsts = originals.groupBy("month_label").agg(F.count("*").alias("originals"))
     amounts = counts.join(firsts, "month_label", "left").selectExpr(
@@ -38,7 +40,7 @@ def merge_quality_counts(draft: Draft, transactions: DataFrame, courses: DataFra
         "row_count - coalesce(originals, 0) AS duplicate_rows",
         "unknown_course_rows",
     )
-    MONTHLY_QUALITY.add(draft, stage_if_large(amounts))
+    MONTHLY_QUALITY.add(draft, amounts)
 
 
 def _batch_counts(rows: DataFrame, columns: list[str], courses: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from coursecast.operators import catalog, sales
 from coursecast.operators.joins import lookup, unseen_rows
-from coursecast.operators.sizing import stage_if_large
 from coursecast.session import together
-from coursecast.sources.keyed import KeyedTable
 from coursecast.sources.store import Draft
+from coursecast.streaming.keyed import KeyedTable
 
 COURSE_METRICS = KeyedTable("course_metrics", ("course_id",))
 COURSE_SUMMARY = KeyedTable("course_summary", ("course_id",))
@@ -64,13 +63,12 @@ def merge_daily_revenue(draft: Draft, transactions: DataFrame, courses: DataFram
         .groupBy(*DAILY_REVENUE.keys)
         .agg(*sales.sales_measures("enrollments", "revenue"))
     )
-    DAILY_REVENUE.add(draft, stage_if_large(totals))
+    DAILY_REVENUE.add(draft, totals)
 
 
 def _merged_sales(draft: Draft, transactions: DataFrame) -> DataFrame:
     """The all-time sales and main teacher of the courses in a batch."""
-    tallies = stage_if_large(sales.teacher_tallies(transactions))
-    merged = TEACHER_TALLIES.add(draft, tallies, scope=["course_id"])
+    merged = TEACHER_TALLIES.add(draft, sales.teacher_tallies(transactions), scope=["course_id"])
     return sales.roll_up_tallies(merged).drop("teacher_rows")
 
 
@@ -84,4 +82,4 @@ def _merged_buyer_counts(draft: Draft, transactions: DataFrame) -> DataFrame:
         .groupBy("course_id")
         .agg(F.count("user_id").alias("unique_users"))
     )
-    return BUYER_COUNTS.add(draft, stage_if_large(gains))
+    return BUYER_COUNTS.add(draft, gains)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coursecast.operators.joins import lookup, unseen_rows
 from coursecast.operators.ordering import cumulative_distribution, quantile, with_rank
-from coursecast.operators.sizing import is_small, stage
+from coursecast.operators.sizing import can_broadcast, is_small, stage
 from coursecast.sources.tables import local_table
 from tests.comparison import assert_rows, rows_of
 
@@ -107,3 +107,11 @@ def test_a_small_batch_is_compared_with_all_of_a_large_history(spark):
     seen = spark.range(2_000_000).selectExpr("id AS a", "if(id < 9, NULL, id) AS b")
     assert is_small(rows) and not is_small(seen)
     assert_rows(unseen_rows(rows, seen), [(5, 5), (None, 5), (-1, None)])
+
+
+def test_a_table_beyond_the_threshold_is_measured_before_it_is_broadcast(spark):
+    keys = spark.range(1_500_000)
+    assert not is_small(keys)
+    assert can_broadcast(keys.selectExpr("id", "'short' AS name"))
+    assert not can_broadcast(keys.selectExpr("id", "repeat('long', 100) AS name"))
+    assert not can_broadcast(spark.range(10**15))

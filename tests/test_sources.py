@@ -10,7 +10,6 @@ import pytest
 from coursecast.plans import ingest
 from coursecast.session import work_folder
 from coursecast.sources.csv_files import load_csv_table, write_csv
-from coursecast.sources.keyed import SNAPSHOT_INTERVAL, KeyedTable
 from coursecast.sources.schemas import (
     CATALOG_TABLES,
     TEACHERS,
@@ -21,6 +20,7 @@ from coursecast.sources.schemas import (
 )
 from coursecast.sources.store import Store, publish
 from coursecast.sources.tables import load_table, local_table
+from coursecast.streaming.keyed import SNAPSHOT_INTERVAL, KeyedTable
 from tests.comparison import assert_rows, rows_of
 
 NOTES = Table("notes", {"first": "string", "id": "bigint", "last": "string"})
