@@ -54,7 +54,7 @@ OPTIONAL = ("proposals_path", "every")
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of `coursecast.plans` that answers a question without writing anything."""
+    """Every function of `coursecast.plans` that returns a table and has no output folder."""
     return {
         name: function
         for module in QUERY_MODULES

@@ -56,11 +56,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions, ahead of work that multiplies them.
+    """Deal rows out evenly, to every core at least, ahead of work that multiplies them.
 
     Spark sizes tasks by the bytes that they read, which says nothing about such work.
     """
-    return rows.repartition(shuffle_partitions(rows), unique_key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores if is_small(rows) else max(cores, shuffle_partitions(rows))
+    return rows.repartition(tasks, unique_key)
 
 
 def shuffle_partitions(table: DataFrame) -> int:

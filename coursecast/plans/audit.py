@@ -30,6 +30,11 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_shapes(load_named_tables(spark, data_dir, *CATALOG_TABLES))
 
 
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, missing cells and duplicate rows of the four input tables."""
+    return quality.quality_summary(load_named_tables(spark, data_dir, *CATALOG_TABLES))
+
+
 def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three rows of each input table, each as a JSON object."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")

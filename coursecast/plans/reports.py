@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.operators import catalog, categories, instructors, quality, sales
+from coursecast.operators.sizing import stage
 from coursecast.plans.inputs import load_sold_courses, load_taught_courses
 from coursecast.sources.schemas import CATALOG_TABLES, COURSES, TEACHERS, TRANSACTIONS, USERS
 from coursecast.sources.store import Draft, output_store
@@ -78,6 +79,20 @@ def expertise_rating_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return instructors.expertise_rating_tiers(load_taught_courses(spark, data_dir))
 
 
+def join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes and missing cells that the reporting tables would have, without writing them."""
+    users, teachers, courses, transactions = load_tables(spark, data_dir, *CATALOG_TABLES)
+    master = catalog.master_transactions(users, teachers, courses, transactions)
+    summary = stage(catalog.course_summary(courses, transactions, teachers))
+    return quality.table_shapes(
+        {
+            "master_transactions": master,
+            "course_summary": summary,
+            "category_summary": categories.category_summary(summary),
+        }
+    )
+
+
 def build_reporting_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

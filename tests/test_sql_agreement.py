@@ -34,6 +34,7 @@ SQL_OF = {
     reports.teacher_scorecard: reports_sql.TEACHER_SCORECARD_SQL,
     reports.instructor_impact: reports_sql.INSTRUCTOR_IMPACT_SQL,
     reports.expertise_rating_tiers: reports_sql.EXPERTISE_RATING_TIERS_SQL,
+    reports.join_integrity: reports_sql.REPORTING_TABLE_SHAPES_SQL,
     reports.build_reporting_tables: reports_sql.REPORTING_TABLE_SHAPES_SQL,
     dashboard.filter_domains: dashboard_sql.FILTER_DOMAINS_SQL,
     dashboard.price_bounds: dashboard_sql.PRICE_BOUNDS_SQL,
@@ -44,6 +45,7 @@ SQL_OF = {
     dashboard.kpi_cube: dashboard_sql.KPI_CUBE_SQL,
     dashboard.dashboard_refresh: dashboard_sql.CATEGORY_PERFORMANCE_SQL,
     audit.table_shapes: audit_sql.TABLE_SHAPES_SQL,
+    audit.quality_summary: audit_sql.QUALITY_SUMMARY_SQL,
     audit.column_profile: audit_sql.COLUMN_PROFILE_SQL,
     audit.describe_numeric: audit_sql.DESCRIBE_NUMERIC_SQL,
     audit.value_counts: audit_sql.VALUE_COUNTS_SQL,
