@@ -14,17 +14,8 @@ from coursecast.models import diagnostics, encoding, evaluation
 from coursecast.models.dataset import Dataset
 from coursecast.models.encoding import FeatureEncoder
 from coursecast.models.inputs import DEMAND, REVENUE
-from coursecast.models.regressors import (
-    BOOSTING,
-    DEFAULT_SETTINGS,
-    FOREST,
-    LASSO,
-    ModelSpec,
-    Settings,
-    fit_models,
-    specs_for,
-)
-from coursecast.models.split import TEST, TRAIN
+from coursecast.models.regressors import BOOSTING, FOREST, LASSO, Models
+from coursecast.models.split import TEST
 from coursecast.operators.categories import BENCHMARKS
 from coursecast.operators.joins import union_all
 from coursecast.session import concurrently, together
@@ -66,21 +57,17 @@ class Bundle:
     tables: Mapping[str, DataFrame]
 
 
-def train_bundle(
-    dataset: Dataset, settings: Settings = DEFAULT_SETTINGS, selected: Mapping[str, str] = SELECTED
+def build_bundle(
+    dataset: Dataset, fitted: Models, selected: Mapping[str, str] = SELECTED
 ) -> Bundle:
-    """Fit and compare all ten models, and keep the `selected` one for each target."""
-    fitted = fit_models(dataset.side(TRAIN), specs_for(settings=settings))
-
-    def model(target: str, regressor: str) -> PipelineModel:
-        return fitted[ModelSpec(target, regressor, settings)]
-
+    """Compare the ten models fitted on a dataset, and keep the `selected` one for each target."""
+    by_name = {(spec.target, spec.regressor): model for spec, model in fitted.items()}
     choice = F.create_map(*(F.lit(name) for pair in selected.items() for name in pair))
     board = evaluation.leaderboard(dataset.side(TEST), fitted).withColumn(
         "selected", F.col("model") == choice[F.col("target")]
     )
     return Bundle(
-        models={target: model(target, regressor) for target, regressor in selected.items()},
+        models={target: by_name[target, regressor] for target, regressor in selected.items()},
         encoder=dataset.encoder,
         tables={
             SCALER: dataset.scaler_table(),
@@ -89,7 +76,7 @@ def train_bundle(
             CATEGORY_BENCHMARKS: dataset.benchmarks,
             LEADERBOARD: dataset.with_counts(board, "train_rows", "test_rows", "dropped_rows"),
             IMPORTANCES: diagnostics.importances(
-                dataset, model(REVENUE, FOREST), model(REVENUE, BOOSTING)
+                dataset, by_name[REVENUE, FOREST], by_name[REVENUE, BOOSTING]
             ),
         },
     )

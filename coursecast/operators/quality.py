@@ -6,6 +6,7 @@ Most functions take tables by name and report on all of them in one result.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,15 @@ from coursecast.sources.tables import local_table
 Tables = Mapping[str, DataFrame]
 
 
+class _Column(NamedTuple):
+    """A column among several tables. Its `number` is a cheaper grouping key than its names."""
+
+    number: int
+    table: str
+    name: str
+    kind: str
+
+
 def table_shapes(tables: Tables) -> DataFrame:
     """Rows, columns and null cells of each table."""
     return union_all(
@@ -71,25 +81,15 @@ def control_totals(tables: Tables) -> DataFrame:
     return _column_totals(tables).drop("data_type")
 
 
-def stacked_cells(tables: Tables, value: str, only_type: str | None = None) -> DataFrame:
-    """The cells of all columns, or of one type, as rows of `column_no` and `value`.
-
-    `value` is a SQL expression in which {0} stands for the cell.
-    """
-    return union_all(
-        tables[table].selectExpr(f"{number} AS column_no", f"{value.format(f'`{name}`')} AS value")
-        for number, (table, name, kind) in enumerate(_columns(tables))
-        if only_type in (None, kind)
-    )
+def numeric_cells(tables: Tables) -> DataFrame:
+    """All cells of all-numeric tables, as rows of `column_no` and a double `value`."""
+    return union_all(_cells(tables, column, "double") for column in _columns(tables))
 
 
 def for_every_column(statistics: DataFrame, tables: Tables, *counts: str) -> DataFrame:
     """Replace `column_no` by table, name and type. A column without a row gets `counts` of 0."""
-    columns = local_table(
-        statistics.sparkSession,
-        ((number, *column) for number, column in enumerate(_columns(tables))),
-        "column_no int, table_name string, column_name string, data_type string",
-    )
+    ddl = "column_no int, table_name string, column_name string, data_type string"
+    columns = local_table(statistics.sparkSession, _columns(tables), ddl)
     return columns.join(statistics, "column_no", "left").drop("column_no").fillna(0, list(counts))
 
 
@@ -98,7 +98,7 @@ def describe_numeric(tables: Tables) -> DataFrame:
     mean = F.col("total_sum") / F.col("total_copies")
     squares = F.sum(F.col("copies") * F.pow(F.col("value") - mean, 2))
     statistics = (
-        cumulative_distribution(stacked_cells(tables, "double({0})"), ["column_no"])
+        cumulative_distribution(numeric_cells(tables), ["column_no"])
         .groupBy("column_no")
         .agg(
             F.sum("copies").alias("value_count"),
@@ -135,22 +135,14 @@ def _column_totals(tables: Tables) -> DataFrame:
     Columns of one type are stacked and counted together. That keeps the shuffled rows narrow,
     where several `count_distinct` in one aggregate would pad each with all other columns.
     """
+    columns = _columns(tables)
     distinct_values = union_all(
-        stacked_cells(tables, "{0}", kind)
-        .groupBy("column_no", "value")
-        .count()
-        .selectExpr(
-            "column_no",
-            "count",
-            "value IS NULL AS is_null",
-            f"{'length(value)' if kind == 'string' else 0} * count AS length",
-            f"{'value' if kind == 'double' else '0D'} * count AS amount",
-        )
-        for kind in sorted({kind for _, _, kind in _columns(tables)})
+        _distinct_values(tables, [column for column in columns if column.kind == kind], kind)
+        for kind in sorted({column.kind for column in columns})
     )
     totals = distinct_values.groupBy("column_no").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(F.col("is_null"), F.col("copies"))).alias("null_count"),
         F.count_if(~F.col("is_null")).alias("distinct_count"),
         F.sum("length").alias("text_length"),
         F.sum("amount").alias("number_sum"),
@@ -163,6 +155,29 @@ def _column_totals(tables: Tables) -> DataFrame:
     )
 
 
-def _columns(tables: Tables) -> list[tuple[str, str, str]]:
-    """Table, name and type of every column. Its place in this list is its `column_no`."""
-    return [(name, *column) for name, table in tables.items() for column in table.dtypes]
+def _distinct_values(tables: Tables, columns: list[_Column], kind: str) -> DataFrame:
+    """One row per distinct value of columns of one type, reduced to what all types share."""
+    cells = union_all(_cells(tables, column, kind) for column in columns)
+    length = "length(value)" if kind == "string" else "0"
+    amount = "value" if kind == "double" else "0D"
+    return (
+        cells.groupBy("column_no", "value")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr(
+            "column_no",
+            "copies",
+            "value IS NULL AS is_null",
+            f"{length} * copies AS length",
+            f"{amount} * copies AS amount",
+        )
+    )
+
+
+def _columns(tables: Tables) -> list[_Column]:
+    listed = ((name, *column) for name, table in tables.items() for column in table.dtypes)
+    return [_Column(number, *column) for number, column in enumerate(listed)]
+
+
+def _cells(tables: Tables, column: _Column, kind: str) -> DataFrame:
+    value = f"CAST(`{column.name}` AS {kind}) AS value"
+    return tables[column.table].selectExpr(f"{column.number} AS column_no", value)

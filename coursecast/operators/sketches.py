@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coursecast.operators.joins import union_all
 from coursecast.operators.ordering import QUARTILES
-from coursecast.operators.quality import Tables, for_every_column, stacked_cells
+from coursecast.operators.quality import Tables, for_every_column, numeric_cells
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -37,7 +37,7 @@ def approx_column_profile(tables: Tables) -> DataFrame:
 def approx_quartiles(tables: Tables) -> DataFrame:
     """Exact count and range of every column of all-numeric tables, with estimated quartiles."""
     sketches = (
-        stacked_cells(tables, "double({0})")
+        numeric_cells(tables)
         .where("value IS NOT NULL")
         .groupBy("column_no", _merge_group())
         .agg(

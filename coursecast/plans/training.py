@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.models import bundle, scoring
 from coursecast.models.dataset import prepare
+from coursecast.models.regressors import DEFAULT_SETTINGS, Settings, fit_models, specs_for
+from coursecast.models.split import TRAIN
 from coursecast.plans.inputs import load_taught_courses
 from coursecast.plans.preparation import model_inputs
 from coursecast.session import work_folder
@@ -40,9 +42,13 @@ def rescore_catalog(spark: SparkSession, data_dir: str, bundle_dir: str | None =
     return scoring.rescore_catalog(model_inputs(spark, data_dir), saved)
 
 
-def train(spark: SparkSession, data_dir: str) -> bundle.Bundle:
-    """A new bundle from the tables of a folder."""
-    return bundle.train_bundle(prepare(load_taught_courses(spark, data_dir)))
+def train(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> bundle.Bundle:
+    """A new bundle, from ten models fitted on the tables of a folder."""
+    dataset = prepare(load_taught_courses(spark, data_dir))
+    fitted = fit_models(dataset.side(TRAIN), specs_for(settings=settings))
+    return bundle.build_bundle(dataset, fitted)
 
 
 def load_or_train(

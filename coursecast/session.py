@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -22,6 +23,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with many outputs generates far more than the 100 classes that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine jobs are many and short, and buffers sized for a cluster dominate their time.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.broadcast.blockSize": "512k",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
 
@@ -29,10 +40,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("coursecast")
+    builder = SparkSession.builder.appName("coursecast").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coursecast.models import bundle, dataset, regressors
+from coursecast.models.split import TRAIN
 from coursecast.plans.inputs import load_taught_courses
 from coursecast.session import build_session
 from tests import catalogs
@@ -58,8 +59,13 @@ def prepared(spark: SparkSession, data_dir: str) -> dataset.Dataset:
 
 
 @pytest.fixture(scope="session")
-def trained(prepared: dataset.Dataset) -> bundle.Bundle:
-    return bundle.train_bundle(prepared)
+def models(prepared: dataset.Dataset) -> regressors.Models:
+    return regressors.fit_models(prepared.side(TRAIN), regressors.specs_for())
+
+
+@pytest.fixture(scope="session")
+def trained(prepared: dataset.Dataset, models: regressors.Models) -> bundle.Bundle:
+    return bundle.build_bundle(prepared, models)
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,8 @@ from pyspark.ml.linalg import Vectors
 from coursecast.models import bundle, diagnostics, scoring
 from coursecast.models.dataset import prepare
 from coursecast.models.inputs import DEMAND, REVENUE
-from coursecast.models.regressors import FOREST, RIDGE
+from coursecast.models.regressors import FOREST, RIDGE, fit_models, specs_for
+from coursecast.models.split import TRAIN
 from coursecast.plans import launch, launch_sql, preparation, reports_sql, training
 from coursecast.plans.inputs import load_taught_courses
 from coursecast.sources.schemas import PROPOSALS
@@ -30,7 +31,8 @@ def scored(spark, data_dir, bundle_dir):
 @pytest.fixture(scope="module")
 def odd_bundle(spark, odd_dir, few_trees):
     dataset = prepare(load_taught_courses(spark, odd_dir))
-    return bundle.train_bundle(dataset, few_trees, {DEMAND: RIDGE, REVENUE: FOREST})
+    fitted = fit_models(dataset.side(TRAIN), specs_for(settings=few_trees))
+    return bundle.build_bundle(dataset, fitted, {DEMAND: RIDGE, REVENUE: FOREST})
 
 
 def test_the_leaderboard_marks_the_fixed_choice(spark, bundle_dir):

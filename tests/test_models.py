@@ -34,11 +34,6 @@ def arrays(prepared):
     return Arrays.of(prepared.matrix)
 
 
-@pytest.fixture(scope="module")
-def models(prepared):
-    return fit_models(prepared.side(TRAIN), specs_for())
-
-
 @pytest.fixture(scope="module")
 def predicted(prepared, models):
     return by_model(evaluation.predictions(prepared.matrix, models))
