@@ -57,17 +57,14 @@ def master_transactions(
 
     Age and gender end in `_trans` for the transaction's teacher, and in `_user` for its buyer.
     """
-    dimensions = {
-        "course_id": courses,
-        "teacher_id": teachers.withColumnsRenamed({"age": "age_trans", "gender": "gender_trans"}),
-        "user_id": users.withColumnsRenamed({"age": "age_user", "gender": "gender_user"}),
-    }
-    widened = transactions
+    users = users.withColumnsRenamed({"age": "age_user", "gender": "gender_user"})
+    teachers = teachers.withColumnsRenamed({"age": "age_trans", "gender": "gender_trans"})
     # Each join may shuffle the rows so far, so the narrowest table goes first.
-    for key in sorted(dimensions, key=lambda key: len(dimensions[key].columns)):
-        widened = lookup(widened, dimensions[key], key, key_source=transactions)
-    details = [name for key, table in dimensions.items() for name in table.columns if name != key]
-    return widened.select(*transactions.columns, *details)
+    widened = lookup(transactions, users, "user_id", key_source=transactions, unique=False)
+    widened = lookup(widened, teachers, "teacher_id", key_source=transactions)
+    widened = lookup(widened, courses, "course_id", key_source=transactions)
+    columns = (name for table in (transactions, courses, teachers, users) for name in table.columns)
+    return widened.select(*dict.fromkeys(columns))
 
 
 def top_courses(taught: DataFrame, count: int = 5) -> DataFrame:

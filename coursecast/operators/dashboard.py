@@ -65,7 +65,7 @@ def apply_selections(courses: DataFrame, selections: DataFrame) -> DataFrame:
         "category_key", F.explode(F.array(_category_key(F.col("course_category")), anything))
     )
     return (
-        lookup(offered, wanted.drop("course_categories"), "category_key", "inner")
+        lookup(offered, wanted.drop("course_categories"), "category_key", "inner", unique=False)
         .where(
             _priced_within(F.col("price_min"), F.col("price_max"))
             & _listed("course_level", "course_levels")

@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.operators.sizing import can_broadcast, is_small, shuffle_partitions, stage
+from coursecast.operators.sizing import can_broadcast, input_bytes, shuffle_partitions, stage
 
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 PIECE_SHARE = 0.25
 
+# Broadcasting a batch pays off against a history this many times its size.
+SIFT_RATIO = 8
+
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    how: str = "left",
+    how: Literal["left", "inner"] = "left",
     key_source: DataFrame | None = None,
+    unique: bool = True,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed or null, to a `table` with few rows per key.
+    """Join `rows`, whose keys may be skewed or null, to a stored `table`.
 
-    `how` is left or inner. A table that fits in memory is broadcast. Otherwise the rows of each
-    frequent key are spread over several tasks, and that key's part of the table is copied to them.
+    A table that fits in memory is broadcast. Otherwise the rows of each frequent key are cut
+    into pieces for several tasks, and that key's part of the table is copied to all of them.
+    Unless the table's keys are `unique`, its own frequent keys are cut up in the same way.
 
     Frequent keys are counted in `key_source`, a stored table with the same keys as `rows`.
     Without one, `rows` is staged so that it is computed only once.
@@ -33,28 +39,31 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
     if key_source is None:
         rows = key_source = stage(rows)
-    hot = F.broadcast(_hot_keys(key_source, key))
-    pieces = F.coalesce("pieces", F.lit(1))
-    # The input partition, unlike a hash, separates identical rows; unlike a random number, it
-    # is the same when a lost task runs again.
-    origin = F.spark_partition_id()
-    salt = F.when(F.isnull(key), origin).otherwise(F.pmod(origin, pieces))
-    salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("pieces")
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copied = table.join(hot, key, "left").withColumn("salt", every_salt).drop("pieces")
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    columns = [key, *(name for name in (*rows.columns, *table.columns) if name != key)]
+
+    hot = _hot_keys(key_source, key)
+    left, right = _cut(rows, hot, "piece"), _copy(table, hot, "piece")
+    if unique:
+        return left.join(right, [key, "piece"], how).select(columns)
+
+    hot = _hot_keys(table, key)
+    left = _copy(left, hot, "table_piece").join(hot, key, "left")
+    right = _cut(right, hot, "table_piece").withColumn("matched", F.lit(True))
+    joined = left.join(right, [key, "piece", "table_piece"], how)
+    # A copied row has a match for certain, so a piece that is empty must not add a row of nulls.
+    return joined.where("matched OR pieces IS NULL").select(columns)
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that are not in `seen`, where null equals null.
 
-    One aggregation does both, so copies collapse before the only shuffle. For a small batch of
-    `rows`, a large `seen` is first sifted by their hashes, and so is scanned but not shuffled.
+    One aggregation does both, so copies collapse before the only shuffle. If the hashes of `rows`
+    fit in memory, a much larger `seen` is first sifted by them: it is scanned but not shuffled.
     """
-    if is_small(rows) and not is_small(seen):
-        row_hash = F.xxhash64(*rows.columns)
-        wanted = F.broadcast(rows.select(row_hash.alias("wanted_hash")))
-        seen = seen.join(wanted, row_hash == F.col("wanted_hash"), "left_semi")
+    row_hash = F.xxhash64(*rows.columns)
+    wanted = rows.select(row_hash.alias("wanted_hash"))
+    if input_bytes(seen) > SIFT_RATIO * input_bytes(rows) and can_broadcast(wanted):
+        seen = seen.join(F.broadcast(wanted), row_hash == F.col("wanted_hash"), "left_semi")
     marked = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
     merged = marked.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
     return merged.where("NOT seen").drop("seen")
@@ -74,4 +83,21 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     piece_rows = max(rows.count() / all_pieces, 1.0)
     counts = rows.where(F.isnotnull(key)).groupBy(key).count()
     pieces = F.ceil(F.col("count") / piece_rows).cast("int").alias("pieces")
-    return stage(counts.select(key, pieces).where("pieces > 1"))
+    return F.broadcast(stage(counts.select(key, pieces).where("pieces > 1")))
+
+
+def _cut(rows: DataFrame, hot: DataFrame, name: str) -> DataFrame:
+    """Assign each row to one piece of its key. Null keys match nothing, so they go anywhere.
+
+    The input partition decides. Unlike a hash, it separates identical rows; unlike a random
+    number, it is the same when a lost task runs again.
+    """
+    key, origin = hot.columns[0], F.spark_partition_id()
+    piece = F.when(F.isnull(key), origin).otherwise(origin % F.coalesce("pieces", F.lit(1)))
+    return rows.join(hot, key, "left").withColumn(name, piece).drop("pieces")
+
+
+def _copy(rows: DataFrame, hot: DataFrame, name: str) -> DataFrame:
+    """Repeat each row for every piece of its key."""
+    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
+    return rows.join(hot, hot.columns[0], "left").withColumn(name, every_piece).drop("pieces")

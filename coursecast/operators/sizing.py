@@ -15,6 +15,12 @@ BROADCAST_HEAP_SHARE = 1 / 32
 MAX_BROADCAST_BYTES = 512 * 2**20
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The stored size of everything that a table's plan reads."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a table is within Spark's own broadcast threshold. This runs no job."""
     limit = _broadcast_threshold(table.sparkSession)
@@ -76,10 +82,9 @@ def _is_estimated_within(table: DataFrame, limit: float) -> bool:
     Spark estimates a join as the product of its sides. The joins of this library follow keys,
     so their results are no larger than their inputs by more than a small factor.
     """
-    execution = table._jdf.queryExecution()
-    inputs = execution.analyzed().collectLeaves()
-    input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
-    return input_bytes <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+    if input_bytes(table) <= limit:
+        return True
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def _uncompressed_bytes(table: DataFrame) -> int:

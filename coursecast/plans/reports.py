@@ -81,32 +81,34 @@ def expertise_rating_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes and missing cells that the reporting tables would have, without writing them."""
-    users, teachers, courses, transactions = load_tables(spark, data_dir, *CATALOG_TABLES)
-    master = catalog.master_transactions(users, teachers, courses, transactions)
-    summary = stage(catalog.course_summary(courses, transactions, teachers))
-    return quality.table_shapes(
-        {
-            "master_transactions": master,
-            "course_summary": summary,
-            "category_summary": categories.category_summary(summary),
-        }
-    )
+    master, summary = _master_and_summary(spark, data_dir)
+    summary = stage(summary)
+    return _shapes(master, summary, categories.category_summary(summary))
 
 
 def build_reporting_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the transaction, course and category tables, and report their missing cells."""
+    master, summary = _master_and_summary(spark, data_dir)
+    with output_store(spark, output_dir).new_version() as draft:
+        written = draft.write_all({"master_transactions": master, "course_summary": summary})
+        return complete_reporting_tables(draft, *written.values())
+
+
+def complete_reporting_tables(draft: Draft, master: DataFrame, summary: DataFrame) -> DataFrame:
+    """Given the two written tables, write the category summary and the shapes of all three."""
+    by_category = draft.write("category_summary", categories.category_summary(summary))
+    return draft.write("join_integrity", _shapes(master, summary, by_category))
+
+
+def _master_and_summary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     users, teachers, courses, transactions = load_tables(spark, data_dir, *CATALOG_TABLES)
     master = catalog.master_transactions(users, teachers, courses, transactions)
-    summary = catalog.course_summary(courses, transactions, teachers)
-    with output_store(spark, output_dir).new_version() as draft:
-        return write_reporting_tables(draft, master, draft.write("course_summary", summary))
+    return master, catalog.course_summary(courses, transactions, teachers)
 
 
-def write_reporting_tables(draft: Draft, master: DataFrame, stored_summary: DataFrame) -> DataFrame:
-    """Write the two tables that go with a stored course summary, and the shapes of all three."""
-    by_category = categories.category_summary(stored_summary)
-    written = draft.write_all({"master_transactions": master, "category_summary": by_category})
-    shapes = quality.table_shapes({**written, "course_summary": stored_summary})
-    return draft.write("join_integrity", shapes)
+def _shapes(master: DataFrame, summary: DataFrame, by_category: DataFrame) -> DataFrame:
+    return quality.table_shapes(
+        {"master_transactions": master, "course_summary": summary, "category_summary": by_category}
+    )

@@ -13,7 +13,7 @@ from coursecast.operators import catalog, features
 from coursecast.plans.audit import audit_tables
 from coursecast.plans.exploration import exploration_tables
 from coursecast.plans.preparation import NUMERIC_FEATURES, matrix_tables
-from coursecast.plans.reports import write_reporting_tables
+from coursecast.plans.reports import complete_reporting_tables
 from coursecast.session import concurrently
 from coursecast.sources.schemas import CATALOG_TABLES
 from coursecast.sources.store import Draft, output_store
@@ -38,7 +38,9 @@ def full_catalog_study(
         parts = {
             "models": lambda: _write_model_study(draft, summary),
             "audit": lambda: draft.write_all(audit_tables(tables)),
-            "reports": lambda: write_reporting_tables(draft, master, summary),
+            "reports": lambda: complete_reporting_tables(
+                draft, draft.write("master_transactions", master), summary
+            ),
             "exploration": lambda: draft.write_all(exploration_tables(summary)),
         }
         return concurrently(spark, parts)["models"]["strongest_features"]

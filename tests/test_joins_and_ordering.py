@@ -44,7 +44,7 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     table = local_table(spark, entries, "key bigint, value string")
     expected = Counter(rows_of(rows.join(table, "key", how)))
     assert Counter(rows_of(lookup(rows, table, "key", how, key_source=rows))) == expected
-    assert Counter(rows_of(lookup(rows, table, "key", how))) == expected
+    assert Counter(rows_of(lookup(rows, table, "key", how, unique=False))) == expected
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -55,6 +55,18 @@ def test_lookup_spreads_hot_and_null_keys(spark):
     assert max(count for _, count, _ in rows_of(loads)) < 30_000 / 4
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_lookup_spreads_a_key_that_the_table_repeats(spark):
+    # The copies of key 8 lie in two partitions, which leaves some of its pieces empty.
+    clustered = spark.range(0, 6000, numPartitions=2).selectExpr("8L AS key", "'other' AS note")
+    table = skewed_rows(spark).union(clustered)
+    rows = spark.range(600).selectExpr("nullif(id, 0) AS key", "id AS value")
+    joined = lookup(rows, table, "key", key_source=rows, unique=False)
+    assert Counter(rows_of(joined)) == Counter(rows_of(rows.join(table, "key", "left")))
+    placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row[-1] for row in placed if row[0] == 7).values()) < 10_000 / 2
+
+
 def test_unseen_rows_are_distinct_and_match_nulls(spark):
     arrived = [(1, None), (1, None), (2, None), (2, "a"), (2, "a")]
     rows = local_table(spark, arrived, "a int, b string")
