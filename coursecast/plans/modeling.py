@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.models import diagnostics, evaluation, penalty_path
 from coursecast.models.dataset import Dataset, prepare
-from coursecast.models.inputs import DEMAND, REVENUE
+from coursecast.models.inputs import DEMAND, REVENUE, TARGETS
 from coursecast.models.regressors import (
     BOOSTING,
+    DEFAULT_SETTINGS,
     FOREST,
     LASSO,
     LINEAR,
+    REGRESSORS,
     RIDGE,
+    Models,
+    Settings,
     fit_models,
     specs_for,
 )
@@ -21,60 +26,83 @@ from coursecast.models.split import TEST, TRAIN
 from coursecast.plans.inputs import load_taught_courses
 
 
-def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Demand and revenue of every complete course, predicted by ordinary least squares."""
-    return _predictions(spark, data_dir, LINEAR)
+    return _predictions(_dataset(spark, data_dir), LINEAR, settings)
 
 
-def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Demand and revenue of every complete course, predicted by ridge regression."""
-    return _predictions(spark, data_dir, RIDGE)
+    return _predictions(_dataset(spark, data_dir), RIDGE, settings)
 
 
-def lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Demand and revenue of every complete course, predicted by the Lasso."""
-    return _predictions(spark, data_dir, LASSO)
+    return _predictions(_dataset(spark, data_dir), LASSO, settings)
 
 
-def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Demand and revenue of every complete course, predicted by a random forest."""
-    return _predictions(spark, data_dir, FOREST)
+    return _predictions(_dataset(spark, data_dir), FOREST, settings)
 
 
-def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Demand and revenue of every complete course, predicted by gradient-boosted trees."""
-    return _predictions(spark, data_dir, BOOSTING)
+    return _predictions(_dataset(spark, data_dir), BOOSTING, settings)
 
 
-def overfit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def overfit_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train errors beside test errors, for all ten models."""
     dataset = _dataset(spark, data_dir)
-    report = evaluation.overfit_report(dataset.matrix, fit_models(dataset.side(TRAIN), specs_for()))
+    report = evaluation.overfit_report(dataset.matrix, _fit(dataset, settings))
     return dataset.with_counts(report, "train_rows", "test_rows")
 
 
-def leak_free_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_leaderboard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ten models' test errors when no test course counts toward any benchmark."""
     dataset = prepare(load_taught_courses(spark, data_dir), benchmarks_from="train")
-    board = evaluation.leaderboard(dataset.side(TEST), fit_models(dataset.side(TRAIN), specs_for()))
+    board = evaluation.leaderboard(dataset.side(TEST), _fit(dataset, settings))
     return dataset.with_counts(board, "test_rows", "default_rows")
 
 
-def cross_validated_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_leaderboard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ten models' errors on three folds of the train courses."""
-    return evaluation.cross_validate(_dataset(spark, data_dir).side(TRAIN), specs_for())
+    train = _dataset(spark, data_dir).side(TRAIN)
+    return evaluation.cross_validate(train, specs_for(settings=settings))
 
 
-def demand_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_coefficients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Which features raise or lower demand, by the weights of the Lasso."""
     dataset = _dataset(spark, data_dir)
-    return diagnostics.coefficients(dataset, *_fit(dataset, DEMAND, LASSO))
+    (lasso,) = _fit(dataset, settings, [LASSO], [DEMAND]).values()
+    return diagnostics.coefficients(dataset, lasso)
 
 
-def revenue_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_feature_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Which features explain revenue, according to the forest and to the boosted trees."""
     dataset = _dataset(spark, data_dir)
-    return diagnostics.importances(dataset, *_fit(dataset, REVENUE, FOREST, BOOSTING))
+    forest, boosted = _fit(dataset, settings, [FOREST, BOOSTING], [REVENUE]).values()
+    return diagnostics.importances(dataset, forest, boosted)
 
 
 def lasso_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +110,13 @@ def lasso_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return penalty_path.lasso_path(_dataset(spark, data_dir))
 
 
-def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_error_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The revenue model's errors after each tree, which show where more trees stop helping."""
     dataset = _dataset(spark, data_dir)
-    curve = diagnostics.boosting_curve(dataset, *_fit(dataset, REVENUE, BOOSTING))
+    (boosted,) = _fit(dataset, settings, [BOOSTING], [REVENUE]).values()
+    curve = diagnostics.boosting_curve(dataset, boosted)
     return dataset.with_counts(curve, "train_rows", "test_rows")
 
 
@@ -93,12 +124,15 @@ def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return prepare(load_taught_courses(spark, data_dir))
 
 
-def _fit(dataset: Dataset, target: str, *regressors: str) -> list[PipelineModel]:
-    return list(fit_models(dataset.side(TRAIN), specs_for(regressors, [target])).values())
+def _fit(
+    dataset: Dataset,
+    settings: Settings,
+    regressors: Sequence[str] = REGRESSORS,
+    targets: Iterable[str] = TARGETS,
+) -> Models:
+    return fit_models(dataset.side(TRAIN), specs_for(regressors, targets, settings))
 
 
-def _predictions(spark: SparkSession, data_dir: str, regressor: str) -> DataFrame:
-    dataset = _dataset(spark, data_dir)
-    models = fit_models(dataset.side(TRAIN), specs_for([regressor]))
-    predicted = evaluation.predictions(dataset.matrix, models)
+def _predictions(dataset: Dataset, regressor: str, settings: Settings) -> DataFrame:
+    predicted = evaluation.predictions(dataset.matrix, _fit(dataset, settings, [regressor]))
     return predicted.select("target", "course_id", "split_name", "actual", "prediction")

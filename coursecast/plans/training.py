@@ -20,11 +20,14 @@ from coursecast.sources.tables import table_path
 
 
 def train_and_save_models(
-    spark: SparkSession, data_dir: str, bundle_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    bundle_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train and compare ten models, replace the saved bundle, and return its leaderboards."""
     bundle_dir = bundle_dir or default_bundle_dir(spark, data_dir)
-    bundle.save_bundle(spark, train(spark, data_dir), bundle_dir)
+    bundle.save_bundle(spark, train(spark, data_dir, settings), bundle_dir)
     return bundle.load_bundle_tables(spark, bundle_dir)[bundle.LEADERBOARD]
 
 
