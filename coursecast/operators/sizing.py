@@ -71,6 +71,15 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(tasks, unique_key)
 
 
+def on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Deal out a scan that has fewer tasks than there are cores, ahead of slow work per row.
+
+    A large table is left where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)
+
+
 def shuffle_partitions(table: DataFrame) -> int:
     """The number of tasks over which the table's session spreads a shuffle."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

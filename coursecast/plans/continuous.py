@@ -2,7 +2,8 @@
 
 Each `follow_` job starts a streaming query on the files that land in `inbox`. With `every` it
 keeps running; without, it ends once it has caught up. Started again on the same output folder,
-it resumes with nothing lost and nothing counted twice.
+it resumes with nothing lost and nothing counted twice. The catalog in `data_dir` is taken to
+stand still.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from coursecast.models.dataset import prepare
 from coursecast.operators import catalog, features
 from coursecast.operators import proposals as rules
 from coursecast.operators.categories import BENCHMARKS, category_benchmarks, lookup_benchmarks
-from coursecast.operators.sizing import stage
+from coursecast.operators.sizing import on_all_cores, stage
 from coursecast.plans.inputs import load_taught_courses
 from coursecast.plans.training import load_or_train
 from coursecast.sources.schemas import COURSES, PROPOSALS, TRANSACTIONS
@@ -40,7 +40,7 @@ def proposal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proposal_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each proposal as the models see it: one row per trained feature, scaled as in training."""
-    proposals = load_table(spark, data_dir, PROPOSALS)
+    proposals = on_all_cores(load_table(spark, data_dir, PROPOSALS), "proposal_id")
     dataset = prepare(load_taught_courses(spark, data_dir))
     inputs = scoring.proposal_inputs(lookup_benchmarks(proposals, dataset.benchmarks))
     cells = dataset.encoder.itemize(dataset.encoder.encode(inputs))
@@ -82,7 +82,7 @@ def score_proposals(
     The proposals are those of `data_dir`, unless `proposals_path` names other Parquet data.
     """
     path = proposals_path or table_path(spark, data_dir, PROPOSALS)
-    proposals = read_table(spark, path, PROPOSALS)
+    proposals = on_all_cores(read_table(spark, path, PROPOSALS), "proposal_id")
     scored = scoring.score_proposals(proposals, load_or_train(spark, data_dir, bundle_dir))
     written = publish(spark, output_dir, {"scored_proposals": scored})
     return written["scored_proposals"].drop("course_category")
@@ -92,7 +92,7 @@ def launch_shortlist(
     spark: SparkSession, data_dir: str, bundle_dir: str | None = None
 ) -> DataFrame:
     """The ten proposals of each category from which the saved models expect most revenue."""
-    proposals = load_table(spark, data_dir, PROPOSALS)
+    proposals = on_all_cores(load_table(spark, data_dir, PROPOSALS), "proposal_id")
     scored = scoring.score_proposals(proposals, load_or_train(spark, data_dir, bundle_dir))
     # Filtering unstaged scores would make Spark repeat both predictions in every condition.
     return rules.launch_shortlist(stage(scored.drop("pricing_position", "advice")))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if there is no such folder."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]
@@ -21,19 +22,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if one is already there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.createNewFile(location):
         raise FileExistsError(path)
 
 
 def signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """The full path, total bytes and modification time of a file or folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     status = system.getFileStatus(location)
     size = system.getContentSummary(location).getLength()
     return status.getPath().toString(), size, status.getModificationTime()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

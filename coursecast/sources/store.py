@@ -44,10 +44,6 @@ class Store:
         parts = (marker.split("-", 1) for marker in markers)
         return sorted(Version(int(number), unquote(label)) for number, label in parts)
 
-    def has_applied(self, label: str) -> bool:
-        """Whether a finished version carries this label."""
-        return any(version.label == label for version in self.versions())
-
     def path(self, table: str, number: int) -> str:
         """The folder of one version of a table."""
         return f"{self.folder}/{table}/{VERSION}={number}"

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from coursecast.sources.files import list_names
+from coursecast.sources.files import exists, list_names
 from coursecast.sources.schemas import Table
 from coursecast.sources.store import Draft, Store
 from coursecast.sources.workbooks import as_workbooks
@@ -63,10 +63,13 @@ class Inbox:
 def apply_batch(folder: str, label: str, batch: DataFrame, merge: Merge) -> bool:
     """Merge a batch into the store in `folder`; return False if it had been merged before."""
     store = Store(batch.sparkSession, folder)
-    if store.has_applied(label):
+    applied = store.versions()
+    if any(version.label == label for version in applied):
         return False
     with store.new_version(label) as draft:
         merge(draft, batch)
+        if store.versions() != applied:
+            raise RuntimeError(f"Another job changed {folder} while {label} was being merged.")
     return True
 
 
@@ -78,6 +81,10 @@ def start_stream(
     With `every`, such as "1 minute", the query keeps running; otherwise it ends once it has
     caught up. Its checkpoint lies inside the store, since neither is of use without the other.
     """
+    spark, checkpoint = stream.sparkSession, f"{folder}/_checkpoint"
+    if Store(spark, folder).versions() and not exists(spark, checkpoint):
+        # Batches would be numbered from 0 again, and new rows be skipped as already applied.
+        raise FileNotFoundError(f"{folder} holds tables, but not the checkpoint of their stream.")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_batch(folder, f"stream batch {batch_id}", batch, merge)
@@ -85,7 +92,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

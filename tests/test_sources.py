@@ -96,11 +96,11 @@ def test_a_stopped_run_is_never_seen(spark, tmp_path):
         draft.write("numbers", spark.range(10, 11))
         raise InterruptedError
     assert_rows(store.read("numbers"), [(0,)])
-    assert not store.has_applied("a/b c-1")
+    assert store.versions() == [(1, "run")]
 
     with store.new_version("a/b c-1") as draft:
         draft.write("numbers", spark.range(20, 21))
-    assert store.has_applied("a/b c-1")
+    assert store.versions() == [(1, "run"), (3, "a/b c-1")]
     assert_rows(store.read("numbers"), [(20,)])
     assert_rows(store.read_appended("numbers"), [(0,), (20,)])
 

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from coursecast.plans import continuous, launch, reports
 from coursecast.sources import files
-from coursecast.sources.schemas import PROPOSALS, TRANSACTIONS
-from coursecast.sources.store import Store
+from coursecast.sources.schemas import PROPOSALS, TRANSACTIONS, MissingColumnError
+from coursecast.sources.store import Store, publish
 from coursecast.streaming import arrivals, monitor, sales
-from coursecast.streaming.batches import Inbox
+from coursecast.streaming.batches import Inbox, apply_batch
 from tests.catalogs import APRIL, MARCH, ODD_CATALOG, write_table
 from tests.comparison import assert_rows
 from tests.spreadsheets import build_workbook, headers
@@ -125,6 +125,30 @@ def test_copies_are_found_across_batches(stream_log):
     assert_rows(monitor.MONTHLY_QUALITY.read(stream_log(continuous.follow_data_quality)), expected)
 
 
+def test_a_merge_that_was_overtaken_is_not_published(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def overtaken(draft, batch):
+        apply_batch(folder, "fast", batch, lambda other, rows: other.write("rows", rows))
+
+    with pytest.raises(RuntimeError, match="Another job"):
+        apply_batch(folder, "slow", spark.range(1), overtaken)
+    assert [version.label for version in Store(spark, folder).versions()] == ["fast"]
+
+
+def test_a_stream_refuses_a_folder_that_it_did_not_write(spark, odd_dir, tmp_path):
+    publish(spark, f"{tmp_path}/out", {"other": spark.range(1)})
+    write_table(tmp_path / "in" / "a.parquet", TRANSACTIONS, [])
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        continuous.follow_daily_revenue(spark, odd_dir, Inbox(f"{tmp_path}/in"), f"{tmp_path}/out")
+
+
+def test_a_stream_refuses_files_without_its_columns(spark, tmp_path):
+    write_table(tmp_path / "a.parquet", PROPOSALS, [])
+    with pytest.raises(MissingColumnError, match="amount"):
+        Inbox(str(tmp_path)).rows(spark, TRANSACTIONS)
+
+
 def test_streamed_scores_equal_batch_scores(spark, odd_dir, bundle_dir, run_stream):
     job = partial(continuous.follow_proposals, spark, odd_dir, bundle_dir=bundle_dir)
     store = run_stream(job, PROPOSALS, ODD_CATALOG["proposals"])
