@@ -20,7 +20,6 @@ from coursecast.models.dataset import Dataset
 from coursecast.models.inputs import DEMAND, TARGETS
 from coursecast.models.split import TEST, TRAIN
 from coursecast.operators.sizing import checkpoint
-from coursecast.session import together
 from coursecast.sources.tables import local_table
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -73,14 +72,12 @@ def _moments(train: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray, np.n
     values = F.array_append("features", F.col(label).cast("double"))
     rows = checkpoint(train.select(array_to_vector(values).alias("values")))
     summarizer = Summarizer.metrics("count", "mean", "variance", "min", "max")
-    (summary,), (correlations,) = together(
-        train.sparkSession,
-        rows.select(summarizer.summary(F.col("values"))).first,
-        lambda: Correlation.corr(rows, "values").first(),
-    )
-    varies = summary["min"].toArray() < summary["max"].toArray()
-    variances = summary["variance"].toArray() * (1 - 1 / summary["count"])
-    return summary["mean"].toArray(), np.sqrt(variances) * varies, correlations.toArray()
+    (summary,) = rows.select(summarizer.summary(F.col("values"))).first()
+    means, varies = summary["mean"].toArray(), summary["min"].toArray() < summary["max"].toArray()
+    deviations = np.sqrt(summary["variance"].toArray() * (1 - 1 / summary["count"])) * varies
+    if not varies.any():
+        return means, deviations, np.eye(len(means))
+    return means, deviations, Correlation.corr(rows, "values").first()[0].toArray()
 
 
 def _minimize(deviations: np.ndarray, correlations: np.ndarray, penalty: float) -> np.ndarray:

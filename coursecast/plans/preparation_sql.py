@@ -41,7 +41,8 @@ def encoded_cells_sql(relation: str, key: str) -> str:
     """SQL for the `feature` and `feature_value` rows of a relation that has the model inputs."""
     own_indicators = ", ".join(f"'{name}_' || {name}" for name in TEXTS.split(", "))
     return f"""
-    SELECT {key}, feature, (x - coalesce(train_mean, 0)) / coalesce(train_scale, 1) AS feature_value
+    SELECT {key}, feature,
+        if(train_rows IS NULL, x, (x - train_mean) / train_scale) AS feature_value
     FROM (FROM {relation} UNPIVOT INCLUDE NULLS (x FOR feature IN ({NUMBERS})))
     LEFT JOIN scaler USING (feature)
     UNION ALL

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coursecast.models import diagnostics, encoding, evaluation, split
+from coursecast.models import diagnostics, encoding, evaluation, penalty_path, split
 from coursecast.models.dataset import prepare
 from coursecast.models.inputs import DEMAND, REVENUE, TARGETS
 from coursecast.models.regressors import (
@@ -163,6 +163,12 @@ def test_the_penalty_path_converges_at_every_step(spark, request, source):
         assert step.train_rmse == pytest.approx(rmse, rel=1e-7)
 
 
+def test_a_single_train_course_has_a_flat_penalty_path(spark, odd_dir):
+    two = prepare(load_taught_courses(spark, odd_dir).where("course_id IN (1, 2)"))
+    path = penalty_path.lasso_path(two, penalties=[1.0])
+    assert_rows(path, [(1, 1.0, 0.0, 0.0, 3.0, 0)])
+
+
 def test_each_fold_is_measured_with_models_that_never_saw_it(prepared, arrays):
     board = evaluation.cross_validate(prepared.side(TRAIN), specs_for([RIDGE, LASSO])).collect()
     assert len(board) == 12
