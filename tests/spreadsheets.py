@@ -35,7 +35,7 @@ def headers(table: Table) -> list[str]:
     return [header_of(column) for column in table.columns]
 
 
-def build_workbook(sheets: Mapping[str, Sequence[Sequence | None]]) -> bytes:
+def build_workbook(sheets: Mapping[str, Sequence[Sequence | None]], settings: str = "") -> bytes:
     """An xlsx file with shared strings. A row or cell that is None is not stored at all."""
     strings: dict[str, int] = {}
 
@@ -60,7 +60,7 @@ def build_workbook(sheets: Mapping[str, Sequence[Sequence | None]]) -> bytes:
         listed += f'<sheet name={quoteattr(name)} sheetId="{place + 1}" r:id="link{place}"/>'
     shared = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings)
     members["xl/strings.xml"] = _document("sst", shared)
-    members["xl/workbook.xml"] = _document("workbook", f"<sheets>{listed}</sheets>")
+    members["xl/workbook.xml"] = _document("workbook", f"{settings}<sheets>{listed}</sheets>")
     members["xl/_rels/workbook.xml.rels"] = _relationships(links)
     members["_rels/.rels"] = _relationships({"book": ("officeDocument", "xl/workbook.xml")})
 
