@@ -18,7 +18,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +36,7 @@ WORD_END = re.compile(f"[^{SPACE}](?={SPACE})|\\Z")
 STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
 
 SPAN_CHARACTERS = 2**16
-MEMO_ENTRIES, MEMO_KEY_LENGTH = 340_000, 40
+MEMO_ENTRIES, MEMO_KEY_LENGTH = 680_000, 40
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
@@ -72,32 +72,36 @@ class StreamingViterbi:
         self._unknown_score = min(scores.values()) - self.UNKNOWN_PENALTY
         self._longest = max(map(len, scores))
         self._prefixes = {piece[:end] for piece in scores for end in range(len(piece))}
-        self._steps, self._may_follow = _Memo(self._step), _Memo(self._is_encoding)
+        self._forget()
 
-    def pieces(self, text: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, each yielded soon after it has become certain."""
-        steps, may_follow, by_merges = self._steps, self._may_follow, self._by_merges
+    def commits(self, text: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of the best path, in runs that are yielded as they become certain.
+
+        The paths are examined each time that the length of the longest piece has been read, and
+        ever more rarely while they stay apart, as they can in a long run of one character.
+        """
+        if self._remembered > MEMO_ENTRIES:
+            self._forget()
         # For each boundary since the last commit: the piece that ends its best path, and its score.
         last, totals = [""], [0.0]
-        begun, next_look = "", self._longest
-        for character in text:
-            begun, endings = steps[begun + character]
-            best, best_total = None, -math.inf
-            for piece, back, score in endings:
-                if by_merges:
-                    if may_follow[last[back], piece]:
-                        best = piece
-                        break
-                elif totals[back] + score > best_total:
-                    best, best_total = piece, totals[back] + score
-            last.append(best)
-            totals.append(best_total)
-            if len(last) > next_look:
-                boundary = self._meeting_point(last, len(begun))
-                yield from self._path(last, boundary)
+        (moves, reach, _), undecided = self._states[""], 1
+        for stretch in batched(text, self._longest):
+            if len(last) > undecided:
+                boundary = self._meeting_point(last, reach)
+                yield self._path(last, boundary)
                 del last[:boundary], totals[:boundary]
-                next_look = max(self._longest, 2 * len(last))
-        yield from self._path(last, len(last) - 1)
+                undecided = 2 * len(last)
+            for character in stretch:
+                moves, reach, endings = moves[character]
+                if self._by_merges:
+                    for piece, back, may_follow in endings:
+                        if may_follow[last[back]]:
+                            break
+                else:
+                    total, _, piece = max((totals[b] + score, -b, p) for p, b, score in endings)
+                    totals.append(total)
+                last.append(piece)
+        yield self._path(last, len(last) - 1)
 
     @staticmethod
     def _meeting_point(last: list[str], reach: int) -> int:
@@ -112,30 +116,44 @@ class StreamingViterbi:
     def _path(last: list[str], end: int) -> list[str]:
         path = []
         while end:
-            path.append(last[end])
-            end -= len(last[end])
+            path.append(piece := last[end])
+            end -= len(piece)
         return path[::-1]
 
-    def _step(self, tail: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest end of `tail` that a longer piece starts with, and the pieces that end it."""
-        suffixes = [tail[start:] for start in range(len(tail) + 1)]
-        endings = [
-            (suffix, -len(suffix), self._scores.get(suffix, self._unknown_score))
-            for suffix in suffixes
-            if suffix in self._scores or len(suffix) == 1
-        ]
-        return next(suffix for suffix in suffixes if suffix in self._prefixes), endings
+    def _forget(self) -> None:
+        self._remembered, self._states = 0, _Memo(self._state)
+        self._may_follow = _Memo(lambda piece: _Memo(partial(self._is_encoding, second=piece)))
 
-    def _is_encoding(self, neighbours: tuple[str, str]) -> bool:
+    def _state(self, tail: str) -> tuple[_Memo, int, list[tuple]]:
+        """What the search needs to know of a text that ends in `tail`.
+
+        That is the state after each next character, how far back an unfinished piece can reach,
+        and the pieces that end here, each with its way back and its score or its predecessors.
+        """
+        suffixes = [tail[start:] for start in range(len(tail) + 1)]
+        pieces = [suffix for suffix in suffixes if suffix in self._scores or len(suffix) == 1]
+        begun = next(suffix for suffix in suffixes if suffix in self._prefixes)
+        self._remembered += 1
+        if tail not in (begun, *pieces):
+            return self._states[tail[1:]]
+        if self._by_merges:
+            merits = [self._may_follow[piece] for piece in pieces]
+        else:
+            merits = [self._scores.get(piece, self._unknown_score) for piece in pieces]
+        endings = [(piece, -len(piece), merit) for piece, merit in zip(pieces, merits)]
+        return _Memo(lambda character: self._states[begun + character]), len(begun), endings
+
+    def _is_encoding(self, first: str, second: str) -> bool:
         """Whether merging the characters of two pieces, best pair first, ends in these two."""
-        parts, scores = list("".join(neighbours)), self._scores
+        self._remembered += 1
+        parts, scores = list(first + second), self._scores
         while len(parts) > 1:
             ranks = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
             if (best := max(ranks)) == -math.inf:
                 break
             place = ranks.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == [piece for piece in neighbours if piece]
+        return parts == ([first, second] if first else [second])
 
 
 class PieceModel:
@@ -164,6 +182,7 @@ class PieceModel:
         self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         self._search = StreamingViterbi(scores, by_merges=not self._is_unigram())
+        self._packed_pieces = _Memo(self._packed_piece)
         self._packed_words = _Memo(self._packed_ids)
 
     def __reduce__(self) -> tuple:
@@ -176,14 +195,13 @@ class PieceModel:
         through a word is remembered for its next use.
         """
         text = self._library.normalize(text)
-        if self._spans_words:
-            return np.frombuffer(self._packed_ids(text), np.int32)
-        packed, start = bytearray(), 0
-        while start < len(text):
-            end = WORD_END.search(text, start + SPAN_CHARACTERS).end()
-            packed += b"".join(map(self._packed_words.__getitem__, WORD.findall(text, start, end)))
-            start = end
-        return np.frombuffer(packed, np.int32)
+        spans = [[text]] if self._spans_words else _words_in_spans(text)
+        packed = (b"".join(map(self._packed_words.__getitem__, words)) for words in spans)
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        if self._byte_ids:
+            return ids
+        # Without pieces for bytes, a whole run of unknown characters is one unknown piece.
+        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
     def decode(self, ids: np.ndarray) -> str | None:
         """The text of some ids, with U+FFFD for each stray byte; None if an id is unknown."""
@@ -199,15 +217,13 @@ class PieceModel:
             return STRAY_BYTE.sub("�", spelled.decode(errors="surrogateescape"))
 
     def _packed_ids(self, text: str) -> bytes:
-        ids = array("i")
-        for known, pieces in groupby(self._search.pieces(text), self._ids.__contains__):
-            if known:
-                ids.extend(map(self._ids.__getitem__, pieces))
-            elif self._byte_ids:
-                ids.extend(map(self._byte_ids.__getitem__, "".join(pieces).encode()))
-            else:
-                ids.append(self._unknown_id)
-        return ids.tobytes()
+        pieces = chain.from_iterable(self._search.commits(text))
+        return b"".join(map(self._packed_pieces.__getitem__, pieces))
+
+    def _packed_piece(self, piece: str) -> bytes:
+        if piece in self._ids or not self._byte_ids:
+            return array("i", [self._ids.get(piece, self._unknown_id)]).tobytes()
+        return array("i", map(self._byte_ids.get, piece.encode())).tobytes()
 
     def _is_unigram(self) -> bool:
         """The library does not tell a model's type, but only unigram models rank alternatives."""
@@ -219,21 +235,33 @@ class PieceModel:
 
 
 class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
+    """The results of a function for short keys.
+
+    When it is full, the newer half goes: frequent keys tend to have come early.
+    """
 
     def __init__(self, function: Callable) -> None:
         super().__init__()
         self._function = function
 
-    def __missing__(self, key: str | tuple) -> object:
+    def __missing__(self, key: str) -> object:
         value = self._function(key)
         if len(key) <= MEMO_KEY_LENGTH:
             if len(self) >= MEMO_ENTRIES:
-                self.clear()
+                for _ in range(MEMO_ENTRIES // 2):
+                    self.popitem()
             self[key] = value
         return value
 
 
+def _words_in_spans(text: str) -> Iterator[list[str]]:
+    start = 0
+    while start < len(text):
+        end = WORD_END.search(text, start + SPAN_CHARACTERS).end()
+        yield WORD.findall(text, start, end)
+        start = end
+
+
 def _encode(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sliced(batches):
         pieces, texts = model.value, batch["text"].fill_null("").to_pylist()

@@ -10,15 +10,18 @@ touch its end. If the right chunk's scan starts a word where the left chunk's do
 are the same from there on. That is confirmed on the following words, which must have the same
 offsets and ids in both chunks, and keep a margin from both cuts. If the overlap holds no such
 words, it is doubled until it does, or until the left chunk reaches the end of the text.
+
+A text that fits in one chunk has nothing to splice and needs no offsets.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +36,14 @@ from coursecast.llm.frames import share, texts_of
 
 CONFIRMING_WORDS = 3
 MIN_MARGIN = 8
+WORDS_PER_CALL = 256
+
+# Neighbours that would be encoded differently if the white space between them did not part them.
+PROBE_WORDS = ("in", "to", "'", "s", "1", "2", ".", ".", "", "E", "\u0301", "日", "本")
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 8192, overlap_chars: int = 128
+    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384, overlap_chars: int = 128
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes` of UTF-8, `n_tokens`, `n_chunks` and `n_widenings`.
 
@@ -101,12 +108,24 @@ class ChunkedCounter:
         # A special string that a cut divides reads as ordinary words, so the margin covers it.
         specials = tokenizer.get_added_tokens_decoder().values()
         self._margin = max([MIN_MARGIN, *(len(token.content) for token in specials)])
+        self._drops_white_space = self._counts_words_apart(token.content for token in specials)
+
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        """The `Tally` of each text, as the rows of a matrix.
+
+        If the tokenizer drops white space, texts of one chunk share the encoding of equal words.
+        """
+        tallies = np.tile([0, 1, 0], (len(texts), 1))
+        shared = (pc.utf8_length(texts).to_numpy() <= self._chunk) & self._drops_white_space
+        words = arrays.Words.of(texts.filter(shared))
+        sizes = self._sizes(words.vocabulary.to_numpy(zero_copy_only=False))
+        tallies[shared, 0] = np.diff(arrays.offsets(sizes[words.codes])[words.starts])
+        for row in np.flatnonzero(~shared):
+            tallies[row] = self.count(texts[row].as_py())
+        return tallies
 
     def count(self, text: str) -> Tally:
         """Count the tokens that encoding the text in one piece would give."""
-        if len(text) <= self._chunk:
-            [only] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            return Tally(len(only), 1, 0)
         encode = partial(_Chunk, self._tokenizer, text)
         left, before_left, chunks, widenings = encode(0, self._chunk), 0, 1, 0
         while left.end < len(text):
@@ -127,12 +146,26 @@ class ChunkedCounter:
         ours, theirs = left.word_runs(*safe), right.word_runs(*safe)
         return next(((token, theirs[run]) for run, token in ours.items() if run in theirs), None)
 
+    def _sizes(self, texts: Iterable[str]) -> np.ndarray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, batched(texts, WORDS_PER_CALL)))
+        return np.fromiter(map(len, encodings), np.int64)
+
+    def _counts_words_apart(self, specials: Iterable[str]) -> bool:
+        """Whether ASCII white space gives no token itself, and changes none beside it."""
+
+        def ids(text: str) -> list[int]:
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+        texts = (blank.join(["", *PROBE_WORDS, *specials, ""]) for blank in string.whitespace)
+        return all(ids(text) == [*chain(*map(ids, text.split()))] for text in texts)
+
 
 def _count(batches: Iterator[pa.RecordBatch], counter: Broadcast) -> Iterator[pa.RecordBatch]:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     for batch in arrays.sliced(batches):
         texts = batch["text"].fill_null("")
-        tallies = np.array([counter.value.count(text) for text in texts.to_pylist()])
+        tallies = counter.value.count_all(texts)
         sizes = {"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(texts).cast(pa.int64())}
         yield pa.record_batch(sizes | dict(zip(Tally._fields, tallies.T)))
