@@ -21,20 +21,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.llm.frames import (
-    broadcast_if_it_fits,
-    materialize,
-    one_per_id,
-    prefixed,
-    texts_of,
-    valid_text,
-)
+from coursecast.llm.frames import broadcast_if_it_fits, busy_cores, materialize, one_per_id
 
 LINE = ["doc_id", "line_no"]
+OTHER_BLANKS = "\t\v\f\r"
 
 # A token is one number that sorts by rarity: a frequency class above the bits of its hash.
 HASH_BITS = 56
@@ -47,6 +42,9 @@ CROWDED_COUNT = 2**14
 # A line posts one more token for every so many that it has, and must then share one more.
 TOKENS_PER_EXTRA = 64
 
+# Beyond so many tokens, a line's bitmap has 128 bits instead of 64.
+NARROW_BITMAP_TOKENS = 64
+
 # Each wave offers about this many times more lines of a token than the waves before it.
 WAVE_GROWTH = 16
 
@@ -87,137 +85,156 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_cells: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     docs = one_per_id(docs)
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    texts = busy_cores(docs.select(doc_id, text).where("doc_id IS NOT NULL"))
     kept = _kept_lines(texts, Fraction(threshold).limit_denominator(10_000), rarity_cells)
     kept = materialize(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
 
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"))
+    rows = docs.select(F.struct("*").alias("document"), doc_id)
     rows = rows.join(broadcast_if_it_fits(kept), "doc_id", "left")
-    rows = rows.withColumn("text", F.col("document.text"))
+    rows = rows.withColumn("text", F.col("document.text").cast("string"))
     # As a generator, the split is done once for a row and not again for each of its uses.
-    rows = rows.withColumn("lines", F.explode(F.array(F.split(valid_text(), "\n"))))
-    blank = F.transform("lines", lambda line, number: F.when(~line.rlike(r"\S"), number))
+    rows = rows.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    blank = F.transform("lines", lambda line, number: F.when(~_has_words(line), number))
     rows = rows.withColumn("blank", F.array_compact(blank))
 
     kept, has_id = F.coalesce("kept", F.array()), F.isnotnull("doc_id")
     left = F.transform(F.sort_array(F.concat(kept, "blank")), lambda i: F.col("lines")[i])
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("long")
-    has_words = F.isnotnull("text") & valid_text().rlike(r"\S")
     return rows.select(
         "document",
         "doc_id",
-        F.when(has_id, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text"),
+        F.when(has_id, F.array_join(left, "\n")).otherwise(text).alias("text"),
         n_lines.alias("n_lines"),
         F.when(has_id, n_lines - F.size(kept)).otherwise(0).alias("n_removed"),
-        (has_id & F.isnull("kept") & has_words).alias("emptied"),
+        (has_id & F.isnull("kept") & text.isNotNull() & _has_words(text)).alias("emptied"),
     )
 
 
 def _kept_lines(texts: DataFrame, threshold: Fraction, rarity_cells: int) -> DataFrame:
     """The lines with tokens that match no earlier line."""
-    spaced = reduce(
-        lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\v\f\r", F.lower("text")
-    )
-    lines = texts.select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     firsts = materialize(_first_of_each_set(lines, rarity_cells, threshold))
     postings = materialize(_postings_with_partners(firsts, threshold))
     suspects = broadcast_if_it_fits(materialize(postings.select(LINE).distinct()))
-    suspect_lines = materialize(lines.join(suspects, LINE, "left_semi"))
-    removed = _later_matches(postings, suspect_lines, threshold)
+    suspect_lines = lines.join(suspects, LINE, "left_semi").withColumn("line", _normalised("line"))
+    removed = _later_matches(postings, materialize(suspect_lines), threshold)
     return firsts.select(LINE).join(removed, LINE, "left_anti")
 
 
-def _words(line: str) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+def _has_words(text: Column) -> Column:
+    return F.ltrim(text, F.lit(f" \n{OTHER_BLANKS}")) != ""
+
+
+def _normalised(line: str) -> Column:
+    """The line in lower case, with no white space but spaces. Few lines need the pattern."""
+    needs_it = reduce(or_, (F.col(line).contains(blank) for blank in OTHER_BLANKS))
+    spaced = F.when(needs_it, F.regexp_replace(line, f"[{OTHER_BLANKS}]", " "))
+    return F.lower(spaced.otherwise(F.col(line)))
+
+
+def _words(normalised: Column | str) -> Column:
+    return F.array_remove(F.split(normalised, " "), "")
+
+
+def _cell(word: Column, cells: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(cells))
 
 
 def _rarity(lines: DataFrame, cells: int) -> Column:
     """An array with the frequency class of each cell, counted over all lines."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    uses = words.select(F.pmod(F.xxhash64("word"), F.lit(cells)).alias("cell"))
-    counts = uses.union(lines.sparkSession.range(cells)).groupBy("cell").count()
+    words = lines.select(F.explode(F.split(_normalised("line"), " ")).alias("word"))
+    uses = words.select(_cell(F.col("word"), cells).alias("cell"))
+    every_cell = lines.sparkSession.range(cells).selectExpr("int(id)")
+    counts = uses.union(every_cell).groupBy("cell").count()
     rank = F.least(F.floor(F.log2("count") * CLASSES_PER_DOUBLING), F.lit(TOP_CLASS))
-    in_order = F.sort_array(F.collect_list(F.col("cell") * (TOP_CLASS + 1) + rank))
+    in_order = F.sort_array(F.collect_list(F.col("cell").cast("long") * (TOP_CLASS + 1) + rank))
     classes = F.transform(in_order, lambda entry: (entry % (TOP_CLASS + 1)).cast("tinyint"))
     return materialize(counts.agg(classes.alias("classes"))).scalar()
 
 
 def _first_of_each_set(lines: DataFrame, cells: int, threshold: Fraction) -> DataFrame:
-    """The first line of every distinct token set, with the set's size, prefix and bitmaps."""
+    """The first line of every distinct token set, with the set's size, prefix and bitmap.
 
-    def token(hashed: Column) -> Column:
-        rank = F.col("rarity")[F.pmod(hashed, F.lit(cells)).cast("int")].cast("long")
-        return F.shiftleft(rank, HASH_BITS) + F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+    Each token flips one of 128 bits. `bits` holds the two halves folded onto each other, and
+    `upper_bits`, for a long line, one of the halves.
+    """
+
+    def token(word: Column) -> Column:
+        rank = F.coalesce(F.col("rarity")[_cell(word, cells)].cast("long"), F.lit(0).cast("long"))
+        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
+        return F.shiftleft(rank, HASH_BITS).bitwiseOR(hashed)
 
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    sets = lines.where(F.trim("line") != "").withColumn("rarity", _rarity(lines, cells))
-    sets = sets.select(*LINE, F.sort_array(F.transform(hashes, token)).alias("tokens"))
+    tokens = F.sort_array(F.array_distinct(F.transform(_words(_normalised("line")), token)))
+    sets = lines.where(_has_words(F.col("line"))).withColumn("rarity", _rarity(lines, cells))
+    sets = sets.select(*LINE, tokens.alias("tokens"))
 
     size = F.size("tokens").cast("long")
     least_overlap = F.ceil(size * threshold.numerator / threshold.denominator)
     prefix = F.slice("tokens", 1, (size - least_overlap + 1 + _extra(size, threshold)).cast("int"))
+    flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
+    bits, upper_bits = (F.expr(flipped.format(bit)) for bit in ("1L", "shiftright(token, 6) & 1"))
     line = F.struct(
         *LINE,
         size.alias("size"),
-        _bitmap(0).alias("low_bits"),
-        _bitmap(64).alias("high_bits"),
+        bits.alias("bits"),
+        F.when(size > NARROW_BITMAP_TOKENS, upper_bits).alias("upper_bits"),
         prefix.alias("prefix"),
     )
     described = sets.select(
         F.xxhash64("tokens").alias("digest"),
-        F.xxhash64(size, "tokens").alias("second_digest"),
+        F.hash("tokens").alias("second_digest"),
         line.alias("line"),
     )
     firsts = described.groupBy("digest", "second_digest").agg(F.min("line").alias("line"))
     return firsts.select("line.*")
 
 
-def _bitmap(half: int) -> Column:
-    """One half of 128 bits, of which each token flips one."""
-    flip = f"IF(token & 64 = {half}, bits ^ shiftleft(1L, int(token & 63)), bits)"
-    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flip})")
-
-
 def _extra(size: Column, threshold: Fraction) -> Column:
     """How many more prefix tokens a line has. It is fewer than any match of it shares."""
     return F.floor(size / max(TOKENS_PER_EXTRA, math.ceil(2 / threshold)))
 
 
-def _reaches(overlap: Column, threshold: Fraction) -> Column:
-    """Whether two lines that share `overlap` tokens match, in whole numbers."""
-    sizes = F.col("size") + F.col("other_size")
+def _reaches(twice_overlap: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two lines match, in whole numbers, from their overlap and their summed sizes."""
     weight = threshold.numerator + threshold.denominator
-    return overlap.cast("long") * weight >= sizes * threshold.numerator
+    return twice_overlap * weight >= sizes * (2 * threshold.numerator)
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """The filters on two postings of one token. `rest` counts a line's tokens from that one on."""
-    smaller = F.least("size", "other_size")
-    ahead = F.least("rest", "other_rest") + _extra(smaller, threshold)
+    """The filters on `this` and an `other` posting. `rest` counts the tokens from theirs on."""
+    sizes, smaller = F.expr("this.size + other.size"), F.least("this.size", "other.size")
+    ahead = F.least("this.rest", "other.rest") + _extra(smaller, threshold)
     # Every bit that differs was flipped by a token that only one of the lines has.
-    differing = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
+    folded, upper = "this.bits ^ other.bits", "nvl(this.upper_bits ^ other.upper_bits, 0)"
+    unfolded = F.expr(f"bit_count({folded} ^ {upper}) + bit_count({upper})")
     return (
-        (F.col("token") == F.col("other_token"))
-        & _reaches(F.expr(f"(size + other_size - ({differing})) div 2"), threshold)
-        & _reaches(smaller, threshold)
-        & _reaches(ahead, threshold)
+        F.expr("this.token = other.token")
+        & _reaches(sizes - F.expr(f"bit_count({folded})"), sizes, threshold)
+        & _reaches(2 * smaller, sizes, threshold)
+        & _reaches(2 * ahead, sizes, threshold)
+        & _reaches(sizes - unfolded, sizes, threshold)
     )
 
 
 def _postings_with_partners(firsts: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix postings, less those that pass the filters with no other line.
 
-    A semi-join finds those without forming pairs. It would hold all lines of a token in one
-    task, so the postings of crowded tokens are passed on untested.
+    A semi-join finds those without forming pairs, and its two sides share one shuffle. It would
+    hold all lines of a token in one task, so the postings of crowded tokens pass untested.
     """
-    postings = firsts.select("*", F.posexplode("prefix").alias("place", "token"))
-    postings = postings.withColumn("rest", F.expr("size - place")).drop("prefix", "place")
+
+    def postings(lines: DataFrame) -> DataFrame:
+        posted = lines.select("*", F.posexplode("prefix").alias("place", "token"))
+        return posted.withColumn("rest", F.expr("size - place")).drop("prefix", "place")
+
     crowded = int(math.log2(CROWDED_COUNT) * CLASSES_PER_DOUBLING) << HASH_BITS
-    rare = postings.where(F.col("token") < crowded)
-    other_line = F.expr("doc_id != other_doc_id OR line_no != other_line_no")
-    others = prefixed(rare, "other_").hint("merge")
-    paired = rare.join(others, _may_match(threshold) & other_line, "left_semi")
-    return paired.union(postings.where(F.col("token") >= crowded))
+    rare = postings(firsts).where(F.col("token") < crowded)
+    other_line = F.expr("this.doc_id != other.doc_id OR this.line_no != other.line_no")
+    others = rare.alias("other").hint("merge")
+    paired = rare.alias("this").join(others, _may_match(threshold) & other_line, "left_semi")
+    untested = postings(firsts.where(F.array_max("prefix") >= crowded))
+    return paired.union(untested.where(F.col("token") >= crowded))
 
 
 def _later_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -246,18 +263,25 @@ def _later_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -
 def _candidate_pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a line and an earlier one that pass the filters on enough prefix tokens."""
     comes_later = F.expr(
-        "doc_id > other_doc_id OR doc_id = other_doc_id AND line_no > other_line_no"
+        "this.doc_id > other.doc_id OR this.doc_id = other.doc_id AND this.line_no > other.line_no"
+    )
+    met = later.alias("this").join(earlier.alias("other"), _may_match(threshold) & comes_later)
+    pairs = met.groupBy(
+        "this.doc_id",
+        "this.line_no",
+        F.col("other.doc_id").alias("other_doc_id"),
+        F.col("other.line_no").alias("other_line_no"),
+        F.expr("this.size + other.size AS sizes"),
+        _extra(F.least("this.size", "other.size"), threshold).alias("extra"),
     )
-    met = later.join(prefixed(earlier, "other_"), _may_match(threshold) & comes_later)
-    pairs = met.groupBy(*LINE, "size", "other_doc_id", "other_line_no", "other_size").count()
-    return pairs.where(F.col("count") > _extra(F.least("size", "other_size"), threshold))
+    return pairs.count().where("count > extra")
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The later lines of the pairs whose words reach the threshold."""
     # Near copies compress so well that their stored size says nothing about a broadcast.
     lines = lines.hint("merge")
-    others = prefixed(lines, "other_")
+    others = lines.toDF("other_doc_id", "other_line_no", "other_line")
     both = pairs.join(lines, LINE).join(others, ["other_doc_id", "other_line_no"])
-    overlap = F.size(F.array_intersect(_words("line"), _words("other_line")))
-    return both.where(_reaches(overlap, threshold)).select(LINE).distinct()
+    overlap = F.size(F.array_intersect(_words("line"), _words("other_line"))).cast("long")
+    return both.where(_reaches(2 * overlap, F.col("sizes"), threshold)).select(LINE).distinct()
