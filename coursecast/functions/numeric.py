@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coursecast.functions.names import quoted
+
 
 def round_even(value: Column, digits: int) -> Column:
     """Round as NumPy does: scale the double, take the nearest even on a tie, scale back.
@@ -39,7 +41,7 @@ def varies(value: Column | str) -> Column:
 
 def null_cells(columns: Iterable[str]) -> Column:
     """How many of these columns are null in a row."""
-    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in columns))
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
 
 
 def grid_value(low: Column, high: Column, point_no: Column, points: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.numeric import cents
 from coursecast.operators import sales
-from coursecast.operators.joins import lookup
+from coursecast.operators.joins import HotKeys, lookup
 
 
 def fill_unsold(courses: DataFrame) -> DataFrame:
@@ -32,10 +32,13 @@ def with_sales_and_teacher_id(courses: DataFrame, transactions: DataFrame) -> Da
     return fill_unsold(courses.join(sold, "course_id", "left"))
 
 
-def with_teacher(courses: DataFrame, teachers: DataFrame) -> DataFrame:
+def with_teacher(
+    courses: DataFrame, teachers: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
     """Append the details of each row's `teacher_id`; they are null for an unknown teacher."""
     details = [name for name in teachers.columns if name != "teacher_id"]
-    return lookup(courses, teachers, "teacher_id").select(*courses.columns, *details)
+    joined = lookup(courses, teachers, "teacher_id", key_source=key_source)
+    return joined.select(*courses.columns, *details)
 
 
 def taught_courses(courses: DataFrame, transactions: DataFrame, teachers: DataFrame) -> DataFrame:
@@ -59,10 +62,11 @@ def master_transactions(
     """
     users = users.withColumnsRenamed({"age": "age_user", "gender": "gender_user"})
     teachers = teachers.withColumnsRenamed({"age": "age_trans", "gender": "gender_trans"})
+    hot = HotKeys(transactions, "user_id", "teacher_id", "course_id")
     # Each join may shuffle the rows so far, so the narrowest table goes first.
-    widened = lookup(transactions, users, "user_id", key_source=transactions, unique=False)
-    widened = lookup(widened, teachers, "teacher_id", key_source=transactions)
-    widened = lookup(widened, courses, "course_id", key_source=transactions)
+    widened = lookup(transactions, users, "user_id", key_source=hot, unique=False)
+    widened = lookup(widened, teachers, "teacher_id", key_source=hot)
+    widened = lookup(widened, courses, "course_id", key_source=hot)
     columns = (name for table in (transactions, courses, teachers, users) for name in table.columns)
     return widened.select(*dict.fromkeys(columns))
 

@@ -14,7 +14,7 @@ from coursecast.functions.numeric import cents
 from coursecast.operators.joins import lookup
 from coursecast.operators.ordering import with_rank
 from coursecast.operators.sales import sales_measures
-from coursecast.operators.sizing import stage_if_large
+from coursecast.operators.sizing import stage_if_derived
 
 # The benchmarks assumed for a category that the catalog does not have.
 DEFAULT_BENCHMARKS = {
@@ -63,14 +63,14 @@ def category_benchmarks(sold: DataFrame, names: tuple[str, ...] = BENCHMARKS) ->
 def with_category_benchmarks(sold: DataFrame, benchmarks: DataFrame | None = None) -> DataFrame:
     """Every course with its category's benchmarks, by default taken over these same courses."""
     if benchmarks is None:
-        sold = stage_if_large(sold)
+        sold = stage_if_derived(sold)
         benchmarks = category_benchmarks(sold)
-    return lookup(sold, stage_if_large(benchmarks), "course_category", key_source=sold)
+    return lookup(sold, stage_if_derived(benchmarks), "course_category", key_source=sold)
 
 
 def lookup_benchmarks(rows: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Rows with their category's benchmarks, or the defaults where `known_category` is false."""
-    known = stage_if_large(benchmarks).withColumn("known_category", F.lit(True))
+    known = stage_if_derived(benchmarks).withColumn("known_category", F.lit(True))
     unknown = F.isnull("known_category")
     filled = {
         name: F.when(unknown, default).otherwise(F.col(name))

@@ -32,9 +32,14 @@ def unmatched_ids(transactions: DataFrame, owners: Mapping[str, DataFrame]) -> D
 
 def repeated_transactions(transactions: DataFrame) -> DataFrame:
     """Transaction ids with several rows: how many versions differ, and how many are copies."""
+    names = [
+        name if name in ("transaction_id", "amount") else f"c{number}"
+        for number, name in enumerate(transactions.columns)
+    ]
     versions = (
-        transactions.where("transaction_id IS NOT NULL")
-        .groupBy(transactions.columns)
+        transactions.toDF(*names)
+        .where("transaction_id IS NOT NULL")
+        .groupBy(names)
         .agg(F.count("*").alias("copies"))
     )
     copies = F.col("copies")

@@ -2,54 +2,93 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coursecast.operators.sizing import can_broadcast, input_bytes, shuffle_partitions, stage
+from coursecast.session import ensure_checkpoint_dir
+from coursecast.sources.tables import local_table
 
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 PIECE_SHARE = 0.25
 
+# The frequent-items sketch follows this many keys per piece, up to the most that Spark allows.
+TRACKED_PER_PIECE = 32
+MAX_TRACKED = 1_000_000
+
 # Broadcasting a batch pays off against a history this many times its size.
 SIFT_RATIO = 8
 
 
+class HotKeys:
+    """The frequent values of some key columns, found in one pass when they are first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows, self._keys = rows, keys
+        self._all_pieces = min(math.ceil(shuffle_partitions(rows) / PIECE_SHARE), MAX_TRACKED)
+
+    def pieces(self, key: str) -> DataFrame:
+        """The keys too frequent for one task, with the number of `pieces` that each needs.
+
+        Shares add up to 1, so there are fewer such keys than shuffle partitions / `PIECE_SHARE`.
+        The counts are estimates, which can unbalance the pieces a little but not change a join.
+        """
+        piece_rows = max(self._summary["row_count"] / self._all_pieces, 1.0)
+        hot = [
+            (value, math.ceil(count / piece_rows))
+            for value, count in self._summary[key]
+            if value is not None and count > piece_rows
+        ]
+        schema = f"{key} {dict(self._rows.dtypes)[key]}, pieces int"
+        return F.broadcast(local_table(self._rows.sparkSession, hot, schema))
+
+    @cached_property
+    def _summary(self) -> Row:
+        tracked = min(TRACKED_PER_PIECE * self._all_pieces, MAX_TRACKED)
+        tops = (f"approx_top_k({key}, {self._all_pieces}, {tracked}) {key}" for key in self._keys)
+        return self._rows.selectExpr("count(*) AS row_count", *tops).first()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
     how: Literal["left", "inner"] = "left",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | HotKeys | None = None,
     unique: bool = True,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed or null, to a stored `table`.
 
-    A table that fits in memory is broadcast. Otherwise the rows of each frequent key are cut
-    into pieces for several tasks, and that key's part of the table is copied to all of them.
-    Unless the table's keys are `unique`, its own frequent keys are cut up in the same way.
+    A table that is measured to fit in memory is broadcast, and no other. Otherwise the rows of
+    each frequent key are cut into pieces for several tasks, and that key's part of the table is
+    copied to all of them. Unless the table's keys are `unique`, its own frequent keys are cut up
+    in the same way.
 
-    Frequent keys are counted in `key_source`, a stored table with the same keys as `rows`.
-    Without one, `rows` is staged so that it is computed only once.
+    Frequent keys are counted in `key_source`, a stored table with the same keys as `rows`, or
+    its `HotKeys`. Without one, `rows` is staged so that it is computed only once.
     """
+    if key_source is None:
+        ensure_checkpoint_dir(rows.sparkSession)
     if can_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if key_source is None:
         rows = key_source = stage(rows)
     columns = [key, *(name for name in (*rows.columns, *table.columns) if name != key)]
 
-    hot = _hot_keys(key_source, key)
+    hot = (key_source if isinstance(key_source, HotKeys) else HotKeys(key_source, key)).pieces(key)
     left, right = _cut(rows, hot, "piece"), _copy(table, hot, "piece")
     if unique:
-        return left.join(right, [key, "piece"], how).select(columns)
+        return left.join(right.hint("merge"), [key, "piece"], how).select(columns)
 
-    hot = _hot_keys(table, key)
+    hot = HotKeys(table, key).pieces(key)
     left = _copy(left, hot, "table_piece").join(hot, key, "left")
     right = _cut(right, hot, "table_piece").withColumn("matched", F.lit(True))
-    joined = left.join(right, [key, "piece", "table_piece"], how)
+    joined = left.join(right.hint("merge"), [key, "piece", "table_piece"], how)
     # A copied row has a match for certain, so a piece that is empty must not add a row of nulls.
     return joined.where("matched OR pieces IS NULL").select(columns)
 
@@ -74,18 +113,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys too frequent for one task, with the number of pieces that each needs.
-
-    Shares add up to 1, so there are fewer such keys than shuffle partitions / `PIECE_SHARE`.
-    """
-    all_pieces = shuffle_partitions(rows) / PIECE_SHARE
-    piece_rows = max(rows.count() / all_pieces, 1.0)
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
-    pieces = F.ceil(F.col("count") / piece_rows).cast("int").alias("pieces")
-    return F.broadcast(stage(counts.select(key, pieces).where("pieces > 1")))
-
-
 def _cut(rows: DataFrame, hot: DataFrame, name: str) -> DataFrame:
     """Assign each row to one piece of its key. Null keys match nothing, so they go anywhere.
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursecast.functions.names import quoted, with_plain_names
 from coursecast.functions.numeric import null_cells, round_even, total
 from coursecast.operators.joins import union_all
 from coursecast.operators.ordering import cumulative_distribution, quartiles, with_rank
@@ -54,13 +55,14 @@ def quality_summary(tables: Tables) -> DataFrame:
             total(null_cells(table.columns) * copies).alias("missing_cells"),
             total(copies - 1).alias("duplicate_rows"),
         )
-        for name, table in tables.items()
+        for name, table in zip(tables, map(with_plain_names, tables.values()))
     )
 
 
 def preview(table: DataFrame, rows: int = 3) -> DataFrame:
     """A table's first rows in the order of its columns, so the same ones in every run."""
-    return table.orderBy([F.asc_nulls_last(name) for name in table.columns]).limit(rows)
+    sortable = (quoted(name) for name, kind in table.dtypes if "map<" not in kind)
+    return table.orderBy(*map(F.asc_nulls_last, sortable)).limit(rows)
 
 
 def column_profile(tables: Tables) -> DataFrame:
@@ -76,6 +78,23 @@ def column_profile(tables: Tables) -> DataFrame:
     )
 
 
+def column_audit(inputs: Tables, derived: Tables) -> DataFrame:
+    """Rows and missing values per column; for `inputs` also distinct values and repeated rows."""
+    profiles = _column_totals(inputs).join(
+        quality_summary(inputs).select("table_name", "duplicate_rows"), "table_name"
+    )
+    gaps = union_all(_null_counts(name, table) for name, table in derived.items())
+    return profiles.unionByName(gaps, allowMissingColumns=True).select(
+        "table_name",
+        "column_name",
+        "data_type",
+        "row_count",
+        F.col("null_count").alias("missing_count"),
+        "distinct_count",
+        "duplicate_rows",
+    )
+
+
 def control_totals(tables: Tables) -> DataFrame:
     """Counts and sums of every column, by which to reconcile a load with its origin."""
     return _column_totals(tables).drop("data_type")
@@ -83,7 +102,14 @@ def control_totals(tables: Tables) -> DataFrame:
 
 def numeric_cells(tables: Tables) -> DataFrame:
     """All cells of all-numeric tables, as rows of `column_no` and a double `value`."""
-    return union_all(_cells(tables, column, "double") for column in _columns(tables))
+
+
+    def stacked(table_name: str) -> DataFrame:
+        columns = [column for column in _columns(tables) if column.table == table_name]
+        cells = ", ".join(f"{column.number}, double({quoted(column.name)})" for column in columns)
+        return tables[table_name].selectExpr(f"stack({len(columns)}, {cells}) (column_no, value)")
+
+    return union_all(map(stacked, tables))
 
 
 def for_every_column(statistics: DataFrame, tables: Tables, *counts: str) -> DataFrame:
@@ -130,15 +156,11 @@ def value_counts(*tables: DataFrame) -> DataFrame:
 
 
 def _column_totals(tables: Tables) -> DataFrame:
-    """Rows, nulls, distinct values and, by type, the summed length or value of every column.
-
-    Columns of one type are stacked and counted together. That keeps the shuffled rows narrow,
-    where several `count_distinct` in one aggregate would pad each with all other columns.
-    """
+    """Rows, nulls, distinct values and, by type, the summed length or value of every column."""
     columns = _columns(tables)
     distinct_values = union_all(
-        _distinct_values(tables, [column for column in columns if column.kind == kind], kind)
-        for kind in sorted({column.kind for column in columns})
+        _distinct_values(table, [column for column in columns if column.table == name])
+        for name, table in tables.items()
     )
     totals = distinct_values.groupBy("column_no").agg(
         F.sum("copies").alias("row_count"),
@@ -155,29 +177,46 @@ def _column_totals(tables: Tables) -> DataFrame:
     )
 
 
-def _distinct_values(tables: Tables, columns: list[_Column], kind: str) -> DataFrame:
-    """One row per distinct value of columns of one type, reduced to what all types share."""
-    cells = union_all(_cells(tables, column, kind) for column in columns)
-    length = "length(value)" if kind == "string" else "0"
-    amount = "value" if kind == "double" else "0D"
+def _distinct_values(table: DataFrame, columns: list[_Column]) -> DataFrame:
+    """One row per column and distinct value, from one scan, reduced to what all types share.
+
+    The columns are stacked with one slot for each type. That keeps the shuffled rows narrow,
+    where several `count_distinct` in one aggregate would pad each with all other columns.
+    """
+    slots = {kind: f"slot_{i}" for i, kind in enumerate(sorted({c.kind for c in columns}))}
+    stacked = ", ".join(
+        f"{number}, " + ", ".join(quoted(name) if slot == kind else "NULL" for slot in slots)
+        for number, _, name, kind in columns
+    )
+    cells = table.selectExpr(f"stack({len(columns)}, {stacked})").toDF("column_no", *slots.values())
     return (
-        cells.groupBy("column_no", "value")
+        cells.groupBy(cells.columns)
         .agg(F.count("*").alias("copies"))
-        .selectExpr(
+        .select(
             "column_no",
             "copies",
-            "value IS NULL AS is_null",
-            f"{length} * copies AS length",
-            f"{amount} * copies AS amount",
+            (null_cells(slots.values()) == len(slots)).alias("is_null"),
+            F.expr(f"length({slots.get('string', 'NULL')}) * copies AS length"),
+            F.expr(f"{slots.get('double', '0D')} * copies AS amount"),
+        )
+    )
+
+
+def _null_counts(name: str, table: DataFrame) -> DataFrame:
+    """Rows and nulls of each of a table's columns, from one scan."""
+    per_column = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(quoted(column))).alias("null_count"),
         )
+        for column, kind in table.dtypes
     )
+    return table.select(F.inline(F.array(*per_column)))
 
 
 def _columns(tables: Tables) -> list[_Column]:
     listed = ((name, *column) for name, table in tables.items() for column in table.dtypes)
     return [_Column(number, *column) for number, column in enumerate(listed)]
-
-
-def _cells(tables: Tables, column: _Column, kind: str) -> DataFrame:
-    value = f"CAST(`{column.name}` AS {kind}) AS value"
-    return tables[column.table].selectExpr(f"{column.number} AS column_no", value)

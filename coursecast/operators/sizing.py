@@ -6,8 +6,13 @@ checked. With `spark.sql.autoBroadcastJoinThreshold` at -1, every table counts a
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from coursecast.functions.names import with_plain_names
 from coursecast.session import ensure_checkpoint_dir, new_folder
 
 # An uncompressed table may be broadcast up to this share of the smallest heap, and this size.
@@ -31,10 +36,9 @@ def can_broadcast(table: DataFrame) -> bool:
     """Whether every executor can hold a stored table.
 
     Sparing the transaction log a shuffle is worth more memory than Spark's threshold grants,
-    but not on the word of an estimate: a table that might fit is measured.
+    but not on the word of an estimate. A megabyte of Parquet can unpack to gigabytes, so every
+    table that might fit is measured.
     """
-    if is_small(table):
-        return True
     budget = _broadcast_budget(table.sparkSession)
     return _is_estimated_within(table, budget) and _uncompressed_bytes(table) <= budget
 
@@ -52,9 +56,26 @@ def stage(table: DataFrame) -> DataFrame:
 
 def stage_if_large(table: DataFrame) -> DataFrame:
     """`stage` a table, unless it comes from so little data that computing it again is cheaper."""
+    ensure_checkpoint_dir(table.sparkSession)
     return table if is_small(table) else stage(table)
 
 
+def stage_if_derived(table: DataFrame) -> DataFrame:
+    """`stage` a table that takes an aggregation or a join to compute."""
+    plan = table._jdf.queryExecution().analyzed().toString()
+    return stage(table) if re.search(r"^\W*(Aggregate|Join) ", plan, re.MULTILINE) else table
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table for the actions of a block. Unlike `stage`, this leaves no files behind."""
+    table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Like `stage`, but with the partitions and the order of their rows kept as they are."""
     ensure_checkpoint_dir(table.sparkSession)
@@ -98,13 +119,16 @@ def _is_estimated_within(table: DataFrame, limit: float) -> bool:
 
 def _uncompressed_bytes(table: DataFrame) -> int:
     """Sixteen bytes for each cell, and the length of whatever has no fixed width."""
+    table = with_plain_names(table)
     lengths = (
-        f"coalesce(octet_length(string(`{name}`)), 0)"
+        f"coalesce(octet_length(string({name})), 0)"
         for name, kind in table.dtypes
         if kind not in ("bigint", "int", "double", "date", "boolean")
     )
     row_bytes = " + ".join([f"{16 * len(table.columns)}L", *lengths])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    # One task sums a small table sooner than a shuffle could be set up.
+    table = table.coalesce(1) if is_small(table) else table
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursecast.functions.names import with_plain_names
 from coursecast.operators.joins import union_all
 from coursecast.operators.ordering import QUARTILES
 from coursecast.operators.quality import Tables, for_every_column, numeric_cells
@@ -94,10 +95,12 @@ def approx_unique_users(courses: DataFrame, transactions: DataFrame) -> DataFram
 def _column_sketches(table: DataFrame, first_number: int) -> DataFrame:
     """Partial counts and sketches of a table's columns, numbered on from `first_number`."""
     # Cells are hashed first, because the sketch takes no dates or doubles and skips empty text.
-    hashes = (f"if(`{c}` IS NULL, NULL, xxhash64(`{c}`)) AS `{c}`" for c in table.columns)
+    table = with_plain_names(table)
+    cells = {name: f"string({name})" if "map<" in kind else name for name, kind in table.dtypes}
+    hashes = (f"if({name} IS NULL, NULL, xxhash64({cells[name]})) AS {name}" for name in cells)
     columns = ", ".join(
-        f"""struct({number} AS column_no, count(*) AS cells, count(`{name}`) AS filled,
-            hll_sketch_agg(`{name}`, {DISTINCT_SKETCH_BITS}) AS sketch)"""
+        f"""struct({number} AS column_no, count(*) AS cells, count({name}) AS filled,
+            hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS}) AS sketch)"""
         for number, name in enumerate(table.columns, first_number)
     )
     groups = table.selectExpr(*hashes).groupBy(_merge_group())

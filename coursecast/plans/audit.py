@@ -12,7 +12,7 @@ from coursecast.operators.joins import union_all
 from coursecast.operators.quality import Tables
 from coursecast.sources.schemas import CATALOG_TABLES, COURSES, TEACHERS, TRANSACTIONS
 from coursecast.sources.store import publish
-from coursecast.sources.tables import load_named_tables, load_table, load_tables
+from coursecast.sources.tables import load_as_delivered, load_named_tables, load_tables
 
 DESCRIBED_COLUMNS = {
     COURSES.name: ("course_price", "course_duration", "course_rating"),
@@ -27,12 +27,12 @@ COUNTED_COLUMNS = {
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and missing cells of the four input tables: a first look with no shuffle."""
-    return quality.table_shapes(load_named_tables(spark, data_dir, *CATALOG_TABLES))
+    return quality.table_shapes(load_as_delivered(spark, data_dir, *CATALOG_TABLES))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, missing cells and duplicate rows of the four input tables."""
-    return quality.quality_summary(load_named_tables(spark, data_dir, *CATALOG_TABLES))
+    return quality.quality_summary(load_as_delivered(spark, data_dir, *CATALOG_TABLES))
 
 
 def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,13 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")
     return union_all(
         quality.preview(table).select(F.lit(name).alias("table_name"), as_json)
-        for name, table in load_named_tables(spark, data_dir, *CATALOG_TABLES).items()
+        for name, table in load_as_delivered(spark, data_dir, *CATALOG_TABLES).items()
     )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values and distinct values of every input column."""
-    return quality.column_profile(load_named_tables(spark, data_dir, *CATALOG_TABLES))
+    return quality.column_profile(load_as_delivered(spark, data_dir, *CATALOG_TABLES))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,13 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction ids that occur more than once, and so inflate the sales."""
-    return integrity.repeated_transactions(load_table(spark, data_dir, TRANSACTIONS))
+    (transactions,) = load_as_delivered(spark, data_dir, TRANSACTIONS).values()
+    return integrity.repeated_transactions(transactions)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values of every input column, with an estimate of its distinct values."""
-    return sketches.approx_column_profile(load_named_tables(spark, data_dir, *CATALOG_TABLES))
+    return sketches.approx_column_profile(load_as_delivered(spark, data_dir, *CATALOG_TABLES))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def data_quality_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write previews and profiles of the input tables; return missing cells and duplicates."""
-    tables = load_named_tables(spark, data_dir, *CATALOG_TABLES)
+    tables = load_as_delivered(spark, data_dir, *CATALOG_TABLES)
     return publish(spark, output_dir, audit_tables(tables))["quality_summary"]
 
 

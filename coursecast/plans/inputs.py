@@ -15,9 +15,11 @@ def load_sold_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.with_sales(*load_tables(spark, data_dir, COURSES, TRANSACTIONS))
 
 
-def load_taught_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every course with its enrollments, revenue and main teacher."""
-    return catalog.taught_courses(*load_tables(spark, data_dir, COURSES, TRANSACTIONS, TEACHERS))
+def load_taught_courses(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """Every course with its sales, and these `details` of its main teacher or else all of them."""
+    *tables, teachers = load_tables(spark, data_dir, COURSES, TRANSACTIONS, TEACHERS)
+    needed = teachers.select("teacher_id", *details) if details else teachers
+    return catalog.taught_courses(*tables, needed)
 
 
 def load_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.operators import catalog, categories, instructors, quality, sales
+from coursecast.operators import catalog, categories, instructors, merging, quality, sales
 from coursecast.operators.sizing import stage
 from coursecast.plans.inputs import load_sold_courses, load_taught_courses
 from coursecast.sources.schemas import CATALOG_TABLES, COURSES, TEACHERS, TRANSACTIONS, USERS
 from coursecast.sources.store import Draft, output_store
-from coursecast.sources.tables import load_table, load_tables
+from coursecast.sources.tables import load_as_delivered, load_table, load_tables
 
 
 def master_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction, widened with its course, its teacher and its buyer."""
-    return catalog.master_transactions(*load_tables(spark, data_dir, *CATALOG_TABLES))
+    return merging.master_transactions(load_as_delivered(spark, data_dir, *CATALOG_TABLES))
 
 
 def course_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +29,18 @@ def primary_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course, sold or not, with all its sales metrics and its main teacher."""
-    return catalog.course_summary(*load_tables(spark, data_dir, COURSES, TRANSACTIONS, TEACHERS))
+    tables = load_as_delivered(spark, data_dir, COURSES, TRANSACTIONS, TEACHERS)
+    return merging.course_summary(tables)
 
 
 def top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five courses that earn most."""
-    return catalog.top_courses(load_taught_courses(spark, data_dir))
+    return catalog.top_courses(load_taught_courses(spark, data_dir, "teacher_name"))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which subjects earn most, and how their prices, ratings and teachers compare."""
-    return categories.category_summary(load_taught_courses(spark, data_dir))
+    return categories.category_summary(load_taught_courses(spark, data_dir, "years_of_experience"))
 
 
 def category_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def instructor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expertise_rating_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether courses are rated higher when the teacher's expertise is their subject."""
-    return instructors.expertise_rating_tiers(load_taught_courses(spark, data_dir))
+    return instructors.expertise_rating_tiers(load_taught_courses(spark, data_dir, "expertise"))
 
 
 def join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,20 @@ def build_reporting_tables(
         return complete_reporting_tables(draft, *written.values())
 
 
+def audit_and_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take in a delivery: write both merged tables, and audit every column of all six tables.
+
+    Ids may be text, and columns that no schema declares are audited and kept like any other.
+    """
+    tables = load_as_delivered(spark, data_dir, *CATALOG_TABLES)
+    merged = {
+        "master_transactions": merging.master_transactions(tables),
+        "course_summary": merging.course_summary(tables),
+    }
+    with output_store(spark, output_dir).new_version() as draft:
+        return draft.write("column_audit", quality.column_audit(tables, draft.write_all(merged)))
+
+
 def complete_reporting_tables(draft: Draft, master: DataFrame, summary: DataFrame) -> DataFrame:
     """Given the two written tables, write the category summary and the shapes of all three."""
     by_category = draft.write("category_summary", categories.category_summary(summary))
@@ -103,9 +118,8 @@ def complete_reporting_tables(draft: Draft, master: DataFrame, summary: DataFram
 
 
 def _master_and_summary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    users, teachers, courses, transactions = load_tables(spark, data_dir, *CATALOG_TABLES)
-    master = catalog.master_transactions(users, teachers, courses, transactions)
-    return master, catalog.course_summary(courses, transactions, teachers)
+    tables = load_as_delivered(spark, data_dir, *CATALOG_TABLES)
+    return merging.master_transactions(tables), merging.course_summary(tables)
 
 
 def _shapes(master: DataFrame, summary: DataFrame, by_category: DataFrame) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.models import diagnostics, evaluation
 from coursecast.models.dataset import prepare
-from coursecast.models.inputs import DEMAND, REVENUE
+from coursecast.models.inputs import DEMAND, REVENUE, TARGETS
 from coursecast.models.regressors import BOOSTING, FOREST, LASSO, ModelSpec, fit_models, specs_for
 from coursecast.models.split import TRAIN
-from coursecast.operators import catalog, features
+from coursecast.operators import features, merging
 from coursecast.plans.audit import audit_tables
 from coursecast.plans.exploration import exploration_tables
 from coursecast.plans.preparation import NUMERIC_FEATURES, matrix_tables
 from coursecast.plans.reports import complete_reporting_tables
 from coursecast.session import concurrently
-from coursecast.sources.schemas import CATALOG_TABLES
+from coursecast.sources.schemas import CATALOG_TABLES, COURSES, TEACHERS
 from coursecast.sources.store import Draft, output_store
-from coursecast.sources.tables import load_named_tables
+from coursecast.sources.tables import load_as_delivered
 
 
 def full_catalog_study(
@@ -28,20 +28,18 @@ def full_catalog_study(
     The course summary is computed once. The parts of the study then run side by side on it, and
     all their tables are published together.
     """
-    tables = load_named_tables(spark, data_dir, *CATALOG_TABLES)
-    users, teachers, courses, transactions = tables.values()
+    tables = load_as_delivered(spark, data_dir, *CATALOG_TABLES)
     with output_store(spark, output_dir).new_version() as draft:
-        summary = draft.write(
-            "course_summary", catalog.course_summary(courses, transactions, teachers)
-        )
-        master = catalog.master_transactions(users, teachers, courses, transactions)
+        summary = draft.write("course_summary", merging.course_summary(tables))
+        taught = summary.select(*COURSES.columns, *TARGETS.values(), *TEACHERS.columns)
+        master = merging.master_transactions(tables)
         parts = {
-            "models": lambda: _write_model_study(draft, summary),
+            "models": lambda: _write_model_study(draft, taught),
             "audit": lambda: draft.write_all(audit_tables(tables)),
             "reports": lambda: complete_reporting_tables(
                 draft, draft.write("master_transactions", master), summary
             ),
-            "exploration": lambda: draft.write_all(exploration_tables(summary)),
+            "exploration": lambda: draft.write_all(exploration_tables(taught)),
         }
         return concurrently(spark, parts)["models"]["strongest_features"]
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from coursecast.functions.names import quoted
+
 # Catalogs number these ids or give them codes such as "C-17"; both work.
 ENTITY_IDS = ("user_id", "teacher_id", "course_id", "proposal_id")
 
@@ -46,18 +48,21 @@ class Table:
         if missing:
             raise MissingColumnError(f"Table {self.name} lacks {', '.join(sorted(missing))}.")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of `rows`, in order and typed, with NaN turned into null.
+    def conform(self, rows: DataFrame, keep_undeclared: bool = False) -> DataFrame:
+        """The declared columns of `rows`, in order and typed, and then if wanted all the others.
 
-        Everything downstream can then treat null as the only missing value.
+        NaN is turned into null, so everything downstream has only one missing value.
         """
         self.require_columns(rows.columns)
+        values = {name: (f"CAST({name} AS {kind})", kind) for name, kind in self.columns.items()}
+        for name, kind in rows.dtypes if keep_undeclared else ():
+            values.setdefault(name, (quoted(name), kind))
         return rows.selectExpr(
             *(
-                f"nanvl(CAST({column} AS double), NULL) AS {column}"
-                if kind == "double"
-                else f"CAST({column} AS {kind}) AS {column}"
-                for column, kind in self.columns.items()
+                f"nanvl({value}, CAST(NULL AS {kind})) AS {quoted(name)}"
+                if kind in ("double", "float")
+                else f"{value} AS {quoted(name)}"
+                for name, (value, kind) in values.items()
             )
         )
 

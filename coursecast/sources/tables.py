@@ -32,14 +32,16 @@ def table_path(spark: SparkSession, folder: str, table: Table, extension: str =
     raise MissingTableError(f"There is no table {table.name} in {folder}.")
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, table: Table, keep_undeclared: bool = False
+) -> DataFrame:
     """Read Parquet data and conform it to the declared schema. Text ids stay text.
 
     The stored schema is looked at first, because a reader that is handed a schema fills a
     missing column with nulls instead of failing.
     """
     stored = spark.read.parquet(path)
-    return table.as_stored(stored).conform(stored)
+    return table.as_stored(stored).conform(stored, keep_undeclared)
 
 
 def load_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -53,6 +55,15 @@ def load_named_tables(spark: SparkSession, folder: str, *tables: Table) -> dict[
     return concurrently(spark, loads)
 
 
+def load_as_delivered(spark: SparkSession, folder: str, *tables: Table) -> dict[str, DataFrame]:
+    """Like `load_named_tables`, but with any undeclared columns kept after the declared ones."""
+
+    def load(table: Table) -> DataFrame:
+        return read_table(spark, table_path(spark, folder, table), table, keep_undeclared=True)
+
+    return concurrently(spark, {table.name: partial(load, table) for table in tables})
+
+
 def load_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Load several tables, in the order given."""
     return list(load_named_tables(spark, folder, *tables).values())

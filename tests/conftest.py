@@ -17,6 +17,12 @@ from tests import catalogs
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
@@ -35,12 +41,12 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coursecast.operators.joins import lookup, unseen_rows
+from coursecast.operators.joins import HotKeys, lookup, unseen_rows
 from coursecast.operators.ordering import cumulative_distribution, quantile, with_rank
-from coursecast.operators.sizing import can_broadcast, is_small, stage
+from coursecast.operators.sizing import can_broadcast, is_small, stage, stage_if_large
 from coursecast.sources.tables import local_table
 from tests.comparison import assert_rows, rows_of
 
@@ -127,3 +127,36 @@ def test_a_table_beyond_the_threshold_is_measured_before_it_is_broadcast(spark):
     assert can_broadcast(keys.selectExpr("id", "'short' AS name"))
     assert not can_broadcast(keys.selectExpr("id", "repeat('long', 100) AS name"))
     assert not can_broadcast(spark.range(10**15))
+
+
+def test_a_small_file_that_unpacks_beyond_the_budget_is_not_broadcast(spark):
+    table = stage(spark.range(6000).selectExpr("id AS key", "repeat('long', 10000) AS name"))
+    rows = spark.range(100).toDF("key")
+    joined = lookup(rows, table, "key", key_source=rows).select(F.length("name"))
+    assert is_small(table) and not can_broadcast(table)
+    assert joined.collect() == [(40_000,)] * 100
+    final_plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in final_plan
+
+
+def test_the_hot_keys_of_several_columns_take_one_pass(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint", useArrow=False)
+    def counted(key):
+        rows_read.add(1)
+        return key
+
+    rows = skewed_rows(spark).coalesce(4).withColumn("key", counted("key"))
+    hot = HotKeys(rows, "key", "note")
+    assert_rows(hot.pieces("key"), [(7, 11)])
+    assert_rows(hot.pieces("note"), [("same", 32)])
+    assert rows_read.value == 30_000
+
+
+def test_a_cluster_needs_its_shared_folder_for_small_tables_too(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        stage_if_large(spark.range(1))
