@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.models.encoding import (
-    FEATURES_SCHEMA,
     SCALER_SCHEMA,
     FeatureEncoder,
     feature_vocabulary,
@@ -49,9 +48,7 @@ class Dataset:
 
     def feature_table(self) -> DataFrame:
         """The name of the feature at each position of `features`, and whether it is scaled."""
-        names = enumerate(self.encoder.feature_names)
-        rows = ((position, name, name in self.encoder.scaling) for position, name in names)
-        return local_table(self.matrix.sparkSession, rows, FEATURES_SCHEMA)
+        return self.encoder.feature_table(self.matrix.sparkSession)
 
     def scaler_table(self) -> DataFrame:
         """The statistics with which the matrix was scaled."""

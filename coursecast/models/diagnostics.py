@@ -16,18 +16,15 @@ from pyspark.sql import functions as F
 
 from coursecast.models.dataset import Dataset
 from coursecast.models.inputs import DEMAND, REVENUE
-from coursecast.models.regressors import as_vectors
 from coursecast.models.split import TEST, TRAIN
 from coursecast.session import concurrently
 from coursecast.sources.tables import local_table
 
 
 def linear_weights(model: PipelineModel, feature_count: int) -> np.ndarray:
-    """A linear model's weight on every feature, 0 for those it left out as constant."""
-    *slicers, regression = model.stages
-    weights = np.zeros(feature_count)
-    used = slicers[0].getIndices() if slicers else range(feature_count)
-    weights[used] = regression.coefficients.toArray()
+    """A linear model's weight on every feature, summed over its copies; 0 if it is constant."""
+    used, weights = model.stages[0].getIndices(), np.zeros(feature_count)
+    weights[used] = model.stages[-1].coefficients.toArray().reshape(-1, len(used)).sum(axis=0)
     return weights
 
 
@@ -66,7 +63,7 @@ def boosting_curve(dataset: Dataset, model: PipelineModel) -> DataFrame:
     squared_errors = concurrently(
         spark,
         {
-            side: partial(boosted.evaluateEachIteration, as_vectors(dataset.side(side)), "squared")
+            side: partial(boosted.evaluateEachIteration, dataset.side(side), "squared")
             for side in (TRAIN, TEST)
         },
     )

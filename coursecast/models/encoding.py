@@ -6,17 +6,19 @@ drop a column's last value instead of its first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.models.inputs import NUMBERS, PLAIN_NUMBERS, SCALED_NUMBERS, TEXTS
+from coursecast.models.inputs import NUMBERS, SCALED_NUMBERS, TEXTS
 from coursecast.operators.ordering import with_rank
-
-# Every indicator is a model weight that all tasks hold, so there can be only so many.
-MAX_VOCABULARY = 65_536
+from coursecast.sources.tables import local_table
 
 SCALER_SCHEMA = "feature string, train_rows bigint, train_mean double, train_scale double"
 FEATURES_SCHEMA = "position int, feature string, is_scaled boolean"
@@ -56,11 +58,8 @@ def scaler_statistics(train: DataFrame) -> DataFrame:
 
 
 def fetch_indicators(vocabulary: DataFrame) -> dict[str, tuple[str, ...]]:
-    """The values of each text input that have an indicator, in order."""
-    kept = vocabulary.where("NOT is_dropped").orderBy("column_name", "column_value")
-    rows = kept.take(MAX_VOCABULARY + 1)
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"Cannot one-hot encode more than {MAX_VOCABULARY} distinct texts.")
+    """The values of each text input that have an indicator, and so a model weight, in order."""
+    rows = sorted(vocabulary.where("NOT is_dropped")[["column_name", "column_value"]].collect())
     return {name: tuple(r.column_value for r in rows if r.column_name == name) for name in TEXTS}
 
 
@@ -82,32 +81,51 @@ class FeatureEncoder:
         one_hot = (f"{name}_{value}" for name in TEXTS for value in self.indicators[name])
         return [*NUMBERS, *one_hot]
 
-    def encode(self, inputs: DataFrame) -> DataFrame:
-        """Add `features`, an array of doubles.
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """The name of the feature at each position of `features`, and whether it is scaled."""
+        rows = ((at, name, name in self.scaling) for at, name in enumerate(self.feature_names))
+        return local_table(spark, rows, FEATURES_SCHEMA)
+
+    def encode(self, inputs: DataFrame, missing: float = math.nan) -> DataFrame:
+        """Add `features`, a vector that stores little more than its 19 or fewer non-zero entries.
 
-        A missing number stays null. A null, dropped or unseen text sets no indicator.
+        A missing number becomes `missing`. A null, dropped or unseen text sets no indicator.
         """
         means, scales = (
             F.lit(list(values)).cast("array<double>")
-            for values in zip(*(self.scaling[name] for name in SCALED_NUMBERS))
+            for values in zip(*(self.scaling.get(name, (0.0, 1.0)) for name in NUMBERS))
         )
         # A lambda also keeps this step out of whole-stage code generation, which would merge
         # it with its neighbours into one method too large for the JVM to compile.
-        scaled = F.transform(F.array(*SCALED_NUMBERS), lambda x, i: (x - means[i]) / scales[i])
-        one_hot = [_one_hot(name, self.indicators[name]) for name in TEXTS if self.indicators[name]]
-        return inputs.withColumn("features", F.concat(scaled, F.array(*PLAIN_NUMBERS), *one_hot))
+        scaled = F.transform(
+            F.array(*NUMBERS), lambda x, i: F.coalesce((x - means[i]) / scales[i], F.lit(missing))
+        )
+        if not any(self.indicators.values()):
+            return inputs.withColumn("features", array_to_vector(scaled))
+        size = {"ml_attr": {"num_attrs": len(NUMBERS)}}
+        parts = inputs.select(
+            "*",
+            array_to_vector(scaled).alias("numbers", metadata=size),
+            F.array(*(F.expr(f"concat('{name}_', {name})") for name in TEXTS)).alias("texts"),
+        )
+        assembler = VectorAssembler(
+            inputCols=["numbers", "one_hot"], outputCol="assembled", handleInvalid="keep"
+        )
+        assembled = assembler.transform(self._one_hot.transform(parts))
+        size = {"ml_attr": {"num_attrs": len(self.feature_names)}}
+        features = F.col("assembled").alias("features", metadata=size)
+        return assembled.select(*inputs.columns, features)
 
     def itemize(self, encoded: DataFrame) -> DataFrame:
-        """Replace `features` by one row per `feature` with its `feature_value`."""
+        """Replace `features` by one row per `feature` with its `feature_value`, zeros included."""
         # No array is empty, and the outer form spares Spark from building each twice to see.
-        cells = F.posexplode_outer("features").alias("position", "feature_value")
-        name = F.lit(self.feature_names)[F.col("position")]
-        return encoded.select("*", cells).withColumn("feature", name).drop("features", "position")
-
-
-def _one_hot(column: str, values: Sequence[str]) -> Column:
-    """A column's indicators, as one expression however many values there are."""
-    position = F.array_position(F.lit(list(values)), F.col(column)).cast("int")
-    zero = F.lit(0.0)
-    with_a_one = F.array_insert(F.array_repeat(zero, len(values) - 1), position, 1.0)
-    return F.when(position > 0, with_a_one).otherwise(F.array_repeat(zero, len(values)))
+        cells = F.posexplode_outer(vector_to_array(F.col("features"))).alias("position", "value")
+        names = F.broadcast(self.feature_table(encoded.sparkSession).drop("is_scaled"))
+        named = encoded.select("*", cells).join(names, "position", "left")
+        valued = named.withColumn("feature_value", F.expr("nanvl(value, NULL)"))
+        return valued.drop("features", "position", "value")
+
+    @cached_property
+    def _one_hot(self) -> CountVectorizerModel:
+        names = self.feature_names[len(NUMBERS) :]
+        return CountVectorizerModel.from_vocabulary(names, "texts", "one_hot")

@@ -1,107 +1,58 @@
-"""How the Lasso changes with its penalty.
-
-The objective depends on the train rows only through their means and covariances. Spark computes
-those once, and every penalty is then solved on that features-by-features matrix. Refitting with
-MLlib would read the rows again for each penalty, and on these collinear features its line search
-can give up a tenth of a percent short of the minimum when the penalty is small.
-"""
+"""How the Lasso changes with its penalty."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.models.dataset import Dataset
+from coursecast.models.dataset import Dataset, on_side
+from coursecast.models.diagnostics import linear_weights
 from coursecast.models.inputs import DEMAND, TARGETS
+from coursecast.models.regressors import LASSO, ModelSpec, Settings, fit_models
 from coursecast.models.split import TEST, TRAIN
-from coursecast.operators.sizing import checkpoint
+from coursecast.session import together
 from coursecast.sources.tables import local_table
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 SMALLEST_ACTIVE_WEIGHT = 1e-6
 
-TOLERANCE = 1e-13
-MAX_STEPS = 1_000_000
+# The share of each successive fit that is taken out of the target.
+REFINEMENT = (0.99, 1.0)
 
 
 def lasso_path(
     dataset: Dataset, target: str = DEMAND, penalties: Sequence[float] = PENALTIES
 ) -> DataFrame:
     """Objective, train and test error, and number of features in use, for each penalty."""
-    if dataset.train_rows == 0:
-        raise ValueError("There are no complete courses to train on.")
-    label = TARGETS[target]
-    means, deviations, correlations = _moments(dataset.side(TRAIN), label)
-    steps, errors = [], []
-    for position, penalty in enumerate(penalties):
-        weights = _minimize(deviations, correlations, penalty)
-        sizes = np.abs(weights)
-        steps.append((position, penalty, sizes.sum(), np.sum(sizes > SMALLEST_ACTIVE_WEIGHT)))
-        terms = F.zip_with("features", F.lit(weights.tolist()), lambda x, weight: x * weight)
-        intercept = F.lit(float(means[-1] - means[:-1] @ weights))
-        errors.append(F.col(label) - F.aggregate(terms, intercept, lambda a, b: a + b))
-
-    path = local_table(
-        dataset.matrix.sparkSession,
-        steps,
-        "position int, penalty double, weight_sum double, active_features int",
-    )
-    mean_squares = (
-        dataset.matrix.select("*", F.posexplode(F.array(errors)).alias("position", "error"))
-        .groupBy("position")
-        .pivot("split_name", [TRAIN, TEST])
-        .agg(F.avg(F.pow("error", 2)))
-    )
-    return path.join(mean_squares, "position").selectExpr(
-        "position + 1 AS step_no",
-        "penalty",
-        f"{TRAIN} / 2 + penalty * weight_sum AS objective",
-        f"sqrt({TRAIN}) AS train_rmse",
-        f"sqrt({TEST}) AS test_rmse",
-        "active_features",
+    spark = dataset.matrix.sparkSession
+    steps = together(spark, *(partial(_step, dataset, target, penalty) for penalty in penalties))
+    return local_table(
+        spark,
+        ((number, *step) for number, step in enumerate(steps, 1)),
+        "step_no int, penalty double, objective double, train_rmse double, test_rmse double,"
+        " active_features int",
     )
 
 
-def _moments(train: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Means, population deviations and correlations of the features and, last, the label."""
-    values = F.array_append("features", F.col(label).cast("double"))
-    rows = checkpoint(train.select(array_to_vector(values).alias("values")))
-    summarizer = Summarizer.metrics("count", "mean", "variance", "min", "max")
-    (summary,) = rows.select(summarizer.summary(F.col("values"))).first()
-    means, varies = summary["mean"].toArray(), summary["min"].toArray() < summary["max"].toArray()
-    deviations = np.sqrt(summary["variance"].toArray() * (1 - 1 / summary["count"])) * varies
-    if not varies.any():
-        return means, deviations, np.eye(len(means))
-    return means, deviations, Correlation.corr(rows, "values").first()[0].toArray()
+def _step(dataset: Dataset, target: str, penalty: float) -> tuple:
+    """Fit and measure the Lasso for one penalty.
 
-
-def _minimize(deviations: np.ndarray, correlations: np.ndarray, penalty: float) -> np.ndarray:
-    """The Lasso's weights, by accelerated proximal gradient steps on standardized features.
-
-    This is FISTA (Beck and Teboulle, 2009) with the restarts of O'Donoghue and Candès (2015).
+    MLlib's precision is relative to the spread of the target, which is too coarse for a small
+    penalty. So nearly all of a first fit is subtracted, and what is left is fitted again. The
+    remaining weights keep their signs, and hence the two fits add up to the same minimum.
     """
-    weights = np.zeros(len(deviations) - 1)
-    used = np.flatnonzero(deviations[:-1])
-    if deviations[-1] == 0 or len(used) == 0:
-        return weights
-    correlations = np.nan_to_num(correlations)
-    gram, pull = correlations[np.ix_(used, used)], correlations[used, -1]
-    rate = 1 / np.linalg.eigvalsh(gram)[-1]
-    shrinkage = rate * penalty / (deviations[used] * deviations[-1])
-
-    current = ahead = np.zeros(len(used))
-    streak = 0
-    for _ in range(MAX_STEPS):
-        moved = ahead - rate * (gram @ ahead - pull)
-        new = moved - np.clip(moved, -shrinkage, shrinkage)
-        if np.abs(new - ahead).max() <= TOLERANCE:
-            weights[used] = new * deviations[-1] / deviations[used]
-            return weights
-        streak = 0 if (ahead - new) @ (new - current) > 0 else streak + 1
-        current, ahead = new, new + streak / (streak + 3) * (new - current)
-    raise ArithmeticError(f"The Lasso did not converge for the penalty {penalty}.")
+    spec, label = ModelSpec(target, LASSO, Settings(lasso_penalty=penalty)), TARGETS[target]
+    rest, weights = dataset.matrix, np.zeros(len(dataset.encoder.feature_names))
+    for share in REFINEMENT:
+        model = fit_models(on_side(rest, TRAIN), [spec])[spec]
+        weights += share * linear_weights(model, len(weights))
+        left = F.col(label) - share * F.col("prediction")
+        rest = model.transform(rest).withColumn(label, left).select(rest.columns)
+    errors = (f"sqrt(avg(if(split_name = '{s}', pow({label}, 2), NULL)))" for s in (TRAIN, TEST))
+    (train_rmse, test_rmse), sizes = rest.selectExpr(*errors).first(), np.abs(weights)
+    objective = train_rmse**2 / 2 + penalty * sizes.sum()
+    return penalty, objective, train_rmse, test_rmse, sum(sizes > SMALLEST_ACTIVE_WEIGHT)

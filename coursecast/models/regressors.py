@@ -9,8 +9,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -29,6 +28,15 @@ REGRESSORS = (LINEAR, RIDGE, LASSO, FOREST, BOOSTING)
 VANISHING_PENALTY = 1e-9
 SOLVER_ITERATIONS = 10_000
 
+# Up to so many features MLlib solves from one pass over the rows. Beyond, every iteration is a
+# pass, and it stops once the objective changes by less than this share.
+ONE_PASS_FEATURES = 4096
+WIDE_TOLERANCE = 1e-13
+
+# A Lasso fit counts as cut short if it gives back this share of its first objective.
+LASSO_SLACK = 1e-9
+LASSO_ATTEMPTS = 4
+
 # Candidate thresholds per feature. A forest keeps statistics for all its trees at once.
 FOREST_BINS = 128
 BOOSTING_BINS = 256
@@ -36,6 +44,7 @@ FOREST_TASK_MEGABYTES = 64
 
 # A task is not worth starting for fewer rows than the first number, nor safe beyond the second.
 TASK_ROWS = (8_000, 500_000)
+PREFERRED_TASKS = 32
 
 
 @dataclass(frozen=True)
@@ -85,17 +94,12 @@ def fit_models(train: DataFrame, specs: Iterable[ModelSpec]) -> dict[ModelSpec,
     return concurrently(train.sparkSession, fits)
 
 
-def as_vectors(encoded: DataFrame) -> DataFrame:
-    """Replace the array `features` by the `vector` that MLlib takes."""
-    return encoded.withColumn("vector", array_to_vector(F.col("features"))).drop("features")
-
-
 def predict(encoded: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Replace `features` by a column of predictions for each model, named by its key."""
-    rows = as_vectors(encoded)
+    rows = encoded
     for name, model in models.items():
         rows = model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
-    return rows.drop("vector")
+    return rows.drop("features")
 
 
 @dataclass(frozen=True)
@@ -112,14 +116,13 @@ class _Examples:
         count = train.count()
         if count == 0:
             raise ValueError("There are no complete courses to train on.")
-        spark = train.sparkSession
         most, fewest = (math.ceil(count / size) for size in TASK_ROWS)
-        tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
-        # A forest draws its resamples by position, so a fixed layout makes it repeatable.
+        tasks = max(fewest, min(most, PREFERRED_TASKS))
+        # A forest draws its resamples by position, so the layout follows from the rows alone.
         ordered = train.repartition(tasks, "course_id").sortWithinPartitions("course_id")
-        rows = checkpoint(as_vectors(ordered).select("vector", *TARGETS.values()))
+        rows = checkpoint(ordered.select("features", *TARGETS.values()))
         statistics = rows.agg(
-            Summarizer.metrics("min", "max").summary(F.col("vector")).alias("bounds"),
+            Summarizer.metrics("min", "max").summary(F.col("features")).alias("bounds"),
             *(F.stddev_pop(column).alias(target) for target, column in TARGETS.items()),
         ).first()
         varying = [i for i, (low, high) in enumerate(zip(*statistics.bounds)) if low < high]
@@ -127,12 +130,27 @@ class _Examples:
 
 
 def _fit(spec: ModelSpec, examples: _Examples) -> PipelineModel:
+    if spec.regressor == LASSO:
+        return _fit_lasso(spec, examples)
     is_ensemble = spec.regressor in (FOREST, BOOSTING)
     stages = [_ensemble(spec)] if is_ensemble else _linear_stages(spec, examples)
     return Pipeline(stages=stages).fit(examples.rows)
 
 
-def _linear_stages(spec: ModelSpec, examples: _Examples) -> list:
+def _fit_lasso(spec: ModelSpec, examples: _Examples) -> PipelineModel:
+    """Fit the Lasso, and again if MLlib took a step uphill for convergence.
+
+    With several copies of every feature the minimum is the same, but the way to it is another.
+    """
+    for copies in range(1, LASSO_ATTEMPTS + 1):
+        model = Pipeline(stages=_linear_stages(spec, examples, copies)).fit(examples.rows)
+        objectives = model.stages[-1].summary.objectiveHistory
+        if objectives[-1] - min(objectives) <= LASSO_SLACK * objectives[0]:
+            return model
+    raise ArithmeticError(f"The Lasso did not converge for {spec}.")
+
+
+def _linear_stages(spec: ModelSpec, examples: _Examples, copies: int = 1) -> list:
     # MLlib averages the loss, and divides a ridge penalty by the deviation of the target.
     deviation = examples.deviations[spec.target]
     penalties = {
@@ -140,24 +158,28 @@ def _linear_stages(spec: ModelSpec, examples: _Examples) -> list:
         RIDGE: spec.settings.ridge_penalty * deviation / examples.count,
         LASSO: spec.settings.lasso_penalty,
     }
+    is_wide = copies * len(examples.varying_features) > ONE_PASS_FEATURES
     regression = LinearRegression(
-        featuresCol="vector",
+        featuresCol="varying",
         labelCol=TARGETS[spec.target],
         regParam=penalties[spec.regressor],
+        elasticNetParam=float(spec.regressor == LASSO),
         standardization=False,
+        solver="l-bfgs" if is_wide else "normal",
         maxIter=SOLVER_ITERATIONS,
-        tol=0.0,
+        tol=WIDE_TOLERANCE if is_wide else 0.0,
     )
-    if spec.regressor == LASSO:
-        return [regression.setElasticNetParam(1.0)]
     # A constant feature has no weight to learn, and would push MLlib off its exact solver.
-    slicer = VectorSlicer(inputCol="vector", outputCol="varying", indices=examples.varying_features)
-    return [slicer, regression.setFeaturesCol("varying")]
+    used = VectorSlicer(inputCol="features", outputCol="varying", indices=examples.varying_features)
+    if copies == 1:
+        return [used, regression]
+    repeated = VectorAssembler(inputCols=["varying"] * copies, outputCol="repeated")
+    return [used, repeated, regression.setFeaturesCol("repeated")]
 
 
 def _ensemble(spec: ModelSpec) -> RandomForestRegressor | GBTRegressor:
     settings = spec.settings
-    shared = {"featuresCol": "vector", "labelCol": TARGETS[spec.target], "seed": settings.seed}
+    shared = {"labelCol": TARGETS[spec.target], "seed": settings.seed}
     if spec.regressor == FOREST:
         return RandomForestRegressor(
             numTrees=settings.forest_trees,

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from coursecast.functions import decisions
 from coursecast.functions.decisions import DEFAULT_POLICY, LaunchPolicy
+from coursecast.functions.numeric import round_even
 from coursecast.models.bundle import CATEGORY_BENCHMARKS, Bundle
-from coursecast.models.inputs import DEMAND, REVENUE, is_complete
+from coursecast.models.inputs import DEMAND, REVENUE, TARGETS, is_complete
 from coursecast.models.regressors import predict
 from coursecast.operators import proposals as rules
 from coursecast.operators.categories import lookup_benchmarks
+from coursecast.operators.features import with_expertise_match
 from coursecast.operators.sizing import spread
 
 RAW_PREDICTIONS = {DEMAND: "raw_demand", REVENUE: "raw_revenue"}
@@ -21,16 +23,18 @@ PRICE_GRID = range(0, 1001, 10)
 
 
 def score_proposals(
-    proposals: DataFrame, bundle: Bundle, policy: LaunchPolicy = DEFAULT_POLICY
+    proposals: DataFrame,
+    bundle: Bundle,
+    policy: LaunchPolicy = DEFAULT_POLICY,
+    benchmarks: DataFrame | None = None,
 ) -> DataFrame:
     """Forecasts, launch decision and pricing advice for every proposal, without a shuffle.
 
     Invalid proposals are flagged and still scored. One that lacks a number keeps its row and its
-    pricing advice, but has no forecasts and no decision.
+    pricing advice, but has no forecasts and no decision. Category `benchmarks`, if given, take the
+    place of those saved in the bundle.
     """
-    benchmarked = _benchmarked(rules.validate_proposals(proposals), bundle)
-    decided = rules.launch_decisions(_with_forecasts(benchmarked, bundle, policy), policy)
-    return rules.pricing_advice(decided, policy).select(
+    return assess_proposals(proposals, bundle, policy, benchmarks).select(
         "proposal_id",
         "course_category",
         "is_valid",
@@ -42,6 +46,18 @@ def score_proposals(
     )
 
 
+def assess_proposals(
+    proposals: DataFrame,
+    bundle: Bundle,
+    policy: LaunchPolicy = DEFAULT_POLICY,
+    benchmarks: DataFrame | None = None,
+) -> DataFrame:
+    """`score_proposals`, with the checks, benchmarks and features that led to each score."""
+    benchmarked = _benchmarked(rules.validate_proposals(proposals), bundle, benchmarks)
+    decided = rules.launch_decisions(_with_forecasts(benchmarked, bundle, policy), policy)
+    return rules.pricing_advice(decided, policy)
+
+
 def best_prices(
     proposals: DataFrame,
     bundle: Bundle,
@@ -102,25 +118,52 @@ def rescore_catalog(inputs: DataFrame, bundle: Bundle) -> DataFrame:
     )
 
 
+def backtest_advice(
+    taught: DataFrame, bundle: Bundle, policy: LaunchPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Score sold courses as if proposed, beside the recommendation that their real sales earn."""
+    proposed = with_expertise_match(taught).selectExpr(
+        "course_id",
+        "course_category",
+        "course_level",
+        *rules.ALLOWED_RANGES,
+        "expertise_match_score = 1 AS domain_match",
+        *TARGETS.values(),
+    )
+    real = proposed.withColumns(
+        {
+            "raw_demand": F.col("enrollment_count").cast("double"),
+            "raw_revenue": round_even(F.col("total_revenue"), 2),
+        }
+    )
+    earned = rules.launch_decisions(rules.bound_predictions(real, policy), policy)
+    earned = earned.selectExpr(*proposed.columns, "recommendation AS earned_recommendation")
+    forecast = _with_forecasts(_benchmarked(earned, bundle), bundle, policy)
+    return rules.launch_decisions(forecast, policy).selectExpr(
+        "course_id",
+        *RAW_PREDICTIONS.values(),
+        *rules.FORECASTS,
+        "recommendation",
+        *TARGETS.values(),
+        "earned_recommendation",
+        "recommendation = earned_recommendation AS is_hit",
+    )
+
+
 def proposal_inputs(benchmarked: DataFrame) -> DataFrame:
     """The model inputs of proposals. The teacher's `age` is 0 unless the proposals have one."""
     featured = rules.proposal_features(benchmarked)
     return featured if "age" in featured.columns else featured.withColumn("age", F.lit(0.0))
 
 
-def _benchmarked(proposals: DataFrame, bundle: Bundle) -> DataFrame:
-    return lookup_benchmarks(proposals, bundle.tables[CATEGORY_BENCHMARKS])
+def _benchmarked(rows: DataFrame, bundle: Bundle, other: DataFrame | None = None) -> DataFrame:
+    return lookup_benchmarks(rows, bundle.tables[CATEGORY_BENCHMARKS] if other is None else other)
 
 
 def _with_forecasts(benchmarked: DataFrame, bundle: Bundle, policy: LaunchPolicy) -> DataFrame:
     # MLlib rejects missing numbers. Such rows are given zeros, and their predictions discarded.
-    zeros = F.array_repeat(F.lit(0.0), len(bundle.encoder.feature_names))
-    complete = F.col("is_complete")
-    encoded = (
-        bundle.encoder.encode(proposal_inputs(benchmarked))
-        .withColumn("is_complete", is_complete())
-        .withColumn("features", F.when(complete, F.col("features")).otherwise(zeros))
-    )
+    encoded = bundle.encoder.encode(proposal_inputs(benchmarked), missing=0.0)
+    encoded, complete = encoded.withColumn("is_complete", is_complete()), F.col("is_complete")
     models = {name: bundle.models[target] for target, name in RAW_PREDICTIONS.items()}
     predicted = predict(encoded, models).withColumns(
         {name: F.when(complete, F.col(name)) for name in models}

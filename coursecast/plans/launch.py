@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursecast.models import scoring
-from coursecast.models.dataset import prepare
+from coursecast.models.bundle import Bundle, load_bundle
+from coursecast.models.dataset import on_side, prepare, split_complete, staged_inputs
+from coursecast.models.split import TEST
 from coursecast.operators import catalog, features
 from coursecast.operators import proposals as rules
 from coursecast.operators.categories import BENCHMARKS, category_benchmarks, lookup_benchmarks
 from coursecast.operators.sizing import on_all_cores, stage
-from coursecast.plans.inputs import load_taught_courses
+from coursecast.plans.inputs import load_sold_courses, load_taught_courses
 from coursecast.plans.training import load_or_train
 from coursecast.sources.schemas import COURSES, PROPOSALS, TRANSACTIONS
-from coursecast.sources.store import publish
+from coursecast.sources.store import output_store, publish
 from coursecast.sources.tables import load_table, load_tables, read_table, table_path
 
 
@@ -81,13 +84,57 @@ def score_proposals(
 
     The proposals are those of `data_dir`, unless `proposals_path` names other Parquet data.
     """
-    path = proposals_path or table_path(spark, data_dir, PROPOSALS)
-    proposals = on_all_cores(read_table(spark, path, PROPOSALS), "proposal_id")
+    proposals = _load_proposals(spark, data_dir, proposals_path)
     scored = scoring.score_proposals(proposals, load_or_train(spark, data_dir, bundle_dir))
     written = publish(spark, output_dir, {"scored_proposals": scored})
     return written["scored_proposals"].drop("course_category")
 
 
+def score_with_current_benchmarks(
+    spark: SparkSession,
+    data_dir: str,
+    bundle_dir: str,
+    output_dir: str | None = None,
+    proposals_path: str | None = None,
+) -> DataFrame:
+    """Score every proposal with a kept bundle's models, but with today's category benchmarks.
+
+    The bundle must be complete; it is neither trained nor changed. The result also shows the
+    benchmarks as the models get them, which tells how far the catalog has drifted since training.
+    """
+    proposals = _load_proposals(spark, data_dir, proposals_path)
+    kept = load_bundle(spark, bundle_dir)
+    benchmarks = category_benchmarks(load_sold_courses(spark, data_dir))
+    scored = scoring.assess_proposals(proposals, kept, benchmarks=benchmarks).select(
+        "proposal_id",
+        *(_as_scaled(name, kept) for name in BENCHMARKS),
+        *scoring.RAW_PREDICTIONS.values(),
+        *rules.FORECASTS,
+        "recommendation",
+        "pricing_position",
+        "advice",
+    )
+    return publish(spark, output_dir, {"scored_proposals": scored})["scored_proposals"]
+
+
+def launch_advice_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Advise on the held-out courses as if they were proposed, and compare with their real sales.
+
+    The table `advice_outcomes` counts the courses for each given and earned recommendation.
+    """
+    saved = load_or_train(spark, data_dir, bundle_dir)
+    taught = stage(load_taught_courses(spark, data_dir).drop("course_name"))
+    held_out = on_side(split_complete(staged_inputs(taught)), TEST)
+    tested = scoring.backtest_advice(taught.join(held_out, "course_id", "left_semi"), saved)
+    with output_store(spark, output_dir).new_version() as draft:
+        tested = draft.write("launch_advice_backtest", tested)
+        outcomes = tested.groupBy("recommendation", "earned_recommendation").count()
+        draft.write("advice_outcomes", outcomes.withColumnRenamed("count", "course_count"))
+        return tested
+
+
 def launch_shortlist(
     spark: SparkSession, data_dir: str, bundle_dir: str | None = None
 ) -> DataFrame:
@@ -106,6 +153,16 @@ def best_price_search(
     return scoring.best_prices(proposals, load_or_train(spark, data_dir, bundle_dir))
 
 
+def _load_proposals(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    proposals = read_table(spark, path or table_path(spark, data_dir, PROPOSALS), PROPOSALS)
+    return on_all_cores(proposals, "proposal_id")
+
+
+def _as_scaled(benchmark: str, bundle: Bundle) -> Column:
+    mean, scale = bundle.encoder.scaling[benchmark]
+    return ((F.col(benchmark) - mean) / scale).alias(benchmark.replace("category", "scaled"))
+
+
 def _benchmarked_proposals(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> DataFrame:
     proposals, *tables = load_tables(spark, data_dir, PROPOSALS, COURSES, TRANSACTIONS)
     return lookup_benchmarks(proposals, category_benchmarks(catalog.with_sales(*tables), names))

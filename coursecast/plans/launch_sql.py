@@ -1,7 +1,13 @@
 """The launch planning queries that need no fitted model, in DuckDB SQL."""
 
 from coursecast.plans.inputs_sql import COURSE_TABLES, SHARED_FEATURES
-from coursecast.plans.preparation_sql import AS_DOUBLES, TEXTS, TRAINING_TABLES, encoded_cells_sql
+from coursecast.plans.preparation_sql import (
+    AS_DOUBLES,
+    TEXTS,
+    TRAINING_MATRIX_SQL,
+    TRAINING_TABLES,
+    encoded_cells_sql,
+)
 
 # Needs the relation `benchmarks`.
 PROPOSAL_TABLES = f"""
@@ -89,3 +95,24 @@ SELECT course_category,
     count(*) FILTER (pricing_position = 'below') AS priced_below
 FROM assessed WHERE failed_checks = '' GROUP BY ALL
 """
+
+MODEL_MATRIX_REPORT_SQL = f"""
+WITH cells AS (
+    SELECT split_name AS matrix_name, feature, feature_value AS x FROM ({TRAINING_MATRIX_SQL})
+    UNION ALL SELECT 'proposals', feature, feature_value FROM ({PROPOSAL_MODEL_MATRIX_SQL})
+), ranges AS (
+    SELECT feature, min(x) AS low, max(x) AS high
+    FROM cells WHERE matrix_name = 'train' GROUP BY ALL
+), spreads AS (
+    SELECT matrix_name, feature, count(*) AS row_count, count(*) - count(x) AS missing_count,
+        avg(x) AS mean_value, stddev_pop(x) AS std_value, min(x) AS min_value, max(x) AS max_value,
+        count(*) FILTER (x < low - 1e-9 OR x > high + 1e-9) AS outside_count
+    FROM cells JOIN ranges USING (feature) GROUP BY ALL
+)
+SELECT * REPLACE (
+    if(abs(mean_value) < 1e-9, 0, mean_value) AS mean_value,
+    if(abs(std_value) < 1e-9, 0, std_value) AS std_value,
+    if(abs(min_value) < 1e-9, 0, min_value) AS min_value,
+    if(abs(max_value) < 1e-9, 0, max_value) AS max_value
+) FROM spreads
+"""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.models import encoding, evaluation, inputs
+from coursecast.models import encoding, evaluation, inputs, scoring
 from coursecast.models.dataset import Dataset, on_side, prepare, split_complete, staged_inputs
+from coursecast.models.matrix_report import describe_matrices
 from coursecast.models.split import TEST, TRAIN, stable_split
 from coursecast.operators import features, quality
-from coursecast.operators.categories import BENCHMARKS
+from coursecast.operators.categories import BENCHMARKS, lookup_benchmarks
 from coursecast.plans.inputs import load_taught_courses
-from coursecast.sources.schemas import COURSES
+from coursecast.sources.schemas import COURSES, PROPOSALS
 from coursecast.sources.store import publish
 from coursecast.sources.tables import load_table, local_table
 
@@ -100,6 +101,33 @@ def build_training_matrix(
     )
 
 
+def model_matrix_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Describe each feature of the train, test and proposal matrices, as the models get them.
+
+    Also written are the matrix's shape, and its first three train rows with every feature.
+    """
+    proposals = load_table(spark, data_dir, PROPOSALS)
+    dataset = prepare(load_taught_courses(spark, data_dir))
+    encoder = dataset.encoder
+    proposed = scoring.proposal_inputs(lookup_benchmarks(proposals, dataset.benchmarks))
+    matrices = {side: dataset.side(side) for side in (TRAIN, TEST)}
+    matrices["proposals"] = encoder.encode(proposed)
+    widths = len(inputs.NUMBERS + inputs.TEXTS), len(encoder.feature_names)
+    first_rows = matrices[TRAIN].select("course_id", "features").orderBy("course_id").limit(3)
+    tables = {
+        "model_matrix_report": describe_matrices(matrices, dataset.feature_table()),
+        "train_matrix_preview": encoder.itemize(first_rows),
+        "matrix_shape": local_table(
+            spark,
+            [(*widths, dataset.train_rows, dataset.test_rows)],
+            "input_features int, encoded_features int, train_rows bigint, test_rows bigint",
+        ),
+    }
+    return publish(spark, output_dir, tables)["model_matrix_report"]
+
+
 def matrix_tables(dataset: Dataset) -> dict[str, DataFrame]:
     """The two matrices, the names of their features, and how many courses went where."""
     counts = local_table(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from coursecast.models.inputs import TARGETS
@@ -20,10 +21,11 @@ class Arrays(NamedTuple):
 
     @classmethod
     def of(cls, matrix: DataFrame) -> Arrays:
-        rows = matrix.toArrow().to_pandas().sort_values("course_id")
+        rows = pd.DataFrame(matrix.collect(), columns=matrix.columns).sort_values("course_id")
         targets = {target: rows[column].to_numpy(float) for target, column in TARGETS.items()}
         is_train = (rows.split_name == "train").to_numpy()
-        return cls(rows.course_id.to_numpy(), np.stack(rows.features), targets, is_train)
+        features = np.stack([vector.toArray() for vector in rows.features])
+        return cls(rows.course_id.to_numpy(), features, targets, is_train)
 
 
 class Line(NamedTuple):

@@ -1,7 +1,7 @@
 """Saving and reusing the model bundle, and scoring with it."""
 
 import shutil
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -14,6 +14,7 @@ from coursecast.models.regressors import FOREST, RIDGE, fit_models, specs_for
 from coursecast.models.split import TRAIN
 from coursecast.plans import launch, launch_sql, preparation, reports_sql, training
 from coursecast.plans.inputs import load_taught_courses
+from coursecast.session import new_folder
 from coursecast.sources.schemas import PROPOSALS
 from coursecast.sources.store import Store
 from coursecast.sources.tables import load_table, local_table
@@ -202,3 +203,50 @@ def test_the_best_price_is_the_best_of_all_tried_one_by_one(spark, request, sour
             expected.append((proposal_id, *forecast(*tried[0]), *best))
     assert expected
     assert_rows(launch.best_price_search(spark, folder, bundle_dir), expected)
+
+
+def test_current_benchmarks_change_nothing_while_the_catalog_stands_still(
+    spark, data_dir, bundle_dir, scored
+):
+    current = launch.score_with_current_benchmarks(spark, data_dir, bundle_dir)
+    shared = [name for name in current.columns if name in scored.columns]
+    assert_rows(current.select(shared), scored.select(shared))
+
+
+def test_a_kept_bundle_advises_from_a_changed_catalog(spark, odd_dir, trained, bundle_dir):
+    versions = Store(spark, bundle_dir).versions()
+    current = launch.score_with_current_benchmarks(spark, odd_dir, bundle_dir)
+    assert Store(spark, bundle_dir).versions() == versions
+    mean, scale = trained.encoder.scaling["category_avg_price"]
+    expected = [
+        (proposal_id, average and (average - mean) / scale, *advice)
+        for proposal_id, average, *advice in rows_of(launch.pricing_advice(spark, odd_dir))
+    ]
+    columns = ["proposal_id", "scaled_avg_price", "pricing_position", "advice"]
+    assert_rows(current.select(columns), expected)
+    stale = launch.score_proposals(spark, odd_dir, bundle_dir=bundle_dir)
+    assert min(current.collect()).raw_demand != min(stale.collect()).raw_demand
+
+
+def test_the_backtest_scores_held_out_courses_as_proposals(spark, data_dir, trained, bundle_dir):
+    output = new_folder(spark, "backtest")
+    tested = launch.launch_advice_backtest(spark, data_dir, output, bundle_dir)
+    held_out = preparation.train_test_split(spark, data_dir).where("split_name = 'test'")
+    matches = preparation.course_features(spark, data_dir)[["course_id", "expertise_match_score"]]
+    courses = load_taught_courses(spark, data_dir).join(held_out, "course_id")
+    courses = courses.join(matches, "course_id")
+    renamed = courses.selectExpr("*", "course_id proposal_id", "expertise_match_score domain_match")
+    expected = scoring.score_proposals(PROPOSALS.conform(renamed), trained)
+    assert_rows(tested[tested.columns[:6]], expected.select("proposal_id", *tested.columns[1:6]))
+
+    prices, rows = dict(courses.select("course_id", "course_price").collect()), tested.collect()
+    for row in rows:
+        demand, revenue = row.enrollment_count, row.total_revenue * (prices[row.course_id] > 0)
+        grade = (demand >= 150 and revenue >= 20_000) + (demand >= 175 and revenue >= 60_000)
+        assert row.earned_recommendation.startswith(["Re-evaluate", "Proceed", "Highly"][grade])
+        assert row.is_hit == (row.recommendation == row.earned_recommendation)
+    outcomes = Counter((row.recommendation, row.earned_recommendation) for row in rows)
+    written = Store(spark, output).read("advice_outcomes")
+    assert_rows(written, [(*pair, count) for pair, count in outcomes.items()])
+    r2 = "1 - avg(pow(raw_revenue - total_revenue, 2)) / var_pop(total_revenue)"
+    assert tested.selectExpr(r2).first()[0] >= 0.3

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coursecast.models import diagnostics, encoding, evaluation, penalty_path, split
+from coursecast.models import diagnostics, evaluation, penalty_path, split
 from coursecast.models.dataset import prepare
 from coursecast.models.inputs import DEMAND, REVENUE, TARGETS
 from coursecast.models.regressors import (
@@ -20,13 +20,22 @@ from coursecast.models.regressors import (
     specs_for,
 )
 from coursecast.models.split import TEST, TRAIN
-from coursecast.plans import modeling
+from coursecast.plans import modeling, preparation
 from coursecast.plans.inputs import load_taught_courses
+from coursecast.sources.store import Store
 from tests import solvers
 from tests.comparison import assert_rows, rows_of
 from tests.solvers import Arrays
 
 EXACT = {LINEAR: solvers.least_squares, RIDGE: solvers.ridge, LASSO: solvers.lasso}
+GENERATED_RANGES = {
+    "course_price": 500,
+    "course_duration": 60,
+    "course_rating": 6,
+    "age": 70,
+    "years_of_experience": 30,
+    "teacher_rating": 6,
+}
 
 
 @pytest.fixture(scope="module")
@@ -80,10 +89,34 @@ def test_training_without_rows_is_an_error(spark, empty_dir):
         modeling.ridge_predictions(spark, empty_dir)
 
 
-def test_an_endless_vocabulary_is_an_error(odd, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_VOCABULARY", 5)
-    with pytest.raises(ValueError, match="distinct texts"):
-        encoding.fetch_indicators(odd.vocabulary)
+def generated_catalog(spark, courses, categories):
+    """Made-up courses whose sales follow their category and price."""
+    return spark.range(courses).selectExpr(
+        "id AS course_id",
+        f"'subject ' || id % {categories} AS course_category",
+        "if(id % 5 = 0, 'Free', 'Paid') AS course_type",
+        "'Beginner' AS course_level",
+        "'subject 1' AS expertise",
+        *(
+            f"double(pmod(xxhash64(id, '{name}'), {limit})) AS {name}"
+            for name, limit in GENERATED_RANGES.items()
+        ),
+        f"pmod(xxhash64(id % {categories}), 90) + pmod(xxhash64(id, 1), 30) AS enrollment_count",
+        "enrollment_count * course_price AS total_revenue",
+    )
+
+
+def test_ridge_reaches_its_minimum_with_thousands_of_categories(spark):
+    dataset = prepare(generated_catalog(spark, 10_000, 5000))
+    stored = dataset.matrix.select(F.max(F.size(F.unwrap_udt("features")["values"]))).first()[0]
+    assert len(dataset.encoder.feature_names) > 5000 and stored <= 19
+
+    fitted = fit_models(dataset.side(TRAIN), specs_for([RIDGE], [DEMAND]))
+    found = by_model(evaluation.predictions(dataset.matrix, fitted))[DEMAND, RIDGE]
+    arrays = Arrays.of(dataset.matrix)
+    y = arrays.y[DEMAND][arrays.train]
+    exact = solvers.ridge(arrays.x[arrays.train], y)(arrays.x)
+    assert np.abs(found - exact).max() <= 1e-5 * y.std()
 
 
 @pytest.mark.parametrize("regressor", [FOREST, BOOSTING])
@@ -102,6 +135,31 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(prepared, few_trees
     assert_rows(*(evaluation.predictions(prepared.matrix, fitted) for fitted in fits))
 
 
+def test_a_forest_over_several_tasks_does_not_depend_on_the_cores(spark, few_trees):
+    dataset, predictions = prepare(generated_catalog(spark, 25_000, 5)), []
+    settings = spark.sparkContext._jsc.sc().conf()
+    for cores in (2, 7):
+        settings.set("spark.default.parallelism", str(cores))
+        try:
+            assert spark.sparkContext.defaultParallelism == cores
+            fitted = fit_models(dataset.side(TRAIN), specs_for([FOREST], [REVENUE], few_trees))
+        finally:
+            settings.remove("spark.default.parallelism")
+        predictions.append(evaluation.predictions(dataset.side(TEST), fitted))
+    assert_rows(*predictions)
+
+
+def test_the_matrix_report_comes_with_a_shape_and_a_preview(spark, odd_dir, odd, tmp_path):
+    preparation.model_matrix_report(spark, odd_dir, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    names, first_rows = odd.encoder.feature_names, odd.side(TRAIN).orderBy("course_id").take(3)
+    assert_rows(store.read("matrix_shape"), [(19, len(names), 4, 2)])
+    assert_rows(
+        store.read("train_matrix_preview"),
+        [(row[0], *cell) for row in first_rows for cell in zip(names, map(float, row.features))],
+    )
+
+
 def test_the_overfit_report_measures_both_sides(prepared, arrays, models, predicted):
     report = evaluation.overfit_report(prepared.matrix, models).collect()
     assert len(report) == 10

@@ -72,6 +72,7 @@ SQL_OF = {
     preparation.scaler_statistics: preparation_sql.SCALER_STATISTICS_SQL,
     preparation.baseline_metrics: preparation_sql.BASELINE_METRICS_SQL,
     preparation.build_training_matrix: preparation_sql.TRAINING_MATRIX_SQL,
+    preparation.model_matrix_report: launch_sql.MODEL_MATRIX_REPORT_SQL,
     launch.validate_proposals: launch_sql.VALIDATE_PROPOSALS_SQL,
     launch.proposal_features: launch_sql.PROPOSAL_FEATURES_SQL,
     launch.proposal_model_matrix: launch_sql.PROPOSAL_MODEL_MATRIX_SQL,
