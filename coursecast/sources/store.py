@@ -89,15 +89,11 @@ class Draft:
         """The folder of a table in this version."""
         return self.store.path(table, self.number)
 
-    def appended_so_far(self, table: str, like: DataFrame) -> DataFrame:
-        """The rows that earlier versions added to a table that has the columns of `like`."""
-        if not self.earlier:
-            return like.where("false")
-        return self.store.read_versions(table, self.earlier, like.schema).drop(VERSION)
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table, and return it as read back."""
-        rows.write.parquet(self.path(table))
+    def write(
+        self, table: str, rows: DataFrame, options: Mapping[str, object] | None = None
+    ) -> DataFrame:
+        """Write a table, with these Parquet `options`, and return it as read back."""
+        rows.write.options(**options or {}).parquet(self.path(table))
         return self.store.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursecast.models.bundle import Bundle
 from coursecast.models.scoring import score_proposals
-from coursecast.operators.sizing import stage
+from coursecast.operators.sizing import cached
 from coursecast.sources import workbooks
 from coursecast.sources.schemas import TRANSACTIONS, Table
 from coursecast.sources.store import Draft, Store
@@ -25,13 +25,9 @@ def append_scored_proposals(draft: Draft, proposals: DataFrame, bundle: Bundle)
 def append_workbooks(draft: Draft, files: DataFrame, table: Table = TRANSACTIONS) -> None:
     """Append each file's rows to `WORKBOOK_TRANSACTIONS` and its outcome to `WORKBOOK_STATUS`."""
     sheets = {"Transactions": table}
-    cells = stage(workbooks.read_cells(files, sheets))
-    draft.write_all(
-        {
-            WORKBOOK_TRANSACTIONS: workbooks.typed_rows(cells, "Transactions", sheets),
-            WORKBOOK_STATUS: cells.where("sheet_row IS NULL").select("workbook_id", "status"),
-        }
-    )
+    with cached(workbooks.read_cells(files, sheets)) as cells:
+        draft.write(WORKBOOK_TRANSACTIONS, workbooks.typed_rows(cells, "Transactions", sheets))
+        draft.write(WORKBOOK_STATUS, cells.where("sheet_row IS NULL")[["workbook_id", "status"]])
 
 
 def workbook_receipts(store: Store) -> DataFrame:

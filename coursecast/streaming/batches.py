@@ -9,14 +9,17 @@ them, so no watermark could bound that state, and as tables they can be read at
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursecast.sources.files import exists, list_names
-from coursecast.sources.schemas import Table
+from coursecast.sources.schemas import MissingColumnError, Table
 from coursecast.sources.store import Draft, Store
 from coursecast.sources.workbooks import as_workbooks
 
@@ -24,6 +27,8 @@ from coursecast.sources.workbooks import as_workbooks
 Merge = Callable[[Draft, DataFrame], object]
 
 FILES_PER_BATCH = 1000
+SOURCE_FILE, SOURCE_ROW = "source_file", "source_row"
+GLOB_CHARACTER = re.compile(r"[][*?{}\\]")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -40,19 +45,22 @@ class Inbox:
         return table.with_text_ids() if self.text_ids else table
 
     def rows(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The arriving Parquet files, as a stream with a table's declared schema.
+        """The arriving Parquet files, as a stream with a table's columns and each row's source.
 
-        It is an error if the files that are already there lack one of the table's columns.
+        It is an error if a file lacks one of the columns: at once if it is the folder's first,
+        and otherwise when `start_stream` comes to its batch.
         """
         table = self.declared(table)
         if any(name.endswith(".parquet") for name in list_names(spark, self.folder)):
             table.require_columns(spark.read.parquet(self.folder).columns)
-        return table.conform(self._load(spark, "parquet", table.ddl))
+        source = f"_metadata.file_path AS {SOURCE_FILE}", f"_metadata.row_index AS {SOURCE_ROW}"
+        traced = self._load(spark, "parquet", table.ddl).selectExpr("*", *source)
+        return table.conform(traced, keep_undeclared=True)
 
     def xlsx_files(self, spark: SparkSession) -> DataFrame:
-        """The arriving xlsx files, as a stream of workbooks."""
+        """The arriving xlsx files, as a stream of workbooks with their source."""
         files = self._load(spark, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter="*.xlsx")
-        return as_workbooks(files)
+        return as_workbooks(files, f"_metadata.file_path AS {SOURCE_FILE}", f"0 AS {SOURCE_ROW}")
 
     def _load(self, spark: SparkSession, source: str, schema: str, **options: str) -> DataFrame:
         # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -87,6 +95,8 @@ def start_stream(
         raise FileNotFoundError(f"{folder} holds tables, but not the checkpoint of their stream.")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if SOURCE_FILE in batch.columns:
+            batch = _from_whole_files(batch)
         apply_batch(folder, f"stream batch {batch_id}", batch, merge)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -96,3 +106,22 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _from_whole_files(batch: DataFrame) -> DataFrame:
+    """The rows of a batch, each once, when it is certain that none of its files lacks a column.
+
+    Spark reads a missing column as nulls, so only files with a column of nothing but nulls are
+    opened again. A batch has no more files than `files_per_batch`.
+    """
+    columns = batch.drop(SOURCE_FILE, SOURCE_ROW).columns
+    per_file = batch.groupBy(SOURCE_FILE).agg(F.array_min(F.array(*map(F.count, columns))))
+    fewest_values = {unquote(file): fewest for file, fewest in per_file.collect()}
+    for file in (file for file, fewest in fewest_values.items() if fewest == 0):
+        stored = batch.sparkSession.read.parquet(GLOB_CHARACTER.sub(r"\\\g<0>", file))
+        if missing := sorted(set(columns) - set(stored.columns)):
+            raise MissingColumnError(f"{file} lacks {', '.join(missing)}.")
+    # A name such as "sales [2].parquet" makes Spark read the batch's other files a second time.
+    if any(map(GLOB_CHARACTER.search, fewest_values)):
+        batch = batch.dropDuplicates([SOURCE_FILE, SOURCE_ROW])
+    return batch.select(columns)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.operators.sizing import stage
+from coursecast.operators.sizing import cached
 from coursecast.sources.store import VERSION, Draft, Store, Version
 
 # Part of the layout: existing folders can be read only with the value that wrote them.
@@ -45,11 +45,12 @@ class KeyedTable:
         """
         if not draft.earlier:
             return self.upsert(draft, amounts)
-        amounts, scope = stage(amounts), list(scope or self.keys)
-        touched = self._history(draft, amounts).join(amounts.select(scope), scope, "left_semi")
+        scope = list(scope or self.keys)
         sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
-        merged = self._newest(touched).unionByName(amounts).groupBy(*self.keys).agg(*sums)
-        return self.upsert(draft, merged)
+        with cached(amounts):
+            touched = self._history(draft, amounts).join(amounts.select(scope), scope, "left_semi")
+            merged = self._newest(touched).unionByName(amounts).groupBy(*self.keys).agg(*sums)
+            return self.upsert(draft, merged)
 
     def _history(self, draft: Draft, like: DataFrame) -> DataFrame:
         return draft.store.read_versions(self.name, _since_snapshot(draft.earlier), like.schema)

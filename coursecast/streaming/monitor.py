@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.functions.numeric import null_cells, total
-from coursecast.operators.joins import unseen_rows
-from coursecast.operators.sizing import stage
 from coursecast.sources.store import Draft
 from coursecast.streaming.keyed import KeyedTable
+from coursecast.streaming.seen import SeenRows
 
 MONTHLY_QUALITY = KeyedTable("monthly_quality", ("month_label",))
-DISTINCT_ROWS = "distinct_rows"
+DISTINCT_ROWS = SeenRows("distinct_rows", clustered_by="transaction_date")
 UNDATED = "undated"
 
 
@@ -20,19 +19,13 @@ def merge_quality_counts(draft: Draft, transactions: DataFrame, courses: DataFra
     """Update `MONTHLY_QUALITY`: rows, missing cells, duplicates and unknown courses.
 
     A copy may come any time after its original, so every distinct row is stored. Copies share
-    their date, and so a batch is compared only with the stored rows of the months that it has.
+    their date, and so a batch is compared only with the stored rows of the days that it has.
     """
     month = F.coalesce(F.date_format("transaction_date", "yyyy-MM"), F.lit(UNDATED))
-    rows = transactions.withColumn("month_label", month)
-    counts = stage(_batch_counts(rows, transactions.columns, courses))
-
-    months = counts.agg(F.collect_list("month_label")).first()[0]
-    seen = draft.appended_so_far(DISTINCT_ROWS, rows).where(F.col("month_label").isin(months))
-    # Sorted files let Parquet skip the other months, without a folder of small files for each.
-    by_month = unseen_rows(rows, seen).sortWithinPartitions("month_label")
-    originals = draft.write(DISTINCT_ROWS, by_month)
-
-    firsts = originals.groupBy("month_label").agg(F.count("*").alias("originals"))
+    month = month.alias("month_label")
+    counts = _batch_counts(transactions.select("*", month), transactions.columns, courses)
+    originals = DISTINCT_ROWS.add(draft, transactions)
+    firsts = originals.groupBy(month).agg(F.count("*").alias("originals"))
     amounts = counts.join(firsts, "month_label", "left").selectExpr(
         "month_label",
         "row_count",

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.operators import catalog, sales
-from coursecast.operators.joins import lookup, unseen_rows
+from coursecast.operators.joins import lookup
+from coursecast.operators.sizing import cached
 from coursecast.session import together
 from coursecast.sources.store import Draft
 from coursecast.streaming.keyed import KeyedTable
+from coursecast.streaming.seen import SeenRows
 
 COURSE_METRICS = KeyedTable("course_metrics", ("course_id",))
 COURSE_SUMMARY = KeyedTable("course_summary", ("course_id",))
@@ -21,7 +23,7 @@ DAILY_REVENUE = KeyedTable("daily_category_revenue", ("transaction_date", "cours
 # What the merges remember: a main teacher and a distinct count do not add up, but these do.
 TEACHER_TALLIES = KeyedTable("teacher_tallies", ("course_id", "teacher_id"))
 BUYER_COUNTS = KeyedTable("buyer_counts", ("course_id",))
-BUYERS = "buyers"
+BUYERS = SeenRows("buyers", clustered_by="course_id")
 
 
 def merge_course_metrics(draft: Draft, transactions: DataFrame) -> None:
@@ -51,7 +53,8 @@ def merge_course_summary(
     how = "inner" if draft.earlier else "left"
     changed = catalog.fill_unsold(courses.select("course_id").join(sold, "course_id", how))
     names = teachers.select("teacher_id", "teacher_name")
-    COURSE_SUMMARY.upsert(draft, catalog.with_teacher(changed, names))
+    with cached(changed):
+        COURSE_SUMMARY.upsert(draft, catalog.with_teacher(changed, names, key_source=changed))
 
 
 def merge_daily_revenue(draft: Draft, transactions: DataFrame, courses: DataFrame) -> None:
@@ -75,8 +78,7 @@ def _merged_sales(draft: Draft, transactions: DataFrame) -> DataFrame:
 def _merged_buyer_counts(draft: Draft, transactions: DataFrame) -> DataFrame:
     """The all-time distinct buyers of the courses in a batch. Only new pairs are stored."""
     purchases = transactions.where("course_id IS NOT NULL").select("course_id", "user_id")
-    pairs = purchases.where("user_id IS NOT NULL")
-    new_pairs = draft.write(BUYERS, unseen_rows(pairs, draft.appended_so_far(BUYERS, pairs)))
+    new_pairs = BUYERS.add(draft, purchases.where("user_id IS NOT NULL"))
     gains = (
         new_pairs.unionByName(purchases.select("course_id"), allowMissingColumns=True)
         .groupBy("course_id")

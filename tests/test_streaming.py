@@ -4,16 +4,27 @@ import random
 from collections import Counter
 from datetime import date
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from coursecast.plans import continuous, launch, reports
+from coursecast.session import work_folder
 from coursecast.sources import files
-from coursecast.sources.schemas import PROPOSALS, TRANSACTIONS, MissingColumnError
+from coursecast.sources.schemas import (
+    COURSES,
+    PROPOSALS,
+    TEACHERS,
+    TRANSACTIONS,
+    MissingColumnError,
+    Table,
+)
 from coursecast.sources.store import Store, publish
+from coursecast.sources.tables import load_tables
 from coursecast.streaming import arrivals, monitor, sales
 from coursecast.streaming.batches import Inbox, apply_batch
+from coursecast.streaming.seen import SeenRows
 from tests.catalogs import APRIL, MARCH, ODD_CATALOG, write_table
 from tests.comparison import assert_rows
 from tests.spreadsheets import build_workbook, headers
@@ -149,6 +160,82 @@ def test_a_stream_refuses_files_without_its_columns(spark, tmp_path):
         Inbox(str(tmp_path)).rows(spark, TRANSACTIONS)
 
 
+def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, odd_dir, tmp_path):
+    def deliver(name, table, row):
+        write_table(tmp_path / "outbox", table, [row])
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "outbox").rename(tmp_path / "in" / name)
+
+    deliver("a.parquet", TRANSACTIONS, ("X", 1, 1, MARCH, 5.0, "Card", 1))
+    inbox, output = Inbox(f"{tmp_path}/in"), f"{tmp_path}/out"
+    query = continuous.follow_daily_revenue(spark, odd_dir, inbox, output, every="0 seconds")
+    try:
+        deliver("all null [1].parquet", TRANSACTIONS, ("Y", 1, 1, MARCH, None, "Card", 1))
+        query.processAllAvailable()
+        columns = {name: kind for name, kind in TRANSACTIONS.columns.items() if name != "amount"}
+        deliver("c.parquet", Table("short", columns), ("Z", 1, 1, MARCH, "Card", 1))
+        with pytest.raises(StreamingQueryException, match="c.parquet lacks amount"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(sales.DAILY_REVENUE.read(Store(spark, output)), [(MARCH, "Data", 2, 5.0)])
+
+
+def test_file_names_that_look_like_patterns_repeat_no_row(spark, odd_dir, tmp_path):
+    rows = [("X", 1, 1, MARCH, 5.0, "Card", 1)] * 2
+    workbook = build_workbook({"Transactions": [headers(TRANSACTIONS), *rows]})
+    (tmp_path / "books").mkdir()
+    for name in ("sales", "sales [1]", "sales {2}"):
+        write_table(tmp_path / "in" / f"{name}.parquet", TRANSACTIONS, rows)
+        (tmp_path / "books" / f"{name}.xlsx").write_bytes(workbook)
+    days, books = Store(spark, f"{tmp_path}/days"), Store(spark, f"{tmp_path}/loaded")
+    for query in (
+        continuous.follow_daily_revenue(spark, odd_dir, Inbox(f"{tmp_path}/in"), days.folder),
+        continuous.follow_workbooks(spark, Inbox(f"{tmp_path}/books"), books.folder),
+    ):
+        query.awaitTermination()
+    assert_rows(sales.DAILY_REVENUE.read(days), [(MARCH, "Data", 6, 30.0)])
+    assert_rows(arrivals.workbook_receipts(books).select("row_count"), [(2,)] * 3)
+
+
+def test_a_batch_reads_few_folders_and_only_its_own_part_of_a_long_history(spark, tmp_path):
+    store, days = Store(spark, str(tmp_path)), SeenRows("rows", clustered_by="day")
+
+    def of_days(*numbers):
+        return spark.range(1000).selectExpr("id", f"explode(array{numbers}) AS day").coalesce(1)
+
+    for day in range(1, 23):
+        with store.new_version() as draft:
+            assert days.add(draft, of_days(day, max(1, day // 2))).count() == 1000
+    with store.new_version() as draft:
+        reach = days.within_reach(draft, of_days(3, 3))
+        assert len({path.rpartition("/")[0] for path in reach.inputFiles()}) == 4
+        assert len(reach.collect()) == 1000
+        scan = reach._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 16_000
+        everything = spark.range(1000).selectExpr("id", "nullif(int(id), 0) AS day")
+        assert days.add(draft, everything).count() == 1000 - 22
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_batches_leave_nothing_in_the_work_folder_or_in_memory(spark, odd_dir, tmp_path):
+    courses, teachers, log = load_tables(spark, odd_dir, COURSES, TEACHERS, TRANSACTIONS)
+    merges = {
+        "metrics": sales.merge_course_metrics,
+        "summary": partial(sales.merge_course_summary, courses=courses, teachers=teachers),
+        "quality": partial(monitor.merge_quality_counts, courses=courses),
+    }
+
+    def scratch():
+        kept = spark.sparkContext._jsc.getPersistentRDDs()
+        return {*files.list_names(spark, work_folder(spark)), *kept}
+
+    before = scratch()
+    for (name, merge), label in product(merges.items(), "ab"):
+        apply_batch(f"{tmp_path}/{name}", label, log, merge)
+    assert scratch() <= before
+
+
 def test_streamed_scores_equal_batch_scores(spark, odd_dir, bundle_dir, run_stream):
     job = partial(continuous.follow_proposals, spark, odd_dir, bundle_dir=bundle_dir)
     store = run_stream(job, PROPOSALS, ODD_CATALOG["proposals"])
