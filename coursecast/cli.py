@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coursecast.operators.dashboard import Selection
 from coursecast.plans import (
     audit,
     continuous,
@@ -18,6 +19,7 @@ from coursecast.plans import (
     launch,
     modeling,
     preparation,
+    refresh,
     reports,
     study,
     training,
@@ -45,12 +47,15 @@ OPTIONS = {
     "output_dir": ("--output", "folder that receives the job's tables"),
     "bundle_dir": ("--bundle", "folder of the model bundle"),
     "proposals_path": ("--proposals", "Parquet proposals, if not those in the input folder"),
+    "workbooks_dir": ("--workbooks", "folder of workbooks, if not the input folder"),
     "batch_path": ("--batch", "Parquet transactions to merge"),
     "batch_name": ("--batch-name", "name by which a repeated delivery is recognized"),
     "inbox": ("--inbox", "folder in which new files arrive"),
     "every": ("--every", "keep running and look for files this often, such as '1 minute'"),
 }
-OPTIONAL = ("proposals_path", "every")
+OPTIONAL = ("proposals_path", "workbooks_dir", "every")
+
+SHOWN_ROWS = 50
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
@@ -76,14 +81,20 @@ COMMANDS = {
     "ingest-workbooks": ingest.ingest_workbooks,
     "import-csv": ingest.import_csv_tables,
     "upsert-catalog": ingest.workbook_catalog_upsert,
+    "refresh": refresh.refresh_from_workbooks,
+    "intake": reports.audit_and_merge,
     "audit": audit.data_quality_audit,
     "report": reports.build_reporting_tables,
     "dashboard": dashboard.dashboard_refresh,
+    "select": dashboard.answer_selection,
     "explore": exploration.exploration_report,
     "prepare": preparation.build_training_matrix,
+    "inspect-matrix": preparation.model_matrix_report,
     "study": study.full_catalog_study,
     "train": training.train_and_save_models,
     "score": launch.score_proposals,
+    "score-current": launch.score_with_current_benchmarks,
+    "backtest": launch.launch_advice_backtest,
     "query": run_query,
     "merge-batch": continuous.merge_transaction_batch,
     "follow-courses": continuous.follow_course_summary,
@@ -116,6 +127,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "inbox" in options:
         details = {name: options.pop(name) for name in ("files_per_batch", "text_ids")}
         options["inbox"] = Inbox(options["inbox"], **details)
+    if "categories" in options:
+        options["selection"] = Selection(*map(options.pop, Selection._fields))
     try:
         result = job(spark, **options)
     except (MissingTableError, MissingColumnError) as error:
@@ -123,7 +136,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:
-        result.show(truncate=60)
+        result.show(SHOWN_ROWS, truncate=60)
 
 
 def _add_option(command: argparse.ArgumentParser, job: Callable, parameter: str) -> None:
@@ -142,6 +155,19 @@ def _add_option(command: argparse.ArgumentParser, job: Callable, parameter: str)
         command.add_argument("--text-ids", action="store_true", help="ids are codes, not numbers")
     if parameter == "inbox":
         command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    if parameter == "multi_line":
+        command.add_argument(
+            "--multi-line",
+            nargs="*",
+            choices=ingest.CSV_TABLES,
+            default=ingest.CSV_TABLES,
+            help="the only tables with line breaks inside fields; files of the others are split",
+        )
+    if parameter == "selection":
+        for flag in ("--categories", "--levels", "--types"):
+            command.add_argument(flag, nargs="*", help="the ticked values; all if left out")
+        for flag in ("--price-min", "--price-max"):
+            command.add_argument(flag, type=float, help="included; open if left out")
 
 
 def _is_query(function: Callable) -> bool:

@@ -8,6 +8,7 @@ bound is open. A course without a price never passes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,16 @@ FACETS = ("course_category", "course_level", "course_type")
 ANY_CATEGORY = "any"
 
 
+class Selection(NamedTuple):
+    """An unsaved selection. Whatever is left out passes everything."""
+
+    categories: Sequence[str | None] | None = None
+    levels: Sequence[str | None] | None = None
+    types: Sequence[str | None] | None = None
+    price_min: float | None = None
+    price_max: float | None = None
+
+
 def filter_domains(courses: DataFrame) -> DataFrame:
     """The options that each facet offers, null among them if a course has no value."""
     return courses.unpivot([], list(FACETS), "column_name", "option_value").distinct()
@@ -43,7 +54,7 @@ def filter_courses(
     price_min: float | None = None,
     price_max: float | None = None,
 ) -> DataFrame:
-    """The courses of a single, unsaved selection, as a filter that reaches the scan."""
+    """The courses of a single, unsaved selection. The lists are pushed down to the scan."""
     selected = courses.where(_priced_within(F.lit(price_min), F.lit(price_max)))
     for facet, options in zip(FACETS, (categories, levels, types)):
         if options is not None:
@@ -52,11 +63,30 @@ def filter_courses(
     return selected
 
 
+def figures_by_category(selected: DataFrame) -> DataFrame:
+    """The headline figures of one selection per category, and overall with a null category."""
+    groups = selected.groupBy("course_category").agg(
+        F.sum("total_revenue").alias("revenue"),
+        F.sum("enrollment_count").alias("enrollments"),
+        F.sum("course_price").alias("prices"),
+        F.count("*").alias("courses"),
+    )
+    overall = groups.agg(F.lit(None), *map(total, groups.columns[1:]))
+    figures = groups.where("course_category IS NOT NULL").union(overall)
+    return figures.selectExpr(
+        "course_category",
+        "revenue AS total_revenue",
+        "enrollments AS total_enrollments",
+        "nvl(try_divide(prices, courses), 0) AS avg_price",
+        "courses AS course_count",
+    )
+
+
 def apply_selections(courses: DataFrame, selections: DataFrame) -> DataFrame:
     """One row per saved selection and course that passes it: `filter_id` and the course.
 
-    This is an equi-join on the category. A course meets only the selections that tick its
-    category or leave the category open, however many others there are.
+    A course meets the selections that tick its category, and all that leave the category open.
+    So the work is the number of courses times the number of open selections at least.
     """
     anything = F.lit(ANY_CATEGORY)
     ticked = F.array_distinct(F.transform("course_categories", _category_key))

@@ -1,17 +1,33 @@
-"""Everything that the catalog dashboard shows, for every saved selection."""
+"""Everything that the catalog dashboard shows, for saved and unsaved selections."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.operators import catalog, dashboard
 from coursecast.operators.categories import BENCHMARKS, with_category_benchmarks
+from coursecast.operators.dashboard import Selection
+from coursecast.operators.joins import union_all
 from coursecast.operators.sizing import stage
-from coursecast.plans.inputs import load_sold_courses
+from coursecast.plans.inputs import load_sold_courses, load_taught_courses
 from coursecast.sources.schemas import COURSES, DASHBOARD_FILTERS, TEACHERS, TRANSACTIONS
-from coursecast.sources.store import publish
+from coursecast.sources.store import output_store, publish
 from coursecast.sources.tables import load_table, load_tables
 
+# The whole catalog, the dear paid courses, a narrow choice, and a selection with no level ticked.
+EXAMPLE_SELECTIONS = (
+    Selection(),
+    Selection(types=["Paid"], price_min=350, price_max=490),
+    Selection(
+        categories=["Data Analysis", "Children's Learning"],
+        levels=["Beginner", "Intermediate"],
+        price_max=300,
+    ),
+    Selection(levels=[]),
+)
+
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories, levels and types that a user can tick."""
@@ -70,6 +86,44 @@ def dashboard_refresh(
     return publish(spark, output_dir, tables)["category_performance"]
 
 
+def answer_selection(
+    spark: SparkSession, data_dir: str, output_dir: str, selection: Selection = Selection()
+) -> DataFrame:
+    """The headline figures of an unsaved selection, overall and per category.
+
+    They come from the course summary kept in the output folder, which the first call builds.
+    Running the reporting job on that folder brings it up to date.
+    """
+    summary = _kept_summary(spark, data_dir, output_dir)
+    return _answer(summary, selection).orderBy("course_category")
+
+
+def adhoc_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selections: Sequence[Selection] = EXAMPLE_SELECTIONS,
+) -> DataFrame:
+    """`answer_selection` for several selections, numbered from 1, from one course summary."""
+    summary = _kept_summary(spark, data_dir, output_dir)
+    return union_all(
+        _answer(summary, selection).selectExpr(f"{number} AS selection_no", "*")
+        for number, selection in enumerate(selections, 1)
+    )
+
+
+def _answer(summary: DataFrame, selection: Selection) -> DataFrame:
+    return dashboard.figures_by_category(dashboard.filter_courses(summary, *selection))
+
+
+def _kept_summary(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    store = output_store(spark, output_dir)
+    if not store.versions():
+        tables = load_tables(spark, data_dir, COURSES, TRANSACTIONS, TEACHERS)
+        publish(spark, store.folder, {"course_summary": catalog.course_summary(*tables)})
+    return store.read("course_summary")
+
+
 def _load_sold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     courses, transactions, selections = load_tables(
         spark, data_dir, COURSES, TRANSACTIONS, DASHBOARD_FILTERS
@@ -79,7 +133,5 @@ def _load_sold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def _load_taught(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    *tables, selections = load_tables(
-        spark, data_dir, COURSES, TRANSACTIONS, TEACHERS, DASHBOARD_FILTERS
-    )
-    return catalog.taught_courses(*tables), selections
+    taught = load_taught_courses(spark, data_dir, "teacher_name", "years_of_experience")
+    return taught, load_table(spark, data_dir, DASHBOARD_FILTERS)

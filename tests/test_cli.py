@@ -32,6 +32,12 @@ def test_any_query_can_be_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert_rows(Store(spark, str(tmp_path)).read("price_bounds"), [(-1.0, 1200.0)])
 
 
+def test_a_selection_is_given_as_options(odd_dir, tmp_path, capsys):
+    selection = ["--categories", "Data", "Design", "--types", "Paid", "--price-max", "300"]
+    cli.main(["select", "--input", odd_dir, "--output", str(tmp_path), *selection])
+    assert "|NULL|200.0|2|200.0|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_stream_ends_once_it_has_caught_up(spark, odd_dir, tmp_path):
     write_table(tmp_path / "in" / "a.parquet", TRANSACTIONS, [("X", 1, 1, MARCH, 5.0, "Card", 1)])
     folders = ["--input", odd_dir, "--inbox", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]

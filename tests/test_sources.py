@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from coursecast import cli
 from coursecast.plans import ingest
 from coursecast.session import work_folder
 from coursecast.sources.csv_files import load_csv_table, write_csv
@@ -87,6 +88,21 @@ def test_imported_csv_tables_are_the_input_of_other_jobs(spark, odd_dir, tmp_pat
         assert_rows(load_table(spark, f"{tmp_path}/out", table), original.replace("", None))
 
 
+def test_csv_files_without_line_breaks_are_split(spark, odd_dir, tmp_path):
+    for table in CATALOG_TABLES:
+        write_csv(load_table(spark, odd_dir, table).coalesce(1), f"{tmp_path}/csv/{table.name}")
+    folders = ["--input", f"{tmp_path}/csv", "--output", f"{tmp_path}/out"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        cli.main(["import-csv", *folders, "--multi-line", "courses", "teachers"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for table in CATALOG_TABLES:
+        imported = load_table(spark, f"{tmp_path}/out", table)
+        assert_rows(imported, load_table(spark, odd_dir, table).replace("", None))
+        assert (len(imported.inputFiles()) > 3) == (table.name == "course_transactions")
+
+
 def test_a_stopped_run_is_never_seen(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(MissingTableError):
