@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.frames import broadcast_if_it_fits, busy_cores, materialize, one_per_id
+from coursecast.operators.sizing import input_bytes
 
 LINE = ["doc_id", "line_no"]
 OTHER_BLANKS = "\t\v\f\r"
@@ -36,6 +37,11 @@ HASH_BITS = 56
 CLASSES_PER_DOUBLING = 3
 TOP_CLASS = 127
 
+# Every task holds the frequency classes, a byte for each cell. They are put together in pages.
+BYTES_PER_CELL = 512
+MIN_CELLS, MAX_CELLS = 2**16, 2**26
+PAGE_CELLS = 2**14
+
 # The lines of a token up to this frequent may meet in one task.
 CROWDED_COUNT = 2**14
 
@@ -49,7 +55,9 @@ NARROW_BITMAP_TOKENS = 64
 WAVE_GROWTH = 16
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_cells: int = 2**20) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, threshold: float = 0.8, rarity_cells: int | None = None
+) -> DataFrame:
     """Per document: `doc_id`, the `text` that is left, `n_lines` and `n_removed`.
 
     Blank lines always stay and are not counted, so null and empty texts are unchanged. Texts and
@@ -57,15 +65,15 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_cells: int = 2**
     document, with the greatest of their texts. A row without an id has no place in the order: it
     is unchanged and removes nothing.
 
-    Token frequencies are counted in `rarity_cells` hashed cells. More cells rank the tokens of a
-    larger vocabulary better; the result is the same for any number.
+    Token frequencies are counted in `rarity_cells` hashed cells, by default as many as suit the
+    size of the input. More cells rank a large vocabulary better; the result is the same for any.
     """
     cleaned = _cleaned(docs.select("doc_id", "text"), threshold, rarity_cells)
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_cells: int = 2**20
+    docs: DataFrame, threshold: float = 0.8, rarity_cells: int | None = None
 ) -> DataFrame:
     """`docs` with all its columns and the texts of `dedup_lines`; `n_chars` follows the text.
 
@@ -80,14 +88,15 @@ def drop_repeated_lines(
     return left.select(document.alias("document")).select("document.*")
 
 
-def _cleaned(docs: DataFrame, threshold: float, rarity_cells: int) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: float, rarity_cells: int | None) -> DataFrame:
     """The columns of `dedup_lines`, whether a row was `emptied`, and the row as `document`."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     docs = one_per_id(docs)
+    cells = rarity_cells or min(max(input_bytes(docs) // BYTES_PER_CELL, MIN_CELLS), MAX_CELLS)
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     texts = busy_cores(docs.select(doc_id, text).where("doc_id IS NOT NULL"))
-    kept = _kept_lines(texts, Fraction(threshold).limit_denominator(10_000), rarity_cells)
+    kept = _kept_lines(texts, Fraction(threshold).limit_denominator(10_000), cells)
     kept = materialize(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
 
     rows = docs.select(F.struct("*").alias("document"), doc_id)
@@ -150,7 +159,9 @@ def _rarity(lines: DataFrame, cells: int) -> Column:
     rank = F.least(F.floor(F.log2("count") * CLASSES_PER_DOUBLING), F.lit(TOP_CLASS))
     in_order = F.sort_array(F.collect_list(F.col("cell").cast("long") * (TOP_CLASS + 1) + rank))
     classes = F.transform(in_order, lambda entry: (entry % (TOP_CLASS + 1)).cast("tinyint"))
-    return materialize(counts.agg(classes.alias("classes"))).scalar()
+    pages = counts.groupBy(F.expr(f"cell div {PAGE_CELLS} AS page")).agg(classes.alias("classes"))
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("page", "classes")))["classes"])
+    return materialize(pages.agg(whole.alias("classes"))).scalar()
 
 
 def _first_of_each_set(lines: DataFrame, cells: int, threshold: Fraction) -> DataFrame:
