@@ -4,12 +4,15 @@ Toxic documents go, then repeated lines, near copies and documents that leak a b
 is left is encoded. Every stage takes a session, the documents that the stage before it kept, and
 the data folder with `documents`, `labels` and `benchmark`. All but the last keep every column.
 
-Null and empty texts pass every stage, texts of any length are read whole, and an empty table
-stays empty. Each operator's docstring says what becomes of ties and of null or repeated ids.
+Null and empty texts get the base rate of toxicity and pass all other stages. Texts of any length
+are read whole, and an empty table stays empty. Of equal lines or documents the first stays, rows
+that share an id become one, and a row without an id is never a duplicate.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.llm import (
@@ -21,6 +24,7 @@ from coursecast.llm import (
     toxicity,
 )
 from coursecast.llm.frames import materialize
+from coursecast.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -45,7 +45,7 @@ def test_rare_languages_are_learned_from_a_bounded_sample(model):
 
 
 def test_the_temperature_calibrates_noisy_labels(spark):
-    noisy = train_language_model(labelled(spark, samples(3, 2500, noise=0.4)), SMALL)
+    noisy = train_language_model(labelled(spark, samples(3, 10_000, noise=0.4)), SMALL)
     guesses = [(*noisy.predict(text), lang) for text, lang in samples(4, 2000, noise=0.4)]
     accuracy = np.mean([guess == lang for guess, _, lang in guesses])
     assert noisy.temperature != 1
