@@ -112,12 +112,13 @@ class Words:
         places = np.arange(ends[-1]) + np.repeat(parts.starts[self.codes] - ends[:-1], counts)
         return Words(parts.vocabulary, parts.codes[places], ends[self.starts])
 
-    def distinct(self) -> Words:
-        """Every text with each of its words once, in no particular order."""
+    def counted(self) -> tuple[Words, np.ndarray]:
+        """Every text with each of its words once, in no particular order, and their counts."""
         pairs = np.sort(self.owners << 32 | self.codes)
-        pairs = pairs[run_bounds(pairs)[:-1]]
+        runs = run_bounds(pairs)
+        pairs = pairs[runs[:-1]]
         starts = np.searchsorted(pairs, np.arange(len(self.starts)) << 32)
-        return Words(self.vocabulary, pairs.astype(np.int32), starts)
+        return Words(self.vocabulary, pairs.astype(np.int32), starts), np.diff(runs)
 
     @property
     def lengths(self) -> np.ndarray:

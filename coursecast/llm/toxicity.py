@@ -1,10 +1,10 @@
 """A toxicity classifier that is regularised to ignore which group a text mentions.
 
-It is a sparse logistic regression on which words and word stems a text holds, so harmless text
-around an insult cannot dilute it. Abuse often names its targets, and a plain classifier learns to
-flag the names. Here every labelled sentence with an identity term is paired with a copy in which
-the terms are swapped, and the difference d of their logits is penalised (counterfactual logit
-pairing, Garg et al., 2019).
+It is a sparse logistic regression on counts of words and word stems. They are not divided by the
+length of the text, so padding does not dilute an insult. Abuse often names its targets, and a
+plain classifier learns to flag the names. Here every labelled sentence with an identity term is
+paired with a copy in which the terms are swapped, and the difference d of their logits is
+penalised (counterfactual logit pairing, Garg et al., 2019).
 
 The penalty is log(2 cosh(d / 2)), a smooth |d| / 2. It equals the mean logistic loss of the
 pair's feature difference under both labels, so MLlib minimises it along with the ordinary loss.
@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 SENTENCE_END = r"(?<=[.!?])\s+|\n"
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
+# A term's value is the root of its count up to this: each use says less than the one before.
+SATURATING_COUNT = 9
+
 # Pairs have no intercept, so it is a feature. It is this large for the penalty to pass it by.
 INTERCEPT_VALUE = 10.0
 
@@ -58,14 +62,16 @@ class ToxicitySettings:
     At most `max_examples` labelled documents are used, drawn by a hash of their id. The model
     holds at most `max_terms` terms: those with the strongest evidence, a log-likelihood ratio of
     `min_evidence` at least, of being commoner in toxic texts. `penalty` is the elastic-net weight
-    on the summed loss, and `counterfactual_weight` that of a swapped pair against an example.
+    on the summed loss. Against a harmless example, a toxic one weighs `toxic_weight`, since they
+    are few, and a swapped pair `counterfactual_weight`.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 20_000
+    max_terms: int = 5000
     min_evidence: float = 4.0
-    penalty: float = 0.3
-    counterfactual_weight: float = 4.0
+    penalty: float = 1.0
+    toxic_weight: float = 4.0
+    counterfactual_weight: float = 8.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
 
@@ -85,9 +91,10 @@ class ToxicityModel:
         def logit(texts: pa.Array) -> pa.Array:
             logits = np.full(len(texts), intercept)
             for part in arrays.slices(texts):
-                found = _terms(texts[part], terms)
+                found, values = _terms(texts[part], terms)
                 each = weights[pc.index_in(found.vocabulary, terms).fill_null(-1).to_numpy()]
-                logits[part] += np.bincount(found.owners, each[found.codes], len(found.lengths))
+                evidence = each[found.codes] * values
+                logits[part] += np.bincount(found.owners, evidence, len(found.lengths))
             return pa.array(logits)
 
         return 1 / (1 + F.exp(-logit(text)))
@@ -120,7 +127,7 @@ def train_toxicity(
         fitIntercept=False,
         standardization=False,
         regParam=settings.penalty / rows.agg(F.sum("weight")).first()[0],
-        elasticNetParam=0.9,
+        elasticNetParam=0.5,
         maxIter=80,
         tol=1e-4,
     )
@@ -182,8 +189,8 @@ def _telling_terms(
     return [row.term for row in best.collect()]
 
 
-def _terms(texts: pa.Array, among: pa.Array | None = None) -> arrays.Words:
-    """The distinct words and stems of each text, or only those `among` the given ones."""
+def _terms(texts: pa.Array, among: pa.Array | None = None) -> tuple[arrays.Words, np.ndarray]:
+    """The distinct words and stems of each text, or those `among` the given ones, with values."""
     words = arrays.Words.of(texts).matches(WORD)
     lower = pc.utf8_lower(words.vocabulary)
     letters = pc.utf8_length(lower)
@@ -193,12 +200,13 @@ def _terms(texts: pa.Array, among: pa.Array | None = None) -> arrays.Words:
         spellings.append(pc.if_else(pc.greater_equal(letters, length), stem, ""))
     if among is not None:
         spellings = [pc.if_else(pc.is_in(each, among), each, "") for each in spellings]
-    return words.respelled(pc.binary_join_element_wise(*spellings, " ")).distinct()
+    terms, counts = words.respelled(pc.binary_join_element_wise(*spellings, " ")).counted()
+    return terms, np.sqrt(np.minimum(counts, SATURATING_COUNT))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sliced(batches):
-        terms = _terms(batch["text"])
+        terms, _ = _terms(batch["text"])
         count = partial(np.bincount, minlength=len(terms.vocabulary))
         in_toxic = terms.codes[batch["label"].to_numpy()[terms.owners] == 1]
         yield pa.record_batch(
@@ -211,25 +219,28 @@ def _training_rows(
 ) -> Iterator[pa.RecordBatch]:
     """Sparse features of each example, and under both labels those of each swap's difference."""
 
-    def present(texts: pa.Array) -> list[set[int]]:
-        found = _terms(texts, terms)
-        places = pc.index_in(found.vocabulary, terms).take(found.codes)
-        return [set(each) for each in arrays.list_array(found.starts, places).to_pylist()]
+    def features_of(texts: pa.Array) -> list[dict[int, float]]:
+        found, values = _terms(texts, terms)
+        places = pc.index_in(found.vocabulary, terms).take(found.codes).to_numpy()
+        spans = (slice(*ends) for ends in pairwise(found.starts))
+        return [dict(zip(places[span].tolist(), values[span].tolist())) for span in spans]
 
     def row(label: float, weight: float, features: dict[int, float]) -> dict:
         places = sorted(features)
         values = [features[place] for place in places]
         return {"label": label, "weight": weight, "places": places, "values": values}
 
+    class_weights = {0.0: 1.0, 1.0: settings.toxic_weight}
     for batch in arrays.sliced(batches):
         rows = [
-            row(label, 1.0, dict.fromkeys(found, 1.0) | {len(terms): INTERCEPT_VALUE})
-            for label, found in zip(batch["label"].to_pylist(), present(batch["text"]))
+            row(label, class_weights[label], found | {len(terms): INTERCEPT_VALUE})
+            for label, found in zip(batch["label"].to_pylist(), features_of(batch["text"]))
         ]
         # MLlib drops a feature that never varies. A row without features adds only a constant.
         rows.append(row(0.0, len(rows) / 2, {}))
-        for ours, theirs in zip(*map(present, _swapped_pairs(batch["text"], settings))):
-            change = dict.fromkeys(ours - theirs, 1.0) | dict.fromkeys(theirs - ours, -1.0)
+        for ours, theirs in zip(*map(features_of, _swapped_pairs(batch["text"], settings))):
+            differing = dict(ours.items() ^ theirs.items())
+            change = {place: ours.get(place, 0) - theirs.get(place, 0) for place in differing}
             if change and settings.counterfactual_weight:
                 rows += [row(label, settings.counterfactual_weight / 2, change) for label in (0, 1)]
         yield pa.RecordBatch.from_pylist(rows)
