@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from coursecast.llm import arrays
 from coursecast.llm.frames import broadcast_if_it_fits, materialize, prefixed, texts_of, valid_text
 
-# A number with its separators, a run of letters, or a sign that stands for a unit.
-TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+|[\p{Sc}%°]"
+# A number with its separators, a word or a code such as H2O, or a sign that stands for a unit.
+TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|\p{L}[\p{L}\p{M}\p{N}]*|[\p{Sc}%°]"
 
 # English words for numbers.
 NUMBER_WORDS = """

@@ -29,6 +29,7 @@ CASES = {
     "exact": (f"Before. {walk(**ORIGINAL)} After.", (1, 1.0, False)),
     "upper case": (walk(**ORIGINAL).upper().replace(" ", "!!\n"), (1, 1.0, False)),
     "all slots changed": (walk(**CHANGED), (1, 1.0, True)),
+    "units without a space": (walk(**CHANGED).replace("0 km", "0km"), (1, 1.0, True)),
     "names exchanged": (walk(**ORIGINAL | {"a": "Bob", "b": "Alice"}), (1, 1.0, True)),
     "lower case, new numbers": (walk(**ORIGINAL | {"x": "8"}).lower(), (1, 1.0, True)),
     "two variants": (f"{walk(**CHANGED)} {walk(**CHANGED | {'a': 'Ida'})}", (1, 1.0, True)),
