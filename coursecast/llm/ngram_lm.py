@@ -31,7 +31,6 @@ from coursecast.operators.sizing import shuffle_partitions
 
 NGRAMS_PER_BUCKET = 500_000
 BUCKETS_PER_TASK = 4
-BLOCKS_PER_TASK = 4
 
 BLOCK_COLUMNS = "doc_ids array<long>, lengths array<long>, vocabulary binary, codes binary"
 
@@ -41,6 +40,9 @@ CELL_SCHEMA = pa.schema(
     {"bucket": pa.int64(), "block": pa.int64(), "ngrams": pa.binary(), "counts": pa.binary()}
 )
 
+# The counts that a block's n-grams found in a bucket, packed into `width` bytes each.
+JOINED_COLUMNS = "bucket long, block long, width long, counts binary"
+
 
 @dataclass(frozen=True)
 class NgramCounts:
@@ -101,12 +103,13 @@ def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
 
 def _score(blocks: DataFrame, model: NgramCounts, backoff: float, leave_out: bool) -> DataFrame:
     joined = []
-    for n, table in enumerate(model.tables, 1):
+    # The longest n-grams have the largest shuffle, so they go while least else is stored.
+    for n, table in reversed(list(enumerate(model.tables, 1))):
         cells = _exploded(blocks, n, model.buckets, with_counts=False)
-        found = _by_bucket(table.union(cells), model.buckets).mapInArrow(_join, CELL_COLUMNS)
-        joined.append(materialize(found.select("block", F.lit(n).alias("n"), "bucket", "counts")))
+        found = _by_bucket(table.union(cells), model.buckets).mapInArrow(_join, JOINED_COLUMNS)
+        joined.append(materialize(found.withColumn("n", F.lit(n))))
 
-    tasks = max(shuffle_partitions(blocks), blocks.count() // BLOCKS_PER_TASK)
+    tasks = max(shuffle_partitions(blocks), blocks.count())
     texts, counts = (
         side.repartition(tasks, "block").groupBy("block") for side in (blocks, union_all(joined))
     )
@@ -133,12 +136,14 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sliced(batches):
         words = arrays.Words.of(pc.utf8_lower(batch["text"]))
         whole = np.array([0, len(batch)])
+        # The high bytes of codes are mostly zero, and compress to nothing when they lie together.
+        byte_planes = words.codes.view(np.uint8).reshape(-1, 4).T
         yield pa.record_batch(
             {
                 "doc_ids": arrays.list_array(whole, batch["doc_id"]),
                 "lengths": arrays.list_array(whole, words.lengths),
                 "vocabulary": [arrays.string_hashes(words.vocabulary).tobytes()],
-                "codes": [words.codes.tobytes()],
+                "codes": [byte_planes.tobytes()],
             }
         )
 
@@ -146,7 +151,8 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _decode_block(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[arrays.Words, np.ndarray]:
     """The words of one block, and the hash of each."""
     vocabulary = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)
-    codes = np.frombuffer(blocks["codes"][row].as_py(), np.int32)
+    byte_planes = np.frombuffer(blocks["codes"][row].as_py(), np.uint8).reshape(4, -1)
+    codes = np.stack(byte_planes, axis=1).ravel().view(np.int32)
     starts = arrays.offsets(blocks["lengths"][row].values.to_numpy())
     return arrays.Words(pa.array(vocabulary), codes, starts), vocabulary[codes]
 
@@ -193,8 +199,10 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = _unpack(part["ngrams"])
             places = np.minimum(np.searchsorted(known, asked), len(known) - 1)
             cuts = arrays.offsets(pc.binary_length(part["ngrams"]).to_numpy() // 8)
-            found = _pack(counts[places] * (known[places] == asked), cuts)
-            yield _cells(part["bucket"], part["block"], None, found)
+            found = counts[places] * (known[places] == asked)
+            found = found.astype(np.min_scalar_type(found.max(initial=0)))
+            packed = {"width": np.full(len(part), found.itemsize), "counts": _pack(found, cuts)}
+            yield pa.record_batch({"bucket": part["bucket"], "block": part["block"]} | packed)
 
 
 @dataclass(frozen=True)
@@ -211,10 +219,10 @@ class _Backoff:
         contexts = (self.n_words - words.lengths * self.leave_out)[owners]
         shares, matched = 1 / (contexts + 1), np.zeros(len(hashes), np.int64)
         for n in range(1, self.order + 1):
-            joined = found.filter(pc.equal(found["n"], n)).sort_by("bucket")["counts"]
+            joined = found.filter(pc.equal(found["n"], n)).sort_by("bucket")
             counts, whole = np.zeros(len(hashes), np.int64), positions >= n - 1
             ngrams = arrays.window_hashes(hashes, n)[whole]
-            counts[whole] = self._counts_of_uses(ngrams, owners[whole], _unpack(joined))
+            counts[whole] = self._counts_of_uses(ngrams, owners[whole], joined)
             known = counts > 0
             shares[known], matched[known] = counts[known] / contexts[known], n
             contexts = np.roll(counts, 1)
@@ -231,11 +239,13 @@ class _Backoff:
         )
 
     def _counts_of_uses(
-        self, ngrams: np.ndarray, owners: np.ndarray, distinct_counts: np.ndarray
+        self, ngrams: np.ndarray, owners: np.ndarray, joined: pa.Table
     ) -> np.ndarray:
-        """Hand the counts of the sorted distinct n-grams to each of their uses."""
+        """Hand the joined counts of the sorted distinct n-grams to each of their uses."""
         _, places, uses = np.unique(ngrams, return_inverse=True, return_counts=True)
-        counts = distinct_counts.view(np.int64)[places]
+        cells = zip(joined["counts"].to_pylist(), joined["width"].to_pylist())
+        parts = [np.frombuffer(packed, f"u{width}") for packed, width in cells]
+        counts = np.concatenate([*parts, places[:0]], dtype=np.int64, casting="unsafe")[places]
         if self.leave_out:
             again = np.flatnonzero(uses[places] > 1)
             in_document = owners[again] << 32 | places[again]
@@ -252,11 +262,12 @@ def _cells(*columns: object) -> pa.RecordBatch:
 
 
 def _pack(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """64-bit numbers as one binary value between each two cuts."""
-    buffers = [None, pa.py_buffer((8 * cuts).astype(np.int32)), pa.py_buffer(numbers)]
+    """Numbers as one binary value between each two cuts."""
+    ends = (numbers.itemsize * cuts).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(numbers)]
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
 
 
-def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _unpack(packed: pa.Array) -> np.ndarray:
     """All the 64-bit numbers of some binary values."""
     return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint64)
