@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pickle
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -76,12 +78,16 @@ def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model with its code. A Python worker unpacks it once for all of its tasks."""
-    return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(model)))
+    packed = zlib.compress(cloudpickle.dumps(model), level=1)
+    return spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zlib.decompress, packed)))
 
 
 @dataclass(frozen=True)
-class _Packed:
-    payload: bytes
+class _Call:
+    """Turns into the result of a call when it is unpickled."""
+
+    function: Callable
+    argument: Any
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self.payload,)
+        return self.function, (self.argument,)

@@ -194,7 +194,7 @@ def _fit(examples: DataFrame, untrained: LanguageModel, settings: LanguageSettin
     model = share(spark, untrained)
     state = np.zeros((2, len(untrained.featurizer.idf), len(untrained.languages)), np.float32)
     for _ in range(settings.epochs):
-        start = spark.sparkContext.broadcast(state)
+        start = share(spark, state)
         changes = by_shard.applyInArrow(
             lambda shard: _run_epoch(shard, model.value, start.value, settings),
             "place long, change float",
