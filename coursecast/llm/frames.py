@@ -12,10 +12,12 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.llm.arrays import SLICE_BYTES
 from coursecast.operators.sizing import can_broadcast, input_bytes
 from coursecast.session import new_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Up to this size, shuffling an input costs less than leaving cores idle.
 SMALL_INPUT_BYTES = 64 * 2**20
@@ -28,10 +30,21 @@ def valid_text() -> Column:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The columns `doc_id` and `text` alone, ready for slow work on every row."""
+    use_small_batches(docs.sparkSession)
     ids = F.col("doc_id").cast("long").alias("doc_id")
     return busy_cores(docs.select(ids, valid_text().alias("text")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python no more text at once than a task works on, unless it was told.
+
+    Spark's default batch is copied several times outside the heap. Results are lazy, so the
+    setting has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(SLICE_BYTES))
+
+
 def busy_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small input of few files to all cores. Any other input stays where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

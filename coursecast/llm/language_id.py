@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm import arrays
-from coursecast.llm.frames import busy_cores, materialize, share, texts_of, valid_text
+from coursecast.llm.frames import (
+    busy_cores,
+    materialize,
+    share,
+    texts_of,
+    use_small_batches,
+    valid_text,
+)
 
 UNDETERMINED = "und"
 
@@ -136,6 +143,7 @@ def train_language_model(
     some for calibration, the temperature stays 1. Every task holds the model, so it is an error
     if languages times features exceed `MAX_WEIGHTS`.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.select(valid_text().alias("text"), F.col("lang").cast("string"))
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", "lang"), 1))

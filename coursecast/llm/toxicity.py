@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm import arrays
-from coursecast.llm.frames import busy_cores, materialize, texts_of, valid_text
+from coursecast.llm.frames import busy_cores, materialize, texts_of, use_small_batches, valid_text
 
 # Terms for groups of people. Those of one line can stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -109,6 +109,7 @@ def train_toxicity(
     equal examples count once. Without any telling term, the model gives every text the smoothed
     share of toxic examples; without examples that is a quarter.
     """
+    use_small_batches(docs.sparkSession)
     examples = materialize(_examples(docs, labels, settings.max_examples))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     terms = _telling_terms(examples, total, toxic, settings) if 0 < toxic < total else []
@@ -147,6 +148,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(valid_text()) < threshold)
 
 
