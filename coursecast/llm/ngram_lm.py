@@ -85,7 +85,7 @@ def score_against_rest(docs: DataFrame, order: int = 3, backoff: float = 0.4) ->
 def _blocks(docs: DataFrame) -> DataFrame:
     """The coded words of all rows. Storing them fixes the numbers of the blocks for good."""
     blocks = texts_of(docs).mapInArrow(_code_blocks, BLOCK_COLUMNS)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), large_rows=True)
 
 
 def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
@@ -97,7 +97,7 @@ def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
     tables = []
     for n in range(1, order + 1):
         cells = _by_bucket(_exploded(blocks, n, buckets, with_counts=True), buckets)
-        tables.append(materialize(cells.mapInArrow(add_up, CELL_COLUMNS)))
+        tables.append(materialize(cells.mapInArrow(add_up, CELL_COLUMNS), large_rows=True))
     return NgramCounts(tables, buckets, n_words)
 
 

@@ -4,6 +4,9 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from coursecast.llm import ngram_lm
 from tests.comparison import assert_rows
@@ -73,3 +76,15 @@ def test_tables_without_words(spark):
     assert ngram_lm.score_against_rest(documents(spark, []), order=1).isEmpty()
     found = ngram_lm.score_against_rest(documents(spark, [(1, None)]), order=2)
     assert_rows(found, [(1, 0, 0, 0.0, None)])
+
+
+def test_blocks_and_buckets_are_stored_and_read_one_at_a_time(spark):
+    spark.conf.set(BATCH_ROWS, "3")
+    try:
+        blocks = ngram_lm._blocks(documents(spark, corpus(4, 200)))
+    finally:
+        spark.conf.unset(BATCH_ROWS)
+    for table in (blocks, *ngram_lm._count(blocks, order=1, min_count=1).tables):
+        footers = [pq.read_metadata(urlparse(file).path) for file in table.inputFiles()]
+        assert max(footer.num_rows for footer in footers) > 1
+        assert all(footer.num_row_groups == footer.num_rows for footer in footers)
