@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.numeric import cents
 from coursecast.operators import sales
-from coursecast.operators.joins import HotKeys, lookup
+from coursecast.operators.joins import lookup, lookup_all
 
 
 def fill_unsold(courses: DataFrame) -> DataFrame:
@@ -62,11 +62,9 @@ def master_transactions(
     """
     users = users.withColumnsRenamed({"age": "age_user", "gender": "gender_user"})
     teachers = teachers.withColumnsRenamed({"age": "age_trans", "gender": "gender_trans"})
-    hot = HotKeys(transactions, "user_id", "teacher_id", "course_id")
-    # Each join may shuffle the rows so far, so the narrowest table goes first.
-    widened = lookup(transactions, users, "user_id", key_source=hot, unique=False)
-    widened = lookup(widened, teachers, "teacher_id", key_source=hot)
-    widened = lookup(widened, courses, "course_id", key_source=hot)
+    # A join may shuffle the rows so far, so the narrowest table goes first.
+    tables = {"user_id": users, "teacher_id": teachers, "course_id": courses}
+    widened = lookup_all(transactions, tables, repeated=["user_id"])
     columns = (name for table in (transactions, courses, teachers, users) for name in table.columns)
     return widened.select(*dict.fromkeys(columns))
 

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from coursecast.operators.sizing import can_broadcast, input_bytes, shuffle_partitions, stage
+from coursecast.operators.sizing import (
+    can_broadcast,
+    input_bytes,
+    shuffle_partitions,
+    sizes_to_shuffle,
+    stage,
+    tasks_for,
+)
 from coursecast.session import ensure_checkpoint_dir
 from coursecast.sources.tables import local_table
 
@@ -24,13 +31,20 @@ MAX_TRACKED = 1_000_000
 # Broadcasting a batch pays off against a history this many times its size.
 SIFT_RATIO = 8
 
+# A task sorts so many rows for its joins without spilling.
+TASK_ROWS = 1_500_000
+
+# About the unpacked size of a row that one join has widened.
+WIDENED_ROW_BYTES = 200
+
 
 class HotKeys:
     """The frequent values of some key columns, found in one pass when they are first needed."""
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, tasks: int | None = None) -> None:
         self._rows, self._keys = rows, keys
-        self._all_pieces = min(math.ceil(shuffle_partitions(rows) / PIECE_SHARE), MAX_TRACKED)
+        tasks = tasks or shuffle_partitions(rows)
+        self._all_pieces = min(math.ceil(tasks / PIECE_SHARE), MAX_TRACKED)
 
     def pieces(self, key: str) -> DataFrame:
         """The keys too frequent for one task, with the number of `pieces` that each needs.
@@ -93,6 +107,36 @@ def lookup(
     return joined.where("matched OR pieces IS NULL").select(columns)
 
 
+def lookup_all(
+    rows: DataFrame, tables: Mapping[str, DataFrame], repeated: Collection[str] = ()
+) -> DataFrame:
+    """A left `lookup` of stored `rows` in a table for each key. `repeated` keys are not unique.
+
+    The large tables go first and share one shuffle of `rows`, while those are still narrow. The
+    number of its tasks follows from the number of rows, so that their sorts do not spill.
+    """
+
+    def can_be_sliced(key: str) -> bool:
+        hashes_alike = dict(rows.dtypes)[key] == dict(tables[key].dtypes)[key]
+        is_even = key not in repeated or HotKeys(tables[key], key).pieces(key).isEmpty()
+        return hashes_alike and is_even
+
+    sizes = sizes_to_shuffle(rows.sparkSession, tables)
+    sizes = {key: size for key, size in sizes.items() if can_be_sliced(key)}
+    widened = rows
+    if sizes:
+        row_count = rows.count()
+        tasks = tasks_for(rows, row_count / TASK_ROWS)
+        hot = HotKeys(rows, *sizes, tasks=tasks)
+        for slices in _grids(sizes, tasks, row_count):
+            widened = _join_on_grid(widened, tables, slices, hot)
+    others = [key for key in tables if key not in sizes]
+    hot = HotKeys(rows, *others)
+    for key in others:
+        widened = lookup(widened, tables[key], key, key_source=hot, unique=key not in repeated)
+    return widened
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that are not in `seen`, where null equals null.
 
@@ -113,6 +157,49 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
+def _grids(sizes: Mapping[str, int], tasks: int, row_count: int) -> list[dict[str, int]]:
+    """For each shuffle, the tables that it serves and into how many slices each is cut.
+
+    Tables get a shuffle each if their copies would outweigh the shuffles that sharing saves.
+    """
+    slices = dict.fromkeys(sizes, 1)
+    while (cells := math.prod(slices.values())) < tasks:
+        slices[max(sizes, key=lambda key: sizes[key] / slices[key])] += 1
+    copied = sum(size * (cells // slices[key] - 1) for key, size in sizes.items())
+    if copied <= (len(sizes) - 1) * row_count * WIDENED_ROW_BYTES:
+        return [slices]
+    return [{key: tasks} for key in sizes]
+
+
+def _join_on_grid(
+    rows: DataFrame, tables: Mapping[str, DataFrame], slices: Mapping[str, int], hot: HotKeys
+) -> DataFrame:
+    """Left-join several tables in one shuffle, with a task for each combination of their slices.
+
+    A row goes to the one `cell` that has the slices of all its keys. A slice goes to every cell
+    of which it is a part. The pieces of a frequent key lie in consecutive slices.
+    """
+    counts = list(slices.values())
+    cells = math.prod(counts)
+    strides = {key: math.prod(counts[:place]) for place, key in enumerate(slices)}
+    offsets = {
+        key: F.pmod(F.hash(key).cast("long") + F.col("piece"), slices[key]).cast("int") * stride
+        for key, stride in strides.items()
+    }
+    rows = rows.withColumn("cell", F.lit(0))
+    for key, offset in offsets.items():
+        rows = _cut(rows, hot.pieces(key), "piece").withColumn("cell", F.col("cell") + offset)
+    rows = rows.drop("piece").repartitionById(cells, "cell")
+
+    for key, stride in strides.items():
+        table = _copy(tables[key], hot.pieces(key), "piece").where(F.col("piece") < slices[key])
+        first_cells = [cell for cell in range(cells) if cell // stride % slices[key] == 0]
+        table = table.withColumn("cell", F.explode(F.lit(first_cells)))
+        table = table.withColumn("cell", F.col("cell") + offsets[key]).drop("piece")
+        rows = rows.join(table.repartitionById(cells, "cell").hint("merge"), [key, "cell"], "left")
+    return rows.drop("cell")
+
+
 def _cut(rows: DataFrame, hot: DataFrame, name: str) -> DataFrame:
     """Assign each row to one piece of its key. Null keys match nothing, so they go anywhere.
 
