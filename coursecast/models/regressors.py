@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -46,6 +46,9 @@ FOREST_TASK_MEGABYTES = 64
 TASK_ROWS = (8_000, 500_000)
 PREFERRED_TASKS = 32
 
+# Boosting starts two tasks for each part of the rows and level of a tree, and each does little.
+BOOSTING_TASK_ROWS = (100_000, 500_000)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -89,8 +92,12 @@ def fit_models(train: DataFrame, specs: Iterable[ModelSpec]) -> dict[ModelSpec,
 
     A boosted fit is hundreds of short jobs in a row, so all fits are submitted together.
     """
-    examples = _Examples.of(train)
-    fits = {spec: partial(_fit, spec, examples) for spec in specs}
+    specs = list(specs)
+    examples = boosted = _Examples.of(train)
+    tasks = _tasks(examples.count, BOOSTING_TASK_ROWS)
+    if tasks < _tasks(examples.count, TASK_ROWS) and any(s.regressor == BOOSTING for s in specs):
+        boosted = replace(examples, rows=_laid_out(train, tasks))
+    fits = {s: partial(_fit, s, boosted if s.regressor == BOOSTING else examples) for s in specs}
     return concurrently(train.sparkSession, fits)
 
 
@@ -116,11 +123,7 @@ class _Examples:
         count = train.count()
         if count == 0:
             raise ValueError("There are no complete courses to train on.")
-        most, fewest = (math.ceil(count / size) for size in TASK_ROWS)
-        tasks = max(fewest, min(most, PREFERRED_TASKS))
-        # A forest draws its resamples by position, so the layout follows from the rows alone.
-        ordered = train.repartition(tasks, "course_id").sortWithinPartitions("course_id")
-        rows = checkpoint(ordered.select("features", *TARGETS.values()))
+        rows = _laid_out(train, _tasks(count, TASK_ROWS))
         statistics = rows.agg(
             Summarizer.metrics("min", "max").summary(F.col("features")).alias("bounds"),
             *(F.stddev_pop(column).alias(target) for target, column in TARGETS.items()),
@@ -129,6 +132,17 @@ class _Examples:
         return cls(rows, count, {target: statistics[target] for target in TARGETS}, varying or [0])
 
 
+def _tasks(count: int, task_rows: tuple[int, int]) -> int:
+    most, fewest = (math.ceil(count / size) for size in task_rows)
+    return max(fewest, min(most, PREFERRED_TASKS))
+
+
+def _laid_out(train: DataFrame, tasks: int) -> DataFrame:
+    # A forest draws its resamples by position, so the layout follows from the rows alone.
+    ordered = train.repartition(tasks, "course_id").sortWithinPartitions("course_id")
+    return checkpoint(ordered.select("features", *TARGETS.values()))
+
+
 def _fit(spec: ModelSpec, examples: _Examples) -> PipelineModel:
     if spec.regressor == LASSO:
         return _fit_lasso(spec, examples)
