@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.functions.numeric import null_cells, total
+from coursecast.functions.numeric import null_cells
+from coursecast.operators.joins import lookup
 from coursecast.sources.store import Draft
 from coursecast.streaming.keyed import KeyedTable
 from coursecast.streaming.seen import SeenRows
@@ -21,11 +22,9 @@ def merge_quality_counts(draft: Draft, transactions: DataFrame, courses: DataFra
     A copy may come any time after its original, so every distinct row is stored. Copies share
     their date, and so a batch is compared only with the stored rows of the days that it has.
     """
-    month = F.coalesce(F.date_format("transaction_date", "yyyy-MM"), F.lit(UNDATED))
-    month = month.alias("month_label")
-    counts = _batch_counts(transactions.select("*", month), transactions.columns, courses)
+    counts = _by_month(_daily_counts(transactions, courses))
     originals = DISTINCT_ROWS.add(draft, transactions)
-    firsts = originals.groupBy(month).agg(F.count("*").alias("originals"))
+    firsts = _by_month(originals.groupBy("transaction_date").agg(F.count("*").alias("originals")))
     amounts = counts.join(firsts, "month_label", "left").selectExpr(
         "month_label",
         "row_count",
@@ -36,19 +35,25 @@ def merge_quality_counts(draft: Draft, transactions: DataFrame, courses: DataFra
     MONTHLY_QUALITY.add(draft, amounts)
 
 
-def _batch_counts(rows: DataFrame, columns: list[str], courses: DataFrame) -> DataFrame:
-    """A batch's counts by month. It is grouped by course first, so the join has no hot key."""
-    per_course = rows.groupBy("month_label", "course_id").agg(
-        F.count("*").alias("rows"), F.sum(null_cells(columns)).alias("nulls")
-    )
+def _daily_counts(transactions: DataFrame, courses: DataFrame) -> DataFrame:
+    """A batch's counts by day. Days are few however large the batch and the catalog are."""
+    nulls = null_cells(transactions.columns).alias("nulls")
+    rows = transactions.select("transaction_date", "course_id", nulls)
     known = courses.select("course_id", F.lit(True).alias("is_known"))
     is_unknown = F.isnotnull("course_id") & F.isnull("is_known")
     return (
-        per_course.join(known, "course_id", "left")
-        .groupBy("month_label")
+        lookup(rows, known, "course_id", key_source=rows)
+        .groupBy("transaction_date")
         .agg(
-            F.sum("rows").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.sum("nulls").alias("missing_cells"),
-            total(F.when(is_unknown, F.col("rows"))).alias("unknown_course_rows"),
+            F.count_if(is_unknown).alias("unknown_course_rows"),
         )
     )
+
+
+def _by_month(daily: DataFrame) -> DataFrame:
+    """Add up daily counts, so that a label is formatted once per day and not once per row."""
+    month = F.coalesce(F.date_format("transaction_date", "yyyy-MM"), F.lit(UNDATED))
+    sums = (F.sum(name).alias(name) for name in daily.columns if name != "transaction_date")
+    return daily.groupBy(month.alias("month_label")).agg(*sums)
