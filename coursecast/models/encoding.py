@@ -23,6 +23,9 @@ from coursecast.sources.tables import local_table
 SCALER_SCHEMA = "feature string, train_rows bigint, train_mean double, train_scale double"
 FEATURES_SCHEMA = "position int, feature string, is_scaled boolean"
 
+# Up to so many features, copying a dense vector costs less than encoding a row anew.
+DENSE_FEATURES = 256
+
 
 def feature_vocabulary(inputs: DataFrame) -> DataFrame:
     """Every value of the text inputs, with the name of its indicator.
@@ -116,6 +119,28 @@ class FeatureEncoder:
         features = F.col("assembled").alias("features", metadata=size)
         return assembled.select(*inputs.columns, features)
 
+    def encode_each(
+        self, inputs: DataFrame, number: str, values: str, missing: float = math.nan
+    ) -> DataFrame:
+        """`encode` a copy of each row for every entry of its array `values`, taken as `number`.
+
+        All other inputs stay as they are, so they are encoded once for all the copies.
+        """
+        width, place = len(self.feature_names), NUMBERS.index(number)
+        if width > DENSE_FEATURES:
+            return self.encode(inputs.withColumn(number, F.explode(values)), missing)
+        once = self.encode(inputs, missing)
+        once = once.withColumn("features", vector_to_array(F.col("features")))
+        mean, scale = self.scaling.get(number, (0.0, 1.0))
+        entries = F.concat(
+            F.slice("features", 1, place),
+            F.array(F.coalesce((F.col(number) - mean) / scale, F.lit(missing))),
+            F.slice("features", place + 2, width),
+        )
+        size = {"ml_attr": {"num_attrs": width}}
+        features = array_to_vector(entries).alias("features", metadata=size)
+        return once.withColumn(number, F.explode(values)).select(*inputs.columns, features)
+
     def itemize(self, encoded: DataFrame) -> DataFrame:
         """Replace `features` by one row per `feature` with its `feature_value`, zeros included."""
         # No array is empty, and the outer form spares Spark from building each twice to see.

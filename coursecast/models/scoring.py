@@ -71,11 +71,12 @@ def best_prices(
     """
     valid = _benchmarked(rules.validate_proposals(proposals).where("is_valid"), bundle)
     own_price = F.col("own_price")
-    tried = F.concat(F.array(own_price), F.lit([float(price) for price in prices]))
+    classes = rules.price_classes(proposals.sparkSession, prices)
     trials = (
         spread(valid, "proposal_id")
         .withColumnRenamed("course_price", "own_price")
-        .withColumn("course_price", F.explode(tried))
+        .withColumn("prices", F.explode(F.array(F.array(own_price), *map(F.lit, classes))))
+        .withColumn("course_price", F.col("prices")[0])
     )
     price = F.col("course_price")
     grade = decisions.demand_grade(F.col("forecast_demand"), policy)
@@ -83,7 +84,7 @@ def best_prices(
     grades = (decisions.LOW, decisions.MEDIUM, decisions.HIGH)
     best_from_grade = F.array([F.max(F.when(grade >= floor, outcome)) for floor in grades])
     searched = (
-        _with_forecasts(trials, bundle, policy)
+        _with_forecasts(trials, bundle, policy, prices="prices")
         .groupBy("proposal_id")
         .agg(
             F.max(F.when(price == own_price, outcome)).alias("own"),
@@ -160,9 +161,16 @@ def _benchmarked(rows: DataFrame, bundle: Bundle, other: DataFrame | None = None
     return lookup_benchmarks(rows, bundle.tables[CATEGORY_BENCHMARKS] if other is None else other)
 
 
-def _with_forecasts(benchmarked: DataFrame, bundle: Bundle, policy: LaunchPolicy) -> DataFrame:
+def _with_forecasts(
+    benchmarked: DataFrame, bundle: Bundle, policy: LaunchPolicy, prices: str | None = None
+) -> DataFrame:
+    """Forecast each row at its price, or at each of an array of `prices` of that price's class."""
+    inputs = proposal_inputs(benchmarked)
     # MLlib rejects missing numbers. Such rows are given zeros, and their predictions discarded.
-    encoded = bundle.encoder.encode(proposal_inputs(benchmarked), missing=0.0)
+    if prices is None:
+        encoded = bundle.encoder.encode(inputs, missing=0.0)
+    else:
+        encoded = bundle.encoder.encode_each(inputs, "course_price", prices, missing=0.0)
     encoded, complete = encoded.withColumn("is_complete", is_complete()), F.col("is_complete")
     models = {name: bundle.models[target] for target, name in RAW_PREDICTIONS.items()}
     predicted = predict(encoded, models).withColumns(

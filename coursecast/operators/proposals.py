@@ -6,12 +6,15 @@ flagged, never dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions import decisions, features
 from coursecast.functions.decisions import DEFAULT_POLICY, LaunchPolicy
 from coursecast.operators.features import shared_feature_columns
+from coursecast.sources.tables import local_table
 
 # The values that a proposal may have, both limits included.
 ALLOWED_RANGES = {
@@ -54,6 +57,14 @@ def proposal_features(proposals: DataFrame) -> DataFrame:
     )
 
 
+def price_classes(spark: SparkSession, prices: Iterable[float]) -> list[list[float]]:
+    """Some prices, in groups within which a proposal has the same `proposal_features`."""
+    table = local_table(spark, ((float(price),) for price in prices), "price double")
+    price = F.col("price")
+    classes = table.coalesce(1).groupBy(features.price_band(price), price > 0)
+    return sorted(row.prices for row in classes.agg(F.array_agg(price).alias("prices")).collect())
+
+
 def heuristic_forecast(benchmarked: DataFrame, policy: LaunchPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add the two `FORECASTS` without a model, from the category's average enrollment."""
     demand = decisions.heuristic_demand(
