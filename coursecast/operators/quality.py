@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.names import quoted, with_plain_names
 from coursecast.functions.numeric import null_cells, round_even, total
-from coursecast.operators.grouping import aggregate_many, hashable_columns
+from coursecast.operators.grouping import TASK_GROUPS, aggregate_many, hashable_columns
 from coursecast.operators.joins import union_all
 from coursecast.operators.ordering import cumulative_distribution, quartiles, with_rank
 from coursecast.operators.sizing import can_broadcast, is_small, stage
@@ -205,7 +205,37 @@ def _column_totals(tables: Tables) -> DataFrame:
 
 
 def _distinct_values(table: DataFrame, columns: list[_Column]) -> DataFrame:
-    """One row per column and distinct value, from one scan, reduced to what all types share.
+    """One row per column and distinct value, reduced to what all types share.
+
+    Each column of a large table is read and grouped by itself. In a shared hash table, a column
+    of ids would slow down all the others and make them spill with it.
+    """
+    if is_small(table) or (row_count := table.count()) <= TASK_GROUPS:
+        return _stacked_values(table, columns)
+    many_valued = _many_valued(table.sample(TASK_GROUPS / row_count, seed=0), columns)
+
+    def values_of(column: _Column) -> DataFrame:
+        cells, copies = table.selectExpr(f"{quoted(column.name)} AS value"), F.count("*")
+        if column in many_valued:
+            counted = aggregate_many(cells, ["value"], copies.alias("copies"))
+        else:
+            counted = cells.groupBy("value").agg(copies.alias("copies"))
+        numbered = counted.withColumn("column_no", F.lit(column.number))
+        return _without_types(numbered, {column.kind: "value"})
+
+    return union_all(together(table.sparkSession, *(partial(values_of, c) for c in columns)))
+
+
+def _many_valued(sample: DataFrame, columns: list[_Column]) -> list[_Column]:
+    """The columns that grouping would not halve. This picks the way to count, never a count."""
+    hashable = [column for column in columns if column.name in hashable_columns(sample)]
+    estimates = (F.approx_count_distinct(F.xxhash64(quoted(column.name))) for column in hashable)
+    row_count, *counts = sample.agg(F.count("*"), *estimates).first()
+    return [column for column, count in zip(hashable, counts) if 2 * count > row_count]
+
+
+def _stacked_values(table: DataFrame, columns: list[_Column]) -> DataFrame:
+    """`_distinct_values` from one scan and one aggregation.
 
     The columns are stacked with one slot for each type. That keeps the shuffled rows narrow,
     where several `count_distinct` in one aggregate would pad each with all other columns.
@@ -216,16 +246,17 @@ def _distinct_values(table: DataFrame, columns: list[_Column]) -> DataFrame:
         for number, _, name, kind in columns
     )
     cells = table.selectExpr(f"stack({len(columns)}, {stacked})").toDF("column_no", *slots.values())
-    return (
-        cells.groupBy(cells.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            "column_no",
-            "copies",
-            (null_cells(slots.values()) == len(slots)).alias("is_null"),
-            F.expr(f"length({slots.get('string', 'NULL')}) * copies AS length"),
-            F.expr(f"{slots.get('double', '0D')} * copies AS amount"),
-        )
+    return _without_types(cells.groupBy(cells.columns).agg(F.count("*").alias("copies")), slots)
+
+
+def _without_types(counted: DataFrame, slots: Mapping[str, str]) -> DataFrame:
+    """Replace counted values, which lie in the column that `slots` names for their type."""
+    return counted.select(
+        "column_no",
+        "copies",
+        (null_cells(slots.values()) == len(slots)).alias("is_null"),
+        F.expr(f"length({slots.get('string', 'NULL')}) * copies AS length"),
+        F.expr(f"{slots.get('double', '0D')} * copies AS amount"),
     )
 
 
