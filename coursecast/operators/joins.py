@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from coursecast.operators.grouping import aggregate_many
 from coursecast.operators.sizing import (
     can_broadcast,
     input_bytes,
@@ -140,15 +141,15 @@ def lookup_all(
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that are not in `seen`, where null equals null.
 
-    One aggregation does both, so copies collapse before the only shuffle. If the hashes of `rows`
-    fit in memory, a much larger `seen` is first sifted by them: it is scanned but not shuffled.
+    One aggregation does both, so no row is shuffled twice. If the hashes of `rows` fit in memory,
+    a much larger `seen` is first sifted by them: it is scanned but not shuffled.
     """
     row_hash = F.xxhash64(*rows.columns)
     wanted = rows.select(row_hash.alias("wanted_hash"))
     if input_bytes(seen) > SIFT_RATIO * input_bytes(rows) and can_broadcast(wanted):
         seen = seen.join(F.broadcast(wanted), row_hash == F.col("wanted_hash"), "left_semi")
     marked = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
-    merged = marked.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
+    merged = aggregate_many(marked, rows.columns, F.bool_or("seen").alias("seen"))
     return merged.where("NOT seen").drop("seen")
 
 
