@@ -16,7 +16,7 @@ from coursecast.plans.preparation import NUMERIC_FEATURES, matrix_tables
 from coursecast.plans.reports import complete_reporting_tables
 from coursecast.session import concurrently
 from coursecast.sources.schemas import CATALOG_TABLES, COURSES, TEACHERS
-from coursecast.sources.store import Draft, output_store
+from coursecast.sources.store import LOOKED_UP_OPTIONS, Draft, output_store
 from coursecast.sources.tables import load_as_delivered
 
 
@@ -37,7 +37,7 @@ def full_catalog_study(
             "models": lambda: _write_model_study(draft, taught),
             "audit": lambda: draft.write_all(audit_tables(tables)),
             "reports": lambda: complete_reporting_tables(
-                draft, draft.write("master_transactions", master), summary
+                draft, draft.write("master_transactions", master, LOOKED_UP_OPTIONS), summary
             ),
             "exploration": lambda: draft.write_all(exploration_tables(taught)),
         }
