@@ -96,7 +96,7 @@ def fit_models(train: DataFrame, specs: Iterable[ModelSpec]) -> dict[ModelSpec,
     examples = boosted = _Examples.of(train)
     tasks = _tasks(examples.count, BOOSTING_TASK_ROWS)
     if tasks < _tasks(examples.count, TASK_ROWS) and any(s.regressor == BOOSTING for s in specs):
-        boosted = replace(examples, rows=_laid_out(train, tasks))
+        boosted = replace(examples, rows=_laid_out(examples.rows, tasks))
     fits = {s: partial(_fit, s, boosted if s.regressor == BOOSTING else examples) for s in specs}
     return concurrently(train.sparkSession, fits)
 
@@ -140,7 +140,7 @@ def _tasks(count: int, task_rows: tuple[int, int]) -> int:
 def _laid_out(train: DataFrame, tasks: int) -> DataFrame:
     # A forest draws its resamples by position, so the layout follows from the rows alone.
     ordered = train.repartition(tasks, "course_id").sortWithinPartitions("course_id")
-    return checkpoint(ordered.select("features", *TARGETS.values()))
+    return checkpoint(ordered.select("course_id", "features", *TARGETS.values()))
 
 
 def _fit(spec: ModelSpec, examples: _Examples) -> PipelineModel:
