@@ -37,7 +37,7 @@ def with_teacher(
 ) -> DataFrame:
     """Append the details of each row's `teacher_id`; they are null for an unknown teacher."""
     details = [name for name in teachers.columns if name != "teacher_id"]
-    joined = lookup(courses, teachers, "teacher_id", key_source=key_source)
+    joined = lookup(courses, teachers, "teacher_id", key_source=key_source, many_rows=False)
     return joined.select(*courses.columns, *details)
 
 

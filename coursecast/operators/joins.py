@@ -76,6 +76,7 @@ def lookup(
     how: Literal["left", "inner"] = "left",
     key_source: DataFrame | HotKeys | None = None,
     unique: bool = True,
+    many_rows: bool = True,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed or null, to a stored `table`.
 
@@ -84,12 +85,17 @@ def lookup(
     copied to all of them. Unless the table's keys are `unique`, its own frequent keys are cut up
     in the same way.
 
+    A broadcast beyond Spark's own threshold is only worth it if it spares `many_rows`, such as
+    the transaction log, a shuffle.
+
     Frequent keys are counted in `key_source`, a stored table with the same keys as `rows`, or
     its `HotKeys`. Without one, `rows` is staged so that it is computed only once.
     """
+    spark = rows.sparkSession
     if key_source is None:
-        ensure_checkpoint_dir(rows.sparkSession)
-    if can_broadcast(table):
+        ensure_checkpoint_dir(spark)
+    fits = can_broadcast(table) if many_rows else not sizes_to_shuffle(spark, {key: table})
+    if fits:
         return rows.join(F.broadcast(table), key, how)
     if key_source is None:
         rows = key_source = stage(rows)
