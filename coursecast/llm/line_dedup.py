@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.frames import broadcast_if_it_fits, busy_cores, materialize, one_per_id
+from coursecast.operators.joins import union_all
 from coursecast.operators.sizing import input_bytes
 
 LINE = ["doc_id", "line_no"]
@@ -45,6 +46,9 @@ PAGE_CELLS = 2**14
 # The lines of a token up to this frequent may meet in one task.
 CROWDED_COUNT = 2**14
 
+# Tokens are joined in so many passes, each of which frees its shuffle before the next.
+JOIN_PASSES = 2
+
 # A line posts one more token for every so many that it has, and must then share one more.
 TOKENS_PER_EXTRA = 64
 
@@ -124,7 +128,7 @@ def _kept_lines(texts: DataFrame, threshold: Fraction, rarity_cells: int) -> Dat
     """The lines with tokens that match no earlier line."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     firsts = materialize(_first_of_each_set(lines, rarity_cells, threshold))
-    postings = materialize(_postings_with_partners(firsts, threshold))
+    postings = _postings_with_partners(firsts, threshold)
     suspects = broadcast_if_it_fits(materialize(postings.select(LINE).distinct()))
     suspect_lines = lines.join(suspects, LINE, "left_semi").withColumn("line", _normalised("line"))
     removed = _later_matches(postings, materialize(suspect_lines), threshold)
@@ -229,7 +233,7 @@ def _may_match(threshold: Fraction) -> Column:
 
 
 def _postings_with_partners(firsts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix postings, less those that pass the filters with no other line.
+    """The prefix postings, stored, less those that pass the filters with no other line.
 
     A semi-join finds those without forming pairs, and its two sides share one shuffle. It would
     hold all lines of a token in one task, so the postings of crowded tokens pass untested.
@@ -239,13 +243,17 @@ def _postings_with_partners(firsts: DataFrame, threshold: Fraction) -> DataFrame
         posted = lines.select("*", F.posexplode("prefix").alias("place", "token"))
         return posted.withColumn("rest", F.expr("size - place")).drop("prefix", "place")
 
+    def paired(part: DataFrame) -> DataFrame:
+        other_line = F.expr("this.doc_id != other.doc_id OR this.line_no != other.line_no")
+        others = part.alias("other").hint("merge")
+        return part.alias("this").join(others, _may_match(threshold) & other_line, "left_semi")
+
+    token = F.col("token")
     crowded = int(math.log2(CROWDED_COUNT) * CLASSES_PER_DOUBLING) << HASH_BITS
-    rare = postings(firsts).where(F.col("token") < crowded)
-    other_line = F.expr("this.doc_id != other.doc_id OR this.line_no != other.line_no")
-    others = rare.alias("other").hint("merge")
-    paired = rare.alias("this").join(others, _may_match(threshold) & other_line, "left_semi")
-    untested = postings(firsts.where(F.array_max("prefix") >= crowded))
-    return paired.union(untested.where(F.col("token") >= crowded))
+    rare = postings(firsts).where(token < crowded)
+    first, *later = (paired(rare.where(token % JOIN_PASSES == n)) for n in range(JOIN_PASSES))
+    untested = postings(firsts.where(F.array_max("prefix") >= crowded)).where(token >= crowded)
+    return union_all(map(materialize, [first.union(untested), *later]))
 
 
 def _later_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:

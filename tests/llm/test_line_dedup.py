@@ -107,3 +107,19 @@ def test_an_empty_table_runs_without_python(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "materialize", recording)
     assert recording(dedup_lines(documents(spark, []), rarity_cells=CELLS)).isEmpty()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_postings_are_shuffled_in_parts_and_no_match_is_lost(spark, monkeypatch):
+    joined, materialize = [], line_dedup.materialize
+
+    def recording(rows):
+        stored = materialize(rows)
+        if "rest" in rows.columns:
+            joined.append({row.token for row in stored.collect()})
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize", recording)
+    rows = [(n, f"a{n} b{n} c{n} d{n}\na{n} b{n} c{n} d{n} e{n}") for n in range(40)]
+    assert_rows(dedup_lines(documents(spark, rows), rarity_cells=CELLS), brute_force(rows))
+    first, second = joined
+    assert first and second and first.isdisjoint(second)
