@@ -4,8 +4,8 @@ A line's tokens are its distinct lower-cased words, between ASCII white space. L
 by `doc_id` and then by their place in the text. A line goes if any earlier line, kept or not,
 reaches the Jaccard threshold with it.
 
-1. Tokens are ordered by their rarity in the whole corpus, and lines with equal sets are reduced
-   to the first of them.
+1. Equal lines are reduced to the first of them, and tokens are ordered by their rarity in all the
+   lines that are left.
 2. Each line is posted under its prefix: so many of its rarest tokens that two matching lines
    must share one.
 3. Lines that share a token pass a length filter, a positional filter and a bitmap filter, none
@@ -20,8 +20,6 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +31,10 @@ from coursecast.operators.sizing import input_bytes
 LINE = ["doc_id", "line_no"]
 OTHER_BLANKS = "\t\v\f\r"
 
-# A token is one number that sorts by rarity: a frequency class above the bits of its hash.
-HASH_BITS = 56
+# A token is one number that sorts by rarity: a frequency class above the bits of its hash. Words
+# with one hash stay two tokens of their line, so they can add a pair to verify but not hide one.
+HASH_BITS = 32
+LOWEST_HASH = -(2**31)
 CLASSES_PER_DOUBLING = 3
 TOP_CLASS = 127
 
@@ -127,12 +127,12 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_cells: int | None) -> Dat
 def _kept_lines(texts: DataFrame, threshold: Fraction, rarity_cells: int) -> DataFrame:
     """The lines with tokens that match no earlier line."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    firsts = materialize(_first_of_each_set(lines, rarity_cells, threshold))
+    firsts = materialize(_with_prefixes(_distinct_lines(lines), rarity_cells, threshold))
     postings = _postings_with_partners(firsts, threshold)
     suspects = broadcast_if_it_fits(materialize(postings.select(LINE).distinct()))
     suspect_lines = lines.join(suspects, LINE, "left_semi").withColumn("line", _normalised("line"))
     removed = _later_matches(postings, materialize(suspect_lines), threshold)
-    return firsts.select(LINE).join(removed, LINE, "left_anti")
+    return firsts.select(LINE).join(broadcast_if_it_fits(removed), LINE, "left_anti")
 
 
 def _has_words(text: Column) -> Column:
@@ -140,9 +140,9 @@ def _has_words(text: Column) -> Column:
 
 
 def _normalised(line: str) -> Column:
-    """The line in lower case, with no white space but spaces. Few lines need the pattern."""
-    needs_it = reduce(or_, (F.col(line).contains(blank) for blank in OTHER_BLANKS))
-    spaced = F.when(needs_it, F.regexp_replace(line, f"[{OTHER_BLANKS}]", " "))
+    """The line in lower case, with no white space but spaces. Few lines have any other."""
+    other_blank = f"[{OTHER_BLANKS}]"
+    spaced = F.when(F.col(line).rlike(other_blank), F.regexp_replace(line, other_blank, " "))
     return F.lower(spaced.otherwise(F.col(line)))
 
 
@@ -150,59 +150,67 @@ def _words(normalised: Column | str) -> Column:
     return F.array_remove(F.split(normalised, " "), "")
 
 
-def _cell(word: Column, cells: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(cells))
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """The first of all equal lines with tokens, with the `hashes` of its distinct words."""
+    hashes = F.transform(F.array_distinct(_words(_normalised("line"))), lambda word: F.hash(word))
+    hashed = lines.where(_has_words(F.col("line"))).select(
+        F.xxhash64("line").alias("digest"),
+        F.hash("line").alias("second_digest"),
+        F.struct(*LINE, hashes.alias("hashes")).alias("line"),
+    )
+    firsts = hashed.groupBy("digest", "second_digest").agg(F.min("line").alias("line"))
+    return firsts.select("line.*")
+
+
+def _cell(hashed: Column, cells: int) -> Column:
+    return F.pmod(hashed, F.lit(cells))
+
 
+def _rarity(firsts: DataFrame, cells: int) -> Column:
+    """An array with the frequency class of each cell, counted over all distinct lines.
 
-def _rarity(lines: DataFrame, cells: int) -> Column:
-    """An array with the frequency class of each cell, counted over all lines."""
-    words = lines.select(F.explode(F.split(_normalised("line"), " ")).alias("word"))
-    uses = words.select(_cell(F.col("word"), cells).alias("cell"))
-    every_cell = lines.sparkSession.range(cells).selectExpr("int(id)")
+    As a subquery it reuses the shuffle behind `firsts`, so texts are split into words only once.
+    """
+    hashes = firsts.select(F.explode("hashes").alias("hashed"))
+    uses = hashes.select(_cell(F.col("hashed"), cells).alias("cell"))
+    every_cell = firsts.sparkSession.range(cells).selectExpr("int(id)")
     counts = uses.union(every_cell).groupBy("cell").count()
     rank = F.least(F.floor(F.log2("count") * CLASSES_PER_DOUBLING), F.lit(TOP_CLASS))
     in_order = F.sort_array(F.collect_list(F.col("cell").cast("long") * (TOP_CLASS + 1) + rank))
     classes = F.transform(in_order, lambda entry: (entry % (TOP_CLASS + 1)).cast("tinyint"))
     pages = counts.groupBy(F.expr(f"cell div {PAGE_CELLS} AS page")).agg(classes.alias("classes"))
     whole = F.flatten(F.sort_array(F.collect_list(F.struct("page", "classes")))["classes"])
-    return materialize(pages.agg(whole.alias("classes"))).scalar()
+    return pages.agg(whole.alias("classes")).scalar()
 
 
-def _first_of_each_set(lines: DataFrame, cells: int, threshold: Fraction) -> DataFrame:
-    """The first line of every distinct token set, with the set's size, prefix and bitmap.
+def _with_prefixes(firsts: DataFrame, cells: int, threshold: Fraction) -> DataFrame:
+    """Each line with the size, prefix and bitmap of its token set.
 
     Each token flips one of 128 bits. `bits` holds the two halves folded onto each other, and
     `upper_bits`, for a long line, one of the halves.
     """
 
-    def token(word: Column) -> Column:
-        rank = F.coalesce(F.col("rarity")[_cell(word, cells)].cast("long"), F.lit(0).cast("long"))
-        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
-        return F.shiftleft(rank, HASH_BITS).bitwiseOR(hashed)
+    def token(hashed: Column) -> Column:
+        rank = F.col("rarity")[_cell(hashed, cells)].cast("long")
+        # An array that cannot hold nulls is sorted much faster.
+        return F.coalesce(F.shiftleft(rank, HASH_BITS) + hashed, F.lit(0))
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_words(_normalised("line")), token)))
-    sets = lines.where(_has_words(F.col("line"))).withColumn("rarity", _rarity(lines, cells))
-    sets = sets.select(*LINE, tokens.alias("tokens"))
+    sets = firsts.withColumn("rarity", _rarity(firsts, cells))
+    sets = sets.select(*LINE, "hashes", F.sort_array(F.transform("hashes", token)).alias("tokens"))
 
-    size = F.size("tokens").cast("long")
+    size = F.size("hashes").cast("long")
     least_overlap = F.ceil(size * threshold.numerator / threshold.denominator)
     prefix = F.slice("tokens", 1, (size - least_overlap + 1 + _extra(size, threshold)).cast("int"))
-    flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
-    bits, upper_bits = (F.expr(flipped.format(bit)) for bit in ("1L", "shiftright(token, 6) & 1"))
-    line = F.struct(
+    # A shift uses the six lowest bits of the hash, and its sign picks the half.
+    flipped, flip = "aggregate(hashes, 0L, (bits, hashed) -> {})", "bits ^ shiftleft(1L, hashed)"
+    bits, upper_bits = (F.expr(flipped.format(s)) for s in (flip, f"if(hashed < 0, {flip}, bits)"))
+    return sets.select(
         *LINE,
         size.alias("size"),
         bits.alias("bits"),
         F.when(size > NARROW_BITMAP_TOKENS, upper_bits).alias("upper_bits"),
         prefix.alias("prefix"),
     )
-    described = sets.select(
-        F.xxhash64("tokens").alias("digest"),
-        F.hash("tokens").alias("second_digest"),
-        line.alias("line"),
-    )
-    firsts = described.groupBy("digest", "second_digest").agg(F.min("line").alias("line"))
-    return firsts.select("line.*")
 
 
 def _extra(size: Column, threshold: Fraction) -> Column:
@@ -249,11 +257,14 @@ def _postings_with_partners(firsts: DataFrame, threshold: Fraction) -> DataFrame
         return part.alias("this").join(others, _may_match(threshold) & other_line, "left_semi")
 
     token = F.col("token")
-    crowded = int(math.log2(CROWDED_COUNT) * CLASSES_PER_DOUBLING) << HASH_BITS
+    crowded_class = int(math.log2(CROWDED_COUNT) * CLASSES_PER_DOUBLING)
+    crowded = (crowded_class << HASH_BITS) + LOWEST_HASH
     rare = postings(firsts).where(token < crowded)
-    first, *later = (paired(rare.where(token % JOIN_PASSES == n)) for n in range(JOIN_PASSES))
+    pass_no = F.pmod(token, F.lit(JOIN_PASSES))
+    first, *later = (paired(rare.where(pass_no == n)) for n in range(JOIN_PASSES))
     untested = postings(firsts.where(F.array_max("prefix") >= crowded)).where(token >= crowded)
-    return union_all(map(materialize, [first.union(untested), *later]))
+    # Few postings are left and they are read often, so they are gathered into few files.
+    return union_all(materialize(p.hint("rebalance")) for p in [first.union(untested), *later])
 
 
 def _later_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -267,15 +278,18 @@ def _later_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -
     wave = F.floor(F.log(float(WAVE_GROWTH), F.max("count") * draw)).alias("wave")
     late = postings.join(broadcast_if_it_fits(crowds), "token").groupBy(LINE).agg(wave)
     late = materialize(late.where("wave > 0"))
-
-    removed = lines.select(LINE).limit(0)
-    for number in range(1 + (late.agg(F.max("wave")).first()[0] or 0)):
-        if number == 0:
-            offered = postings.join(late, LINE, "left_anti")
-        else:
-            offered = postings.join(late.where(F.col("wave") == number), LINE, "left_semi")
-        pairs = _candidate_pairs(postings.join(removed, LINE, "left_anti"), offered, threshold)
-        removed = removed.union(materialize(_verified(pairs, lines, threshold)))
+    last_wave = late.agg(F.max("wave")).first()[0] or 0
+    late = broadcast_if_it_fits(late)
+
+    def matches(waiting: DataFrame, offered: DataFrame) -> DataFrame:
+        pairs = _candidate_pairs(waiting, offered, threshold)
+        return materialize(_verified(pairs, lines, threshold))
+
+    removed = matches(postings, postings.join(late, LINE, "left_anti"))
+    for number in range(1, last_wave + 1):
+        waiting = postings.join(broadcast_if_it_fits(removed), LINE, "left_anti")
+        offered = postings.join(late.where(F.col("wave") == number), LINE, "left_semi")
+        removed = removed.union(matches(waiting, offered))
     return removed
 
 

@@ -123,3 +123,28 @@ def test_postings_are_shuffled_in_parts_and_no_match_is_lost(spark, monkeypatch)
     assert_rows(dedup_lines(documents(spark, rows), rarity_cells=CELLS), brute_force(rows))
     first, second = joined
     assert first and second and first.isdisjoint(second)
+
+
+def test_a_line_without_partners_is_split_into_words_once(spark, monkeypatch):
+    readings, normalised = spark.sparkContext.accumulator(0), line_dedup._normalised
+
+    @F.udf("string")
+    def counted(line):
+        readings.add(1)
+        return line
+
+    monkeypatch.setattr(line_dedup, "_normalised", lambda line: counted(normalised(line)))
+    rows = [(n, f"a{n} b{n} c{n}\nd{n} e{n}") for n in range(20)]
+    assert_rows(dedup_lines(documents(spark, rows), rarity_cells=CELLS), brute_force(rows))
+    assert readings.value == 40
+
+
+def test_words_with_one_hash_stay_different_words(spark):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    x, y = alike.where("size(words) = 2").first().words
+    lines = [x, y, f"a b c {x}", f"a b c {y}", f"d e {x} {y}", f"{y} {x} d e f", f"{y} E {x} D"]
+    rows = list(enumerate(lines))
+    expected = brute_force(rows)
+    assert [removed for *_, removed in expected] == [0, 0, 0, 0, 0, 1, 1]
+    assert_rows(dedup_lines(documents(spark, rows), rarity_cells=CELLS), expected)
