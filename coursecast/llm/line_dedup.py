@@ -20,17 +20,22 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.llm.frames import broadcast_if_it_fits, busy_cores, materialize, one_per_id
+from coursecast.llm import frames
+from coursecast.llm.frames import broadcast_if_it_fits, busy_cores, one_per_id
 from coursecast.operators.joins import union_all
-from coursecast.operators.sizing import input_bytes
+from coursecast.operators.sizing import input_bytes, tasks_for
 
 LINE = ["doc_id", "line_no"]
 OTHER_BLANKS = "\t\v\f\r"
 
+# Most lines are one run of these characters, which is recognised sooner than a search would end.
+PLAIN_LINE = r"\A[ -\uD7FF]*\z"
+
 # A token is one number that sorts by rarity: a frequency class above the bits of its hash. Words
 # with one hash stay two tokens of their line, so they can add a pair to verify but not hide one.
 HASH_BITS = 32
@@ -43,6 +48,9 @@ BYTES_PER_CELL = 512
 MIN_CELLS, MAX_CELLS = 2**16, 2**26
 PAGE_CELLS = 2**14
 
+# A task counts the tokens of so much input, and sends one count for each cell that it met.
+BYTES_PER_COUNTING_TASK = 64 * 2**20
+
 # The lines of a token up to this frequent may meet in one task.
 CROWDED_COUNT = 2**14
 
@@ -58,6 +66,9 @@ NARROW_BITMAP_TOKENS = 64
 # Each wave offers about this many times more lines of a token than the waves before it.
 WAVE_GROWTH = 16
 
+# The stored tables are mostly hashes, for which a dictionary would be built in vain.
+materialize = partial(frames.materialize, dictionaries=False)
+
 
 def dedup_lines(
     docs: DataFrame, threshold: float = 0.8, rarity_cells: int | None = None
@@ -101,13 +112,14 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_cells: int | None) -> Dat
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     texts = busy_cores(docs.select(doc_id, text).where("doc_id IS NOT NULL"))
     kept = _kept_lines(texts, Fraction(threshold).limit_denominator(10_000), cells)
-    kept = materialize(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
+    # The lines of a text are scattered, so lists made before the shuffle would hold one line each.
+    kept = kept.repartition("doc_id").groupBy("doc_id")
+    kept = materialize(kept.agg(F.collect_list("line_no").alias("kept")))
 
     rows = docs.select(F.struct("*").alias("document"), doc_id)
     rows = rows.join(broadcast_if_it_fits(kept), "doc_id", "left")
     rows = rows.withColumn("text", F.col("document.text").cast("string"))
-    # As a generator, the split is done once for a row and not again for each of its uses.
-    rows = rows.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    rows = rows.withColumn("lines", _split_once("text"))
     blank = F.transform("lines", lambda line, number: F.when(~_has_words(line), number))
     rows = rows.withColumn("blank", F.array_compact(blank))
 
@@ -129,30 +141,43 @@ def _kept_lines(texts: DataFrame, threshold: Fraction, rarity_cells: int) -> Dat
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     firsts = materialize(_with_prefixes(_distinct_lines(lines), rarity_cells, threshold))
     postings = _postings_with_partners(firsts, threshold)
-    suspects = broadcast_if_it_fits(materialize(postings.select(LINE).distinct()))
-    suspect_lines = lines.join(suspects, LINE, "left_semi").withColumn("line", _normalised("line"))
-    removed = _later_matches(postings, materialize(suspect_lines), threshold)
+    removed = _later_matches(postings, materialize(_posted_lines(texts, postings)), threshold)
     return firsts.select(LINE).join(broadcast_if_it_fits(removed), LINE, "left_anti")
 
 
+def _posted_lines(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """The normalised lines that have postings. A text without any is not split again."""
+    posted = materialize(postings.groupBy("doc_id").agg(F.collect_set("line_no").alias("posted")))
+    rows = texts.join(broadcast_if_it_fits(posted), "doc_id")
+    rows = rows.select("doc_id", "posted", _split_once("text").alias("lines"))
+    rows = rows.select("doc_id", "lines", F.explode("posted").alias("line_no"))
+    lines = rows.withColumn("line", F.col("lines")[F.col("line_no")])
+    return lines.select(*LINE, _normalised("line").alias("line"))
+
+
+def _split_once(text: str) -> Column:
+    """The lines of a text. As a generator, the split is not done again for each of its uses."""
+    return F.explode(F.array(F.split(text, "\n")))
+
+
 def _has_words(text: Column) -> Column:
     return F.ltrim(text, F.lit(f" \n{OTHER_BLANKS}")) != ""
 
 
 def _normalised(line: str) -> Column:
     """The line in lower case, with no white space but spaces. Few lines have any other."""
-    other_blank = f"[{OTHER_BLANKS}]"
-    spaced = F.when(F.col(line).rlike(other_blank), F.regexp_replace(line, other_blank, " "))
-    return F.lower(spaced.otherwise(F.col(line)))
+    spaced = F.regexp_replace(line, f"[{OTHER_BLANKS}]", " ")
+    return F.lower(F.when(F.col(line).rlike(PLAIN_LINE), F.col(line)).otherwise(spaced))
 
 
-def _words(normalised: Column | str) -> Column:
-    return F.array_remove(F.split(normalised, " "), "")
+def _words(normalised: Column) -> Column:
+    """The distinct words. One pass drops both the repeats and the gaps between spaces."""
+    return F.array_except(F.split(normalised, " "), F.array(F.lit("")))
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
     """The first of all equal lines with tokens, with the `hashes` of its distinct words."""
-    hashes = F.transform(F.array_distinct(_words(_normalised("line"))), lambda word: F.hash(word))
+    hashes = F.transform(_words(_normalised("line")), lambda word: F.hash(word))
     hashed = lines.where(_has_words(F.col("line"))).select(
         F.xxhash64("line").alias("digest"),
         F.hash("line").alias("second_digest"),
@@ -171,10 +196,13 @@ def _rarity(firsts: DataFrame, cells: int) -> Column:
 
     As a subquery it reuses the shuffle behind `firsts`, so texts are split into words only once.
     """
-    hashes = firsts.select(F.explode("hashes").alias("hashed"))
-    uses = hashes.select(_cell(F.col("hashed"), cells).alias("cell"))
-    every_cell = firsts.sparkSession.range(cells).selectExpr("int(id)")
-    counts = uses.union(every_cell).groupBy("cell").count()
+    # Spark takes an input of unknown size for a huge one, which then keeps the tasks that it has.
+    tasks = min(tasks_for(firsts, input_bytes(firsts) / BYTES_PER_COUNTING_TASK), 2**31 - 1)
+    every_cell = firsts.sparkSession.range(cells).selectExpr("array(int(id))")
+    # With nothing between exploding and counting, Spark does both in one loop and copies no row.
+    lines = firsts.select("hashes").coalesce(tasks).union(every_cell)
+    uses = lines.select(F.explode("hashes").alias("hashed"))
+    counts = uses.groupBy(_cell(F.col("hashed"), cells).alias("cell")).count()
     rank = F.least(F.floor(F.log2("count") * CLASSES_PER_DOUBLING), F.lit(TOP_CLASS))
     in_order = F.sort_array(F.collect_list(F.col("cell").cast("long") * (TOP_CLASS + 1) + rank))
     classes = F.transform(in_order, lambda entry: (entry % (TOP_CLASS + 1)).cast("tinyint"))
@@ -208,7 +236,7 @@ def _with_prefixes(firsts: DataFrame, cells: int, threshold: Fraction) -> DataFr
         *LINE,
         size.alias("size"),
         bits.alias("bits"),
-        F.when(size > NARROW_BITMAP_TOKENS, upper_bits).alias("upper_bits"),
+        F.when(size > NARROW_BITMAP_TOKENS, upper_bits).otherwise(0).alias("upper_bits"),
         prefix.alias("prefix"),
     )
 
@@ -229,11 +257,15 @@ def _may_match(threshold: Fraction) -> Column:
     sizes, smaller = F.expr("this.size + other.size"), F.least("this.size", "other.size")
     ahead = F.least("this.rest", "other.rest") + _extra(smaller, threshold)
     # Every bit that differs was flipped by a token that only one of the lines has.
-    folded, upper = "this.bits ^ other.bits", "nvl(this.upper_bits ^ other.upper_bits, 0)"
-    unfolded = F.expr(f"bit_count({folded} ^ {upper}) + bit_count({upper})")
+    folded, upper = F.expr("this.bits ^ other.bits"), F.expr("this.upper_bits ^ other.upper_bits")
+    upper = F.when(smaller > NARROW_BITMAP_TOKENS, upper).otherwise(0)
+    unfolded = F.bit_count(folded.bitwiseXOR(upper)) + F.bit_count(upper)
+    # Nearly every pair ends at the first filter. It is rounded up, and in doubles, which are not
+    # checked for overflow; the last filter applies the same bound exactly.
+    unshared = float((1 - threshold) / (1 + threshold)) + 1e-9
     return (
         F.expr("this.token = other.token")
-        & _reaches(sizes - F.expr(f"bit_count({folded})"), sizes, threshold)
+        & (F.bit_count(folded) <= F.expr("double(this.size) + other.size") * unshared)
         & _reaches(2 * smaller, sizes, threshold)
         & _reaches(2 * ahead, sizes, threshold)
         & _reaches(sizes - unfolded, sizes, threshold)
@@ -249,7 +281,9 @@ def _postings_with_partners(firsts: DataFrame, threshold: Fraction) -> DataFrame
 
     def postings(lines: DataFrame) -> DataFrame:
         posted = lines.select("*", F.posexplode("prefix").alias("place", "token"))
-        return posted.withColumn("rest", F.expr("size - place")).drop("prefix", "place")
+        posted = posted.withColumn("rest", F.expr("size - place")).drop("prefix", "place")
+        # No value is null. Unless Spark knows that, it tests each of them for every pair.
+        return posted.withColumns({name: F.coalesce(name, F.lit(0)) for name in posted.columns})
 
     def paired(part: DataFrame) -> DataFrame:
         other_line = F.expr("this.doc_id != other.doc_id OR this.line_no != other.line_no")
@@ -286,10 +320,12 @@ def _later_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -
         return materialize(_verified(pairs, lines, threshold))
 
     removed = matches(postings, postings.join(late, LINE, "left_anti"))
+    if not last_wave:
+        return removed
+    late_postings = broadcast_if_it_fits(materialize(postings.join(late, LINE)))
     for number in range(1, last_wave + 1):
         waiting = postings.join(broadcast_if_it_fits(removed), LINE, "left_anti")
-        offered = postings.join(late.where(F.col("wave") == number), LINE, "left_semi")
-        removed = removed.union(matches(waiting, offered))
+        removed = removed.union(matches(waiting, late_postings.where(F.col("wave") == number)))
     return removed
 
 
@@ -311,10 +347,16 @@ def _candidate_pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later lines of the pairs whose words reach the threshold."""
+    """The later lines of the pairs whose words reach the threshold.
+
+    The semi-join compares a line with its partners only until one of them matches.
+    """
     # Near copies compress so well that their stored size says nothing about a broadcast.
     lines = lines.hint("merge")
-    others = lines.toDF("other_doc_id", "other_line_no", "other_line")
-    both = pairs.join(lines, LINE).join(others, ["other_doc_id", "other_line_no"])
-    overlap = F.size(F.array_intersect(_words("line"), _words("other_line"))).cast("long")
-    return both.where(_reaches(2 * overlap, F.col("sizes"), threshold)).select(LINE).distinct()
+    is_other = F.expr("other.doc_id = other_doc_id AND other.line_no = other_line_no")
+    partners = pairs.alias("pair").join(lines.alias("other"), is_other).hint("merge")
+    is_this = F.expr("this.doc_id = pair.doc_id AND this.line_no = pair.line_no")
+    shared = F.array_intersect(F.split("this.line", " "), F.split("other.line", " "))
+    overlap = F.size(F.array_remove(shared, "")).cast("long")
+    matches = is_this & _reaches(2 * overlap, F.col("sizes"), threshold)
+    return lines.alias("this").join(partners, matches, "left_semi").select(LINE)

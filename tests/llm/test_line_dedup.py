@@ -148,3 +148,52 @@ def test_words_with_one_hash_stay_different_words(spark):
     expected = brute_force(rows)
     assert [removed for *_, removed in expected] == [0, 0, 0, 0, 0, 1, 1]
     assert_rows(dedup_lines(documents(spark, rows), rarity_cells=CELLS), expected)
+
+
+@pytest.fixture(scope="module")
+def stored_steps(spark):
+    """The tables that are stored on the way to cleaning a few near copies."""
+    steps, materialize = [], line_dedup.materialize
+
+    def recording(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    rows = [(n, f"a b c d e f g h i own{n}") for n in range(10)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(line_dedup, "materialize", recording)
+        assert_rows(dedup_lines(documents(spark, rows), rarity_cells=CELLS), brute_force(rows))
+    return steps
+
+
+def plan_text(steps):
+    return "".join(step._jdf.queryExecution().optimizedPlan().toString() for step in steps)
+
+
+def test_tokens_are_counted_in_the_loop_that_explodes_them(stored_steps):
+    counting = r"Aggregate .*count\(1\).*\n(.*Project .*\n)*.*Generate explode\(hashes"
+    assert re.search(counting, plan_text(stored_steps))
+
+
+def test_postings_are_compared_without_tests_for_null(stored_steps):
+    fields = [field for step in stored_steps if "rest" in step.columns for field in step.schema]
+    assert fields and not any(field.nullable for field in fields)
+
+
+def test_a_line_is_verified_only_until_a_partner_matches(stored_steps):
+    assert re.findall(r"Join (\w+),.*array_intersect", plan_text(stored_steps)) == ["LeftSemi"]
+
+
+def test_only_ascii_white_space_parts_words_and_gaps_are_no_words(spark):
+    lines = ["a b", "a b\r", "b\va", "😀 é", "É\f😀", "a\x01b", "a\xa0b", "a b\u2028"]
+    lines += [" c  d e f ", " c  d e g ", "c d  e f h "]
+    rows = list(enumerate(lines))
+    expected = brute_force(rows)
+    assert [removed for *_, removed in expected] == [0, 1, 1, 0, 1, 0, 0, 0, 0, 0, 1]
+    assert_rows(dedup_lines(documents(spark, rows), rarity_cells=CELLS), expected)
+
+
+def test_an_input_of_unknown_size(spark):
+    rows = [(1, "a b"), (2, "b a\nc")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), ["doc_id", "text"])
+    assert_rows(dedup_lines(docs, rarity_cells=CELLS), brute_force(rows))
